@@ -17,6 +17,7 @@ from opsight.sources.order_lines import type_order_lines, typing_summary
 from opsight.sources import sinks
 from opsight.sources.sinks import run_folder, write_table
 from opsight.sources.tables import Tables, read_table
+from opsight.plans.sql_fragments import CLOCK_12H, US_DATE
 
 
 def table_scan(spark: SparkSession, tables_dir: str, name: str = "order_details") -> DataFrame:
@@ -119,3 +120,18 @@ def restaurant_quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         t.menu_items, t.order_details, t.operational_metrics, t.customer_feedback, t.staffing_metrics
     )
     return write_table(report, os.path.join(run_folder(spark, "restaurant_quality_audit"), "audit"))
+
+
+# Reference statements (DuckDB), over the tables as views.
+
+TABLE_SCAN_SQL = "SELECT * FROM order_details"
+
+INGEST_ORDER_LINES_SQL = f"""
+SELECT order_details_id, order_id, {US_DATE} AS order_date, {CLOCK_12H} AS order_time, item_id
+FROM order_details
+"""
+
+# A CSV round trip returns the table unchanged.
+INGEST_MENU_CSV_SQL = "SELECT * FROM menu_items"
+
+INGEST_STAFFING_CSV_SQL = "SELECT * FROM staffing_metrics"

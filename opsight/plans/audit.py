@@ -65,3 +65,39 @@ def restaurant_quality_audit(
         total("unknown_shift_ids", v.unknown_shift_ids(om, sm), "order_count"),
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference statements (DuckDB), over the tables as views.
+
+DICTIONARY_CONFORMANCE_SQL = """
+SELECT 'menu_items' AS table_name, 'menu_item_id' AS field, 'unique' AS rule,
+       COUNT(menu_item_id) - COUNT(DISTINCT menu_item_id) AS violations FROM menu_items
+UNION ALL
+SELECT 'order_details', 'order_details_id', 'unique',
+       COUNT(order_details_id) - COUNT(DISTINCT order_details_id) FROM order_details
+UNION ALL
+SELECT 'order_details', 'item_id', 'references menu_items.menu_item_id', COUNT(*)
+FROM order_details od
+WHERE od.item_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM menu_items mi WHERE mi.menu_item_id = od.item_id)
+"""
+
+RESTAURANT_QUALITY_AUDIT_SQL = """
+SELECT 'duplicate_feedback_orders' AS check_name, COUNT(*) AS violations
+  FROM (SELECT order_id FROM customer_feedback GROUP BY order_id HAVING COUNT(*) > 1)
+UNION ALL SELECT 'lines_without_metrics', COUNT(*) FROM order_details od
+  WHERE NOT EXISTS (SELECT 1 FROM operational_metrics om WHERE om.order_id = od.order_id)
+UNION ALL SELECT 'invalid_prices', COUNT(*) FROM menu_items WHERE price IS NULL OR price <= 0
+UNION ALL SELECT 'ratings_out_of_range', COUNT(*) FROM customer_feedback WHERE ratings NOT BETWEEN 1 AND 5
+UNION ALL SELECT 'negative_durations', COUNT(*) FROM operational_metrics WHERE prep_time < 0 OR wait_time < 0
+UNION ALL SELECT 'conflicting_item_prices', COUNT(*)
+  FROM (SELECT item_name FROM menu_items GROUP BY item_name
+        HAVING COUNT(*) > 1 AND COUNT(DISTINCT price) > 1)
+UNION ALL SELECT 'orders_with_many_complaints', COUNT(*)
+  FROM (SELECT order_id FROM customer_feedback GROUP BY order_id HAVING COUNT(complaint_type) > 3)
+UNION ALL SELECT 'null_complaints_filtered', COUNT(*) FROM customer_feedback WHERE complaint_type IS NULL
+UNION ALL SELECT 'wait_time_outliers', COUNT(*) FROM operational_metrics
+  WHERE wait_time > (SELECT AVG(wait_time) + STDDEV_POP(wait_time) FROM operational_metrics)
+UNION ALL SELECT 'unknown_shift_ids', COUNT(*) FROM operational_metrics om
+  WHERE NOT EXISTS (SELECT 1 FROM staffing_metrics sm WHERE sm.shift_id = om.shift_id)
+"""

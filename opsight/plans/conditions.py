@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from opsight.operators.joins import real_text
 from opsight.plans.links import feedback_with_shifts, lines_with_timings, sales, timings_with_shifts
+from opsight.plans.sql_fragments import FEEDBACK_SHIFTS_FROM, REAL_COMPLAINT
 
 
 def wait_exceeds_prep(om: DataFrame, gap: int = 10) -> DataFrame:
@@ -141,3 +142,88 @@ def top_night_complaint_nonblank(cf: DataFrame, om: DataFrame, sm: DataFrame, pe
     """Most frequent real complaint in ``period`` ('' left out)."""
     return top_complaint_in_period(cf, om, sm, period, include_blank=False)
 
+
+
+# Reference statements (DuckDB), over the tables as views.
+
+WAIT_EXCEEDS_PREP_SQL = """
+SELECT order_id, prep_time, wait_time FROM operational_metrics WHERE wait_time - prep_time > 10
+"""
+
+_PEAK_CHAIN = """staffing_metrics sm
+JOIN operational_metrics om ON sm.shift_id = om.shift_id
+JOIN order_details od ON om.order_id = od.order_id
+JOIN menu_items mi ON od.item_id = mi.menu_item_id"""
+
+ITEMS_ORDERED_AT_PEAK_SQL = f"""
+SELECT DISTINCT mi.item_name, sm.workload_level FROM {_PEAK_CHAIN}
+WHERE sm.workload_level = 'Very high'
+"""
+
+ITEMS_ORDERED_ONLY_AT_PEAK_SQL = f"""
+SELECT mi.item_name FROM {_PEAK_CHAIN}
+GROUP BY mi.item_name HAVING BOOL_AND(sm.workload_level = 'Very high')
+"""
+
+SLOW_ORDERS_WITH_COMPLAINTS_SQL = """
+SELECT om.order_id, cf.complaint_type, om.wait_time
+FROM operational_metrics om JOIN customer_feedback cf ON om.order_id = cf.order_id
+WHERE om.wait_time > (SELECT AVG(wait_time) FROM operational_metrics)
+  AND cf.complaint_type IS NOT NULL AND cf.complaint_type <> ''
+"""
+
+JUNIOR_SHIFTS_RATED_WELL_SQL = f"""
+SELECT sm.shift_time, cf.ratings, sm.experience_level FROM {FEEDBACK_SHIFTS_FROM}
+WHERE sm.experience_level = 'Junior-heavy' AND cf.ratings > 3
+"""
+
+WAIT_TIME_BANDS_SQL = """
+SELECT order_id, wait_time,
+       CASE WHEN wait_time < 10 THEN 'Low' WHEN wait_time <= 20 THEN 'Medium' ELSE 'High' END
+         AS wait_time_category
+FROM operational_metrics
+"""
+
+SLOW_PREP_ITEMS_SQL = """
+SELECT mi.item_name, AVG(om.prep_time) AS avg_prep_time
+FROM operational_metrics om
+JOIN order_details od ON om.order_id = od.order_id
+JOIN menu_items mi ON od.item_id = mi.menu_item_id
+GROUP BY mi.item_name
+HAVING AVG(om.prep_time) > (SELECT AVG(prep_time) FROM operational_metrics)
+"""
+
+_MEAN_ROWS_PER_SHIFT_CODE = (
+    "(SELECT AVG(n) FROM (SELECT COUNT(*) AS n FROM operational_metrics GROUP BY shift_id))"
+)
+
+BUSY_UNDERSTAFFED_PERIODS_SQL = f"""
+SELECT sm.shift_time, COUNT(*) AS order_count
+FROM staffing_metrics sm JOIN operational_metrics om ON sm.shift_id = om.shift_id
+WHERE sm.staff_count < 4
+GROUP BY sm.shift_time HAVING COUNT(*) > {_MEAN_ROWS_PER_SHIFT_CODE}
+"""
+
+BUSY_UNDERSTAFFED_SHIFTS_SQL = f"""
+SELECT sm.shift_id, sm.shift_time, COUNT(*) AS order_count
+FROM staffing_metrics sm JOIN operational_metrics om ON sm.shift_id = om.shift_id
+WHERE sm.staff_count < 4
+GROUP BY sm.shift_id, sm.shift_time HAVING COUNT(*) > {_MEAN_ROWS_PER_SHIFT_CODE}
+"""
+
+STAFFING_ANOMALIES_SQL = """
+SELECT staff_count, workload_level FROM staffing_metrics
+WHERE staff_count > (SELECT AVG(staff_count) FROM staffing_metrics) AND workload_level = 'Very high'
+"""
+
+TOP_NIGHT_COMPLAINT_SQL = f"""
+SELECT cf.complaint_type, COUNT(*) AS total_complaints_category FROM {FEEDBACK_SHIFTS_FROM}
+WHERE sm.shift_time = 'Night' AND cf.complaint_type IS NOT NULL
+GROUP BY cf.complaint_type ORDER BY total_complaints_category DESC, cf.complaint_type LIMIT 1
+"""
+
+TOP_NIGHT_COMPLAINT_NONBLANK_SQL = f"""
+SELECT cf.complaint_type, COUNT(*) AS total_complaints_category FROM {FEEDBACK_SHIFTS_FROM}
+WHERE sm.shift_time = 'Night' AND {REAL_COMPLAINT}
+GROUP BY cf.complaint_type ORDER BY total_complaints_category DESC, cf.complaint_type LIMIT 1
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from opsight.operators.joins import real_text
 from opsight.operators.ranking import keep_max, top_k
 from opsight.plans.links import feedback_with_shifts, sales, timings_with_shifts
+from opsight.plans.sql_fragments import FEEDBACK_SHIFTS_FROM, REAL_COMPLAINT, SALES_FROM
 
 
 def revenue_by_category(od: DataFrame, mi: DataFrame) -> DataFrame:
@@ -114,3 +115,67 @@ def approx_distinct_orders_by_period(om: DataFrame, sm: DataFrame, rsd: float =
 def top_revenue_category(od: DataFrame, mi: DataFrame) -> DataFrame:
     """The categories whose revenue equals the highest non-NULL revenue."""
     return keep_max(revenue_by_category(od, mi), "total_revenue")
+
+
+# Reference statements (DuckDB), over the tables as views.
+
+REVENUE_BY_CATEGORY_SQL = f"""
+SELECT mi.category, CAST(SUM(mi.price) AS DECIMAL(20,2)) AS total_revenue
+FROM {SALES_FROM} GROUP BY mi.category
+"""
+
+BEST_SELLING_ITEMS_SQL = f"""
+SELECT mi.item_name, COUNT(*) AS sales FROM {SALES_FROM}
+GROUP BY mi.item_name ORDER BY sales DESC, item_name LIMIT 5
+"""
+
+LEAST_SELLING_ITEMS_SQL = f"""
+SELECT mi.item_name, COUNT(*) AS sales FROM {SALES_FROM}
+GROUP BY mi.item_name ORDER BY sales ASC, item_name LIMIT 5
+"""
+
+AVERAGE_ORDER_VALUE_SQL = f"""
+SELECT CAST(SUM(mi.price) AS DOUBLE) / NULLIF(COUNT(DISTINCT od.order_id), 0) AS avg_order_value
+FROM {SALES_FROM}
+"""
+
+PREP_TIME_BY_ORDER_TYPE_SQL = """
+SELECT AVG(prep_time) AS avg_prep_time, order_type FROM operational_metrics GROUP BY order_type
+"""
+
+WAIT_TIME_BY_PERIOD_SQL = """
+SELECT AVG(om.wait_time) AS avg_wait_time, sm.shift_time
+FROM operational_metrics om JOIN staffing_metrics sm ON om.shift_id = sm.shift_id
+GROUP BY sm.shift_time
+"""
+
+COMPLAINT_RATE_BY_PERIOD_SQL = f"""
+SELECT CAST(COUNT(*) FILTER (WHERE {REAL_COMPLAINT}) AS DOUBLE) * 100 / COUNT(*) AS complaint_percentage,
+       sm.shift_time
+FROM {FEEDBACK_SHIFTS_FROM} GROUP BY sm.shift_time
+"""
+
+RATING_BY_EXPERIENCE_SQL = f"""
+SELECT AVG(cf.ratings) AS avg_ratings, sm.experience_level
+FROM {FEEDBACK_SHIFTS_FROM} GROUP BY sm.experience_level ORDER BY avg_ratings DESC
+"""
+
+FEEDBACK_ORDERS_BY_PERIOD_SQL = f"""
+SELECT sm.shift_time, COUNT(*) AS order_count FROM {FEEDBACK_SHIFTS_FROM} GROUP BY sm.shift_time
+"""
+
+VOLUME_WEIGHTED_CATEGORY_REVENUE_SQL = f"""
+SELECT mi.category, CAST(COUNT(od.order_id) * SUM(mi.price) AS DECIMAL(38,2)) AS total_revenue
+FROM {SALES_FROM} GROUP BY mi.category ORDER BY total_revenue DESC
+"""
+
+ORDERS_BY_PERIOD_SQL = """
+SELECT sm.shift_time, COUNT(DISTINCT om.order_id) AS order_count
+FROM operational_metrics om JOIN staffing_metrics sm ON om.shift_id = sm.shift_id
+GROUP BY sm.shift_time
+"""
+
+TOP_REVENUE_CATEGORY_SQL = f"""
+WITH r AS ({REVENUE_BY_CATEGORY_SQL})
+SELECT * FROM r WHERE total_revenue = (SELECT MAX(total_revenue) FROM r)
+"""

@@ -161,14 +161,16 @@ def top_companies_per_year(lo: DataFrame, n: int = 5) -> DataFrame:
     return keep_ranks(ranked, "ranking", at_most=n)
 
 
-BREAKDOWN_DIMENSIONS = {
-    "company": F.col("company"),
-    "country": F.col("country"),
-    "industry": F.col("industry"),
-    "stage": F.col("stage"),
-    "year": F.date_format("date", "yyyy"),
-    "month": _month(),
-}
+def breakdown_dimensions() -> dict[str, Column]:
+    """The six groupings of the layoff summary, as (name, key expression)."""
+    return {
+        "company": F.col("company"),
+        "country": F.col("country"),
+        "industry": F.col("industry"),
+        "stage": F.col("stage"),
+        "year": F.date_format("date", "yyyy"),
+        "month": _month(),
+    }
 
 
 def layoff_breakdowns(lo: DataFrame) -> DataFrame:
@@ -182,4 +184,126 @@ def layoff_breakdowns(lo: DataFrame) -> DataFrame:
         F.sum(PCT).alias("sum_pct"),
     ]
     slim = lo.select("company", "country", "industry", "stage", "date", LAID, FUNDS, PCT)
-    return breakdown(slim, BREAKDOWN_DIMENSIONS, measures)
+    return breakdown(slim, breakdown_dimensions(), measures)
+
+
+# Reference statements (DuckDB), over the layoffs table as a view.
+
+LAYOFF_EXTREMES_SQL = """
+SELECT MAX(total_laid_off) AS max_laid_off, MAX(percentage_laid_off) AS max_pct FROM layoffs
+"""
+
+FULL_LAYOFFS_BY_SIZE_SQL = """
+SELECT * FROM layoffs WHERE percentage_laid_off = 1 ORDER BY total_laid_off DESC NULLS LAST
+"""
+
+FULL_LAYOFFS_BY_FUNDING_SQL = """
+SELECT * FROM layoffs WHERE percentage_laid_off = 1 ORDER BY funds_raised_millions DESC NULLS LAST
+"""
+
+LAYOFFS_BY_COMPANY_SQL = """
+SELECT company, CAST(SUM(total_laid_off) AS BIGINT) AS sum_laid_off
+FROM layoffs GROUP BY company ORDER BY sum_laid_off DESC NULLS LAST
+"""
+
+LAYOFFS_BY_COUNTRY_SQL = """
+SELECT country, CAST(SUM(total_laid_off) AS BIGINT) AS sum_laid_off
+FROM layoffs GROUP BY country ORDER BY sum_laid_off DESC NULLS LAST
+"""
+
+FUNDING_BY_COUNTRY_SQL = """
+SELECT country, CAST(SUM(funds_raised_millions) AS BIGINT) AS sum_funds
+FROM layoffs GROUP BY country ORDER BY sum_funds DESC NULLS LAST
+"""
+
+DAILY_LAYOFF_PEAKS_SQL = """
+SELECT date, MAX(total_laid_off) AS max_laid_off, MAX(funds_raised_millions) AS max_funds
+FROM layoffs GROUP BY date
+"""
+
+LAYOFF_DATE_RANGE_SQL = "SELECT MAX(date) AS max_date, MIN(date) AS min_date FROM layoffs"
+
+YEARLY_LAYOFF_PEAKS_SQL = """
+SELECT CAST(year(date) AS INTEGER) AS year, MAX(total_laid_off) AS max_laid_off,
+       MAX(funds_raised_millions) AS max_funds
+FROM layoffs GROUP BY year(date)
+"""
+
+YEARLY_LAYOFF_TOTALS_SQL = """
+SELECT CAST(year(date) AS INTEGER) AS year, CAST(SUM(total_laid_off) AS BIGINT) AS sum_laid_off,
+       CAST(SUM(funds_raised_millions) AS BIGINT) AS sum_funds
+FROM layoffs GROUP BY year(date)
+"""
+
+_IMPACT = """
+SELECT {key}, MAX(total_laid_off) AS max_laid_off, MAX(funds_raised_millions) AS max_funds,
+       CAST(SUM(total_laid_off) AS BIGINT) AS sum_laid_off,
+       CAST(SUM(funds_raised_millions) AS BIGINT) AS sum_funds
+FROM layoffs GROUP BY {key}
+ORDER BY max_laid_off DESC NULLS LAST, max_funds DESC NULLS LAST,
+         sum_laid_off DESC NULLS LAST, sum_funds DESC NULLS LAST
+"""
+
+INDUSTRY_IMPACT_SQL = _IMPACT.format(key="industry")
+
+STAGE_IMPACT_SQL = _IMPACT.format(key="stage")
+
+LAYOFF_FRACTION_BY_COMPANY_SQL = """
+SELECT company, CAST(SUM(percentage_laid_off) AS DECIMAL(15,4)) AS sum_pct
+FROM layoffs GROUP BY company ORDER BY sum_pct DESC NULLS LAST
+"""
+
+LAYOFF_FRACTION_BY_COUNTRY_SQL = """
+SELECT country, CAST(SUM(percentage_laid_off) AS DECIMAL(15,4)) AS sum_pct
+FROM layoffs GROUP BY country ORDER BY sum_pct DESC NULLS LAST
+"""
+
+LAYOFF_SEASONALITY_SQL = """
+SELECT strftime(date, '%m') AS month,
+       CAST(SUM(percentage_laid_off) AS DECIMAL(15,4)) AS sum_pct, MAX(percentage_laid_off) AS max_pct,
+       MAX(total_laid_off) AS max_laid_off, MAX(funds_raised_millions) AS max_funds,
+       CAST(SUM(total_laid_off) AS BIGINT) AS sum_laid_off,
+       CAST(SUM(funds_raised_millions) AS BIGINT) AS sum_funds
+FROM layoffs GROUP BY strftime(date, '%m') ORDER BY month DESC NULLS LAST
+"""
+
+MONTHLY_LAYOFFS_SQL = """
+SELECT strftime(date, '%Y-%m') AS month, CAST(SUM(total_laid_off) AS BIGINT) AS sum_laid_off
+FROM layoffs WHERE date IS NOT NULL GROUP BY strftime(date, '%Y-%m') ORDER BY month
+"""
+
+ROLLING_MONTHLY_LAYOFFS_SQL = """
+WITH m AS (SELECT strftime(date, '%Y-%m') AS month, SUM(total_laid_off) AS total_off
+           FROM layoffs WHERE date IS NOT NULL GROUP BY strftime(date, '%Y-%m'))
+SELECT month, CAST(total_off AS BIGINT) AS total_off,
+       CAST(SUM(total_off) OVER (ORDER BY month) AS BIGINT) AS rolling_total
+FROM m ORDER BY month
+"""
+
+TOP_COMPANIES_PER_YEAR_SQL = """
+WITH y AS (SELECT company, CAST(year(date) AS INTEGER) AS years, CAST(SUM(total_laid_off) AS BIGINT) AS total_off
+           FROM layoffs WHERE date IS NOT NULL GROUP BY company, year(date)),
+r AS (SELECT *, CAST(DENSE_RANK() OVER (PARTITION BY years ORDER BY total_off DESC NULLS LAST) AS INTEGER)
+                  AS ranking
+      FROM y)
+SELECT * FROM r WHERE ranking <= 5
+"""
+
+_BREAKDOWN = """
+SELECT '{name}' AS dimension, CAST({value} AS VARCHAR) AS value, COUNT(*) AS events,
+       CAST(SUM(total_laid_off) AS BIGINT) AS sum_laid_off, MAX(total_laid_off) AS max_laid_off,
+       CAST(SUM(funds_raised_millions) AS BIGINT) AS sum_funds, MAX(funds_raised_millions) AS max_funds,
+       CAST(SUM(percentage_laid_off) AS DECIMAL(15,4)) AS sum_pct
+FROM layoffs GROUP BY {value}"""
+
+LAYOFF_BREAKDOWNS_SQL = " UNION ALL ".join(
+    _BREAKDOWN.format(name=name, value=value)
+    for name, value in [
+        ("company", "company"),
+        ("country", "country"),
+        ("industry", "industry"),
+        ("stage", "stage"),
+        ("year", "strftime(date, '%Y')"),
+        ("month", "strftime(date, '%Y-%m')"),
+    ]
+)

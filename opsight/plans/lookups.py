@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsight.operators.joins import real_text
+from opsight.plans.sql_fragments import FEEDBACK_SHIFTS_FROM, REAL_COMPLAINT, SALES_FROM
 from opsight.plans.links import (
     MI_COLUMNS,
     OD_COLUMNS,
@@ -88,3 +89,66 @@ def shifts_with_most_complaints(cf: DataFrame, om: DataFrame, sm: DataFrame) ->
     # One row per shift: a small result, so a global window is cheap.
     return per_shift.withColumn("ranking", F.rank().over(Window.orderBy(F.desc("complaints"))))
 
+
+
+# Reference statements (DuckDB), over the tables as views.
+
+ORDER_LINES_WITH_ITEMS_SQL = f"SELECT od.*, mi.* FROM {SALES_FROM}"
+
+RATINGS_WITH_WAIT_TIMES_SQL = """
+SELECT om.order_id, om.wait_time, cf.ratings
+FROM operational_metrics om JOIN customer_feedback cf ON om.order_id = cf.order_id
+"""
+
+STAFFING_VS_DELAY_SQL = """
+SELECT sm.staff_count, COUNT(*) AS order_count,
+       AVG(om.prep_time) AS avg_prep_time, AVG(om.wait_time) AS avg_wait_time
+FROM operational_metrics om JOIN staffing_metrics sm ON om.shift_id = sm.shift_id
+GROUP BY sm.staff_count
+"""
+
+NEVER_ORDERED_ITEMS_SQL = """
+SELECT mi.* FROM menu_items mi
+WHERE NOT EXISTS (SELECT 1 FROM order_details od WHERE od.item_id = mi.menu_item_id)
+"""
+
+LINES_WITHOUT_FEEDBACK_SQL = """
+SELECT od.* FROM order_details od
+WHERE NOT EXISTS (SELECT 1 FROM customer_feedback cf WHERE cf.order_id = od.order_id)
+"""
+
+PEAK_SHIFTS_WITH_HIGH_STAFF_SQL = """
+SELECT * FROM staffing_metrics WHERE workload_level = 'Very high' AND staff_count > 4
+"""
+
+ITEM_TIMINGS_SQL = """
+SELECT mi.item_name, mi.category, om.prep_time, om.wait_time
+FROM operational_metrics om
+LEFT JOIN order_details od ON om.order_id = od.order_id
+LEFT JOIN menu_items mi ON od.item_id = mi.menu_item_id
+"""
+
+ORDERS_IN_UNDERSTAFFED_SHIFTS_SQL = """
+SELECT om.order_id, om.shift_id, sm.shift_time, sm.staff_count
+FROM operational_metrics om JOIN staffing_metrics sm ON om.shift_id = sm.shift_id
+WHERE sm.staff_count < 4
+"""
+
+SLOW_ORDER_WAIT_BY_CATEGORY_SQL = """
+SELECT mi.category, AVG(om.wait_time) AS avg_wait_time
+FROM operational_metrics om
+LEFT JOIN order_details od ON om.order_id = od.order_id
+LEFT JOIN menu_items mi ON od.item_id = mi.menu_item_id
+WHERE om.wait_time > (SELECT AVG(wait_time) FROM operational_metrics)
+GROUP BY mi.category
+"""
+
+SHIFTS_WITH_MOST_COMPLAINTS_SQL = f"""
+WITH s AS (
+  SELECT sm.shift_id, sm.shift_time, COUNT(*) FILTER (WHERE {REAL_COMPLAINT}) AS complaints
+  FROM {FEEDBACK_SHIFTS_FROM}
+  GROUP BY sm.shift_id, sm.shift_time)
+SELECT shift_id, shift_time, complaints,
+       CAST(RANK() OVER (ORDER BY complaints DESC) AS INTEGER) AS ranking
+FROM s
+"""

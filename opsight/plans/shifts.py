@@ -41,3 +41,11 @@ def shift_link_check(df: DataFrame, sm: DataFrame) -> DataFrame:
 def link_timings_to_shifts(om: DataFrame, n: int = 9, seed: int = DEFAULT_SEED) -> DataFrame:
     """add_shift_column, backfill_shift_codes and rename_shift_column in one pass."""
     return rename_shift_column(backfill_shift_codes(add_shift_column(om), n, seed))
+
+
+# Reference statement (DuckDB) for the first step; the drawn codes have no fixed value.
+
+ADD_SHIFT_COLUMN_SQL = """
+SELECT order_id, order_type, prep_time, wait_time, CAST(NULL AS VARCHAR) AS shift_time
+FROM operational_metrics
+"""

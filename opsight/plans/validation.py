@@ -82,3 +82,61 @@ def unknown_shift_ids(om: DataFrame, sm: DataFrame) -> DataFrame:
     known = small_side(sm.select(F.col("shift_id").alias("_known")))
     unknown = om.join(known, om["shift_id"] == known["_known"], "left_anti")
     return unknown.groupBy("shift_id").agg(F.count(F.lit(1)).alias("order_count"))
+
+
+# Reference statements (DuckDB), one per check, over the tables as views.
+
+DUPLICATE_FEEDBACK_ORDERS_SQL = """
+SELECT order_id, COUNT(*) AS duplicate_count
+FROM customer_feedback GROUP BY order_id HAVING COUNT(*) > 1
+"""
+
+ORDER_LINE_COUNT_SQL = "SELECT COUNT(*) AS total_rows FROM order_details"
+
+LINES_WITHOUT_METRICS_NOT_IN_SQL = """
+SELECT * FROM order_details
+WHERE order_id NOT IN (SELECT order_id FROM operational_metrics)
+"""
+
+LINES_WITHOUT_METRICS_SQL = """
+SELECT od.* FROM order_details od
+WHERE NOT EXISTS (SELECT 1 FROM operational_metrics om WHERE om.order_id = od.order_id)
+"""
+
+INVALID_PRICES_SQL = "SELECT * FROM menu_items WHERE price IS NULL OR price <= 0"
+
+RATINGS_OUT_OF_RANGE_SQL = "SELECT * FROM customer_feedback WHERE ratings NOT BETWEEN 1 AND 5"
+
+NEGATIVE_DURATIONS_SQL = "SELECT * FROM operational_metrics WHERE prep_time < 0 OR wait_time < 0"
+
+CONFLICTING_ITEM_PRICES_SQL = """
+SELECT item_name, COUNT(*) AS total_rec, COUNT(DISTINCT price) AS count_of_df_price
+FROM menu_items GROUP BY item_name
+HAVING COUNT(*) > 1 AND COUNT(DISTINCT price) > 1
+"""
+
+ORDERS_WITH_MANY_COMPLAINTS_SQL = """
+SELECT order_id, COUNT(complaint_type) AS complaints
+FROM customer_feedback GROUP BY order_id HAVING COUNT(complaint_type) > 3
+"""
+
+NULL_COMPLAINTS_FILTERED_SQL = """
+SELECT COUNT(*) AS null_complaint_count FROM customer_feedback WHERE complaint_type IS NULL
+"""
+
+NULL_COMPLAINTS_CONDITIONAL_SQL = """
+SELECT CAST(SUM(CASE WHEN complaint_type IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_complaint_count
+FROM customer_feedback
+"""
+
+WAIT_TIME_OUTLIERS_SQL = """
+SELECT * FROM operational_metrics
+WHERE wait_time > (SELECT AVG(wait_time) + 1 * STDDEV_POP(wait_time) FROM operational_metrics)
+"""
+
+UNKNOWN_SHIFT_IDS_SQL = """
+SELECT om.shift_id, COUNT(*) AS order_count
+FROM operational_metrics om
+WHERE NOT EXISTS (SELECT 1 FROM staffing_metrics sm WHERE sm.shift_id = om.shift_id)
+GROUP BY om.shift_id
+"""

@@ -12,6 +12,7 @@ from opsight.operators.ordered import default_buckets, running_sum, with_lags
 from opsight.operators.ranking import keep_max, keep_ranks, rank_within
 from opsight.plans.kpis import complaint_percentage, item_sales
 from opsight.plans.links import feedback_with_shifts, lines_with_timings, sales, timings_with_shifts
+from opsight.plans.sql_fragments import FEEDBACK_SHIFTS_FROM, REAL_COMPLAINT, SALES_FROM, US_DATE
 
 _INT = "decimal(38,0)"
 
@@ -185,8 +186,12 @@ def shift_scorecard(sm: DataFrame, om: DataFrame, cf: DataFrame) -> DataFrame:
     )
 
 
-def _daily_and_cumulative(daily: DataFrame) -> DataFrame:
-    """Add the running total over dates; one row per date, so the window is small."""
+def with_cumulative_complaints(daily: DataFrame) -> DataFrame:
+    """Add the running total of daily_complaints over dates, NULL date first.
+
+    One row per date: the table is bounded by the calendar, so one ordered
+    window over it is cheap.
+    """
     running = F.sum("daily_complaints").over(Window.orderBy(F.asc_nulls_first("order_date")))
     return daily.withColumn("cumulative_complaints", running).orderBy(F.asc_nulls_first("order_date"))
 
@@ -205,7 +210,7 @@ def cumulative_complaints(cf: DataFrame, od: DataFrame) -> DataFrame:
         .groupBy("order_date")
         .agg(F.sum("_n").cast("long").alias("daily_complaints"))
     )
-    return _daily_and_cumulative(daily)
+    return with_cumulative_complaints(daily)
 
 
 def order_dates(od: DataFrame) -> DataFrame:
@@ -222,7 +227,7 @@ def complaint_trend(cf: DataFrame, od: DataFrame) -> DataFrame:
         .groupBy("order_date")
         .agg(F.sum("_n").cast("long").alias("daily_complaints"))
     )
-    return _daily_and_cumulative(daily)
+    return with_cumulative_complaints(daily)
 
 
 def wait_by_category(om: DataFrame, od: DataFrame, mi: DataFrame) -> DataFrame:
@@ -257,3 +262,169 @@ def period_kpi_summary(om: DataFrame, sm: DataFrame, cf: DataFrame) -> DataFrame
             "complaint_percentage",
         )
     )
+
+
+# Reference statements (DuckDB), over the tables as views.
+
+ITEM_REVENUE_RANK_SQL = f"""
+WITH s AS (
+  SELECT mi.category, mi.item_name, COUNT(*) AS quantity, SUM(mi.price) AS revenue
+  FROM {SALES_FROM} GROUP BY mi.category, mi.item_name)
+SELECT category, item_name, quantity, CAST(ROUND(revenue, 2) AS DECIMAL(20,2)) AS total_revenue,
+       CAST(RANK() OVER (PARTITION BY category ORDER BY revenue DESC NULLS LAST) AS INTEGER) AS revenue_rank
+FROM s ORDER BY category NULLS FIRST, revenue_rank
+"""
+
+_PERIOD_RATINGS = f"""
+SELECT sm.shift_time, AVG(cf.ratings) AS avg_ratings FROM {FEEDBACK_SHIFTS_FROM} GROUP BY sm.shift_time
+"""
+
+PERIOD_RATING_RANK_SQL = f"""
+WITH p AS ({_PERIOD_RATINGS})
+SELECT shift_time, avg_ratings,
+       CAST(RANK() OVER (ORDER BY avg_ratings ASC NULLS FIRST) AS INTEGER) AS avg_ratings_rank
+FROM p ORDER BY avg_ratings_rank DESC
+"""
+
+BEST_RATED_PERIOD_SQL = f"""
+WITH p AS ({_PERIOD_RATINGS})
+SELECT shift_time, avg_ratings FROM p WHERE avg_ratings = (SELECT MAX(avg_ratings) FROM p)
+"""
+
+RUNNING_REVENUE_SQL = f"""
+WITH o AS (SELECT od.order_id, SUM(mi.price) AS total_revenue FROM {SALES_FROM} GROUP BY od.order_id)
+SELECT order_id, CAST(total_revenue AS DECIMAL(20,2)) AS total_revenue,
+       CAST(SUM(total_revenue) OVER (ORDER BY order_id ASC NULLS FIRST) AS DECIMAL(38,2)) AS running_total
+FROM o
+"""
+
+CATEGORY_REVENUE_SHARE_SQL = f"""
+WITH c AS (SELECT mi.category, SUM(mi.price) AS category_revenue FROM {SALES_FROM} GROUP BY mi.category),
+t AS (SELECT category, category_revenue,
+             CAST(category_revenue * 100 AS HUGEINT) AS num,
+             CAST(SUM(category_revenue) OVER () * 100 AS HUGEINT) AS den
+      FROM c)
+SELECT category, CAST(category_revenue AS DECIMAL(20,2)) AS category_revenue,
+       CASE WHEN den <> 0 THEN
+         CAST(sign(num) * sign(den) * ((2 * abs(num) * 10000 + abs(den)) // (2 * abs(den))) AS DOUBLE) / 100
+       END AS revenue_pct
+FROM t
+"""
+
+SECOND_BEST_SELLER_SQL = f"""
+WITH s AS (SELECT mi.category, mi.item_name, COUNT(*) AS total_orders FROM {SALES_FROM}
+           GROUP BY mi.category, mi.item_name),
+r AS (SELECT *, CAST(RANK() OVER (PARTITION BY category ORDER BY total_orders DESC) AS INTEGER) AS ranking
+      FROM s)
+SELECT * FROM r WHERE ranking = 2
+"""
+
+MOVING_AVERAGE_WAIT_SQL = """
+WITH j AS (SELECT om.order_id, om.wait_time
+           FROM operational_metrics om JOIN order_details od ON om.order_id = od.order_id),
+a AS (SELECT order_id, AVG(wait_time) AS avg_wait_time,
+             CAST(SUM(wait_time) AS HUGEINT) AS s, COUNT(wait_time) AS c
+      FROM j GROUP BY order_id),
+l AS (SELECT *, LAG(s, 1) OVER w AS s1, LAG(c, 1) OVER w AS c1, LAG(s, 2) OVER w AS s2, LAG(c, 2) OVER w AS c2
+      FROM a WINDOW w AS (ORDER BY order_id DESC)),
+t AS (SELECT order_id, avg_wait_time,
+             CASE WHEN c > 0 THEN s ELSE 0 END AS n0, CASE WHEN c > 0 THEN c ELSE 1 END AS d0,
+             CASE WHEN c1 > 0 THEN s1 ELSE 0 END AS n1, CASE WHEN c1 > 0 THEN c1 ELSE 1 END AS d1,
+             CASE WHEN c2 > 0 THEN s2 ELSE 0 END AS n2, CASE WHEN c2 > 0 THEN c2 ELSE 1 END AS d2,
+             (CASE WHEN c > 0 THEN 1 ELSE 0 END) + (CASE WHEN c1 > 0 THEN 1 ELSE 0 END)
+               + (CASE WHEN c2 > 0 THEN 1 ELSE 0 END) AS k
+      FROM l),
+f AS (SELECT order_id, avg_wait_time,
+             CAST(n0 * d1 * d2 + n1 * d0 * d2 + n2 * d0 * d1 AS HUGEINT) AS num,
+             CAST(k * d0 * d1 * d2 AS HUGEINT) AS den
+      FROM t)
+SELECT order_id, avg_wait_time,
+       CASE WHEN den > 0 THEN CAST(sign(num) * ((200 * abs(num) + den) // (2 * den)) AS DOUBLE) / 100 END
+         AS moving_average_wait_time
+FROM f
+"""
+
+ITEM_SALES_DENSE_RANK_SQL = f"""
+WITH s AS (SELECT mi.item_name, COUNT(*) AS sales FROM {SALES_FROM} GROUP BY mi.item_name)
+SELECT item_name, sales, CAST(DENSE_RANK() OVER (ORDER BY sales DESC) AS INTEGER) AS ranks FROM s
+"""
+
+ORDERS_ABOVE_SHIFT_AVERAGE_SQL = """
+SELECT om.order_id, om.shift_id, a.avg_wait_time
+FROM operational_metrics om
+JOIN (SELECT shift_id, AVG(wait_time) AS avg_wait_time FROM operational_metrics
+      WHERE shift_id IS NOT NULL GROUP BY shift_id) a ON om.shift_id = a.shift_id
+WHERE om.wait_time > a.avg_wait_time
+"""
+
+SHIFT_SCORECARD_SQL = """
+WITH j AS (
+  SELECT sm.shift_id, sm.shift_time, om.wait_time, cf.ratings
+  FROM staffing_metrics sm
+  JOIN operational_metrics om ON sm.shift_id = om.shift_id
+  JOIN customer_feedback cf ON om.order_id = cf.order_id),
+o AS (
+  SELECT AVG(om.wait_time) AS w, AVG(cf.ratings) AS r,
+         CAST(SUM(om.wait_time) AS HUGEINT) AS ws, COUNT(om.wait_time) AS wc,
+         CAST(SUM(cf.ratings) AS HUGEINT) AS rs, COUNT(cf.ratings) AS rc
+  FROM operational_metrics om JOIN customer_feedback cf ON om.order_id = cf.order_id),
+s AS (
+  SELECT shift_id, shift_time, COUNT(*) AS total_orders,
+         AVG(wait_time) AS w, AVG(ratings) AS r,
+         CAST(SUM(wait_time) AS HUGEINT) AS ws, COUNT(wait_time) AS wc,
+         CAST(SUM(ratings) AS HUGEINT) AS rs, COUNT(ratings) AS rc
+  FROM j GROUP BY shift_id, shift_time)
+SELECT s.shift_id, s.shift_time, s.total_orders,
+  CASE WHEN s.wc > 0 THEN CAST(sign(s.ws) * ((200 * abs(s.ws) + s.wc) // (2 * s.wc)) AS DOUBLE) / 100 END
+    AS shift_avg_wait_time,
+  CASE WHEN s.rc > 0 THEN CAST(sign(s.rs) * ((200 * abs(s.rs) + s.rc) // (2 * s.rc)) AS DOUBLE) / 100 END
+    AS shift_avg_ratings,
+  CASE WHEN o.wc > 0 THEN CAST(sign(o.ws) * ((2 * abs(o.ws) + o.wc) // (2 * o.wc)) AS DOUBLE) END
+    AS overall_avg_wait_time,
+  CASE WHEN o.rc > 0 THEN CAST(sign(o.rs) * ((2 * abs(o.rs) + o.rc) // (2 * o.rc)) AS DOUBLE) END
+    AS overall_avg_rating,
+  CASE WHEN s.w > o.w THEN 'Worse than overall' ELSE 'Better than overall' END AS wait_time_performance,
+  CASE WHEN s.r > o.r THEN 'Better than overall' ELSE 'Worse than overall' END AS rating_performance
+FROM s CROSS JOIN o
+"""
+
+CUMULATIVE_COMPLAINTS_SQL = f"""
+WITH lines AS (SELECT order_id, {US_DATE} AS order_date FROM order_details),
+d AS (SELECT l.order_date, COUNT(*) AS daily_complaints
+      FROM customer_feedback cf JOIN lines l ON cf.order_id = l.order_id
+      WHERE {REAL_COMPLAINT} GROUP BY l.order_date)
+SELECT order_date, daily_complaints,
+       CAST(SUM(daily_complaints) OVER (ORDER BY order_date ASC NULLS FIRST) AS BIGINT) AS cumulative_complaints
+FROM d ORDER BY order_date ASC NULLS FIRST
+"""
+
+COMPLAINT_TREND_SQL = f"""
+WITH pairs AS (SELECT DISTINCT order_id, {US_DATE} AS order_date FROM order_details),
+d AS (SELECT p.order_date, COUNT(*) AS daily_complaints
+      FROM customer_feedback cf JOIN pairs p ON cf.order_id = p.order_id
+      WHERE {REAL_COMPLAINT} GROUP BY p.order_date)
+SELECT order_date, daily_complaints,
+       CAST(SUM(daily_complaints) OVER (ORDER BY order_date ASC NULLS FIRST) AS BIGINT) AS cumulative_complaints
+FROM d ORDER BY order_date ASC NULLS FIRST
+"""
+
+WAIT_BY_CATEGORY_SQL = """
+SELECT mi.category, AVG(om.wait_time) AS avg_wait_time
+FROM operational_metrics om
+JOIN order_details od ON om.order_id = od.order_id
+JOIN menu_items mi ON od.item_id = mi.menu_item_id
+GROUP BY mi.category ORDER BY avg_wait_time DESC
+"""
+
+PERIOD_KPI_SUMMARY_SQL = f"""
+WITH p AS (SELECT DISTINCT shift_time FROM staffing_metrics),
+t AS (SELECT sm.shift_time, COUNT(DISTINCT om.order_id) AS orders, AVG(om.wait_time) AS avg_wait_time
+      FROM operational_metrics om JOIN staffing_metrics sm ON om.shift_id = sm.shift_id
+      GROUP BY sm.shift_time),
+f AS (SELECT sm.shift_time, COUNT(*) AS feedback_rows,
+             CAST(COUNT(*) FILTER (WHERE {REAL_COMPLAINT}) AS DOUBLE) * 100 / COUNT(*) AS complaint_percentage
+      FROM {FEEDBACK_SHIFTS_FROM} GROUP BY sm.shift_time)
+SELECT p.shift_time, COALESCE(t.orders, 0) AS orders, t.avg_wait_time,
+       COALESCE(f.feedback_rows, 0) AS feedback_rows, f.complaint_percentage
+FROM p LEFT JOIN t ON p.shift_time = t.shift_time LEFT JOIN f ON p.shift_time = f.shift_time
+"""
