@@ -23,30 +23,25 @@ def _col(c) -> Column:
 
 
 def parse_us_date(c, pivot: int = CENTURY_PIVOT) -> Column:
-    """``M/D/YY`` text to a date; any other shape or an impossible day gives NULL."""
+    """``M/D/YY`` text to a date; any other shape or an impossible day gives NULL.
+
+    One regular-expression test checks the shape; the parts are then sliced
+    out with plain string functions and cast, which rejects impossible days.
+    """
     text = _col(c)
-    ok = text.rlike(US_DATE_PATTERN)
-    month = F.regexp_extract(text, US_DATE_PATTERN, 1)
-    day = F.regexp_extract(text, US_DATE_PATTERN, 2)
-    yy = F.regexp_extract(text, US_DATE_PATTERN, 3).try_cast("int")
-    year = F.when(yy >= pivot, yy + 1900).otherwise(yy + 2000)
-    iso = F.concat_ws(
-        "-",
-        year.cast("string"),
-        F.lpad(month, 2, "0"),
-        F.lpad(day, 2, "0"),
-    )
-    return F.when(ok, F.try_to_date(iso, "yyyy-MM-dd"))
+    month = F.substring_index(text, "/", 1)
+    day = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
+    yy = F.substring_index(text, "/", -1).try_cast("int")
+    year = yy + F.when(yy >= pivot, 1900).otherwise(2000)
+    iso = F.concat_ws("-", year.cast("string"), month, day)
+    return F.when(text.rlike(US_DATE_PATTERN), iso.try_cast("date"))
 
 
 def parse_clock_12h(c) -> Column:
     """``h:mm:ss AM|PM`` text to 24-hour ``HH:mm:ss`` text; anything else gives NULL."""
     text = _col(c)
-    ok = text.rlike(CLOCK_12H_PATTERN)
-    hour = F.regexp_extract(text, CLOCK_12H_PATTERN, 1).try_cast("int")
-    minute = F.regexp_extract(text, CLOCK_12H_PATTERN, 2)
-    second = F.regexp_extract(text, CLOCK_12H_PATTERN, 3)
-    pm = F.regexp_extract(text, CLOCK_12H_PATTERN, 4) == "PM"
-    hour24 = (hour % 12) + F.when(pm, 12).otherwise(0)
-    formatted = F.concat_ws(":", F.lpad(hour24.cast("string"), 2, "0"), minute, second)
-    return F.when(ok & hour.between(1, 12), formatted)
+    hour = F.substring_index(text, ":", 1).try_cast("int")
+    minutes_seconds = F.substring_index(F.substring_index(text, " ", 1), ":", -2)
+    hour24 = (hour % 12) + F.when(text.endswith("PM"), 12).otherwise(0)
+    formatted = F.concat(F.lpad(hour24.cast("string"), 2, "0"), F.lit(":"), minutes_seconds)
+    return F.when(text.rlike(CLOCK_12H_PATTERN) & hour.between(1, 12), formatted)

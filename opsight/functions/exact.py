@@ -3,8 +3,12 @@
 Means and percentages are reported rounded half up. Rounding a floating-point
 quotient misplaces values that sit exactly on a half (201/200 is 1.005, but the
 double is slightly below it). These helpers keep numerator and denominator as
-integers (``decimal(38,0)``) and round with integer arithmetic, so a half always
-rounds away from zero.
+integers and round with integer division, so a half always rounds away from
+zero.
+
+Arithmetic runs on 64-bit longs with overflow-checked ``try_*`` operations;
+only when a value would overflow does the same computation run again on
+``decimal(38,0)``, which is exact but much slower per row.
 """
 
 from __future__ import annotations
@@ -19,11 +23,27 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def int_div(a: Column, b: Column) -> Column:
-    """Floor of a / b for non-negative integer columns, computed exactly."""
-    a = a.cast(_INT)
-    b = b.cast(_INT)
-    return ((a - F.pmod(a, b)) / b).cast(_INT)
+def _signed(q: Column, negative: Column, places: int) -> Column:
+    value = F.when(negative, -q).otherwise(q).cast("double")
+    return value / F.lit(float(10**places)) if places else value
+
+
+def half_up_long(num: Column, den: Column, places: int) -> Column:
+    """num / den rounded half up on longs; NULL if an intermediate would overflow."""
+    a = F.try_multiply(F.abs(num), F.lit(10**places).cast("long"))
+    b = F.abs(den)
+    q = F.call_function("div", F.try_add(F.try_multiply(a, F.lit(2).cast("long")), b), F.try_multiply(b, F.lit(2).cast("long")))
+    return _signed(q, (num < 0) != (den < 0), places)
+
+
+def half_up_decimal(num: Column, den: Column, places: int) -> Column:
+    """num / den rounded half up on decimal(38,0): exact for any integral input."""
+    num = num.cast(_INT)
+    den = den.cast(_INT)
+    a = F.abs(num) * F.lit(10**places).cast(_INT)
+    b = F.abs(den)
+    q = F.call_function("div", a * 2 + b, b * 2)
+    return _signed(q, (num < 0) != (den < 0), places)
 
 
 def ratio_half_up(num, den, places: int) -> Column:
@@ -31,22 +51,10 @@ def ratio_half_up(num, den, places: int) -> Column:
 
     Both inputs must be integral. NULL if either is NULL or den is 0.
     """
-    num = _col(num).cast(_INT)
-    den = _col(den).cast(_INT)
-    scale = F.lit(10**places).cast(_INT)
-    a = F.abs(num) * scale
-    b = F.abs(den)
-    q = int_div(a * 2 + b, b * 2)
-    sign = F.signum(num) * F.signum(den)
-    value = (q * sign.cast(_INT)).cast("double") / F.lit(float(10**places))
-    return F.when(den != 0, value)
-
-
-def decimal_ratio_half_up(num, den, places: int, factor: int = 1) -> Column:
-    """factor * num / den for decimal(_, 2) money columns, rounded half up, as double."""
-    num_cents = (_col(num) * 100).cast(_INT)
-    den_cents = (_col(den) * 100).cast(_INT)
-    return ratio_half_up(num_cents * F.lit(factor).cast(_INT), den_cents, places)
+    num = _col(num)
+    den = _col(den)
+    fast = half_up_long(num.try_cast("long"), den.try_cast("long"), places)
+    return F.when(den != 0, F.coalesce(fast, half_up_decimal(num, den, places)))
 
 
 def mean_half_up(total, count, places: int) -> Column:

@@ -9,9 +9,12 @@ a bounded summary crosses buckets:
 * lags recompute the first rows of every bucket from the few edge rows of
   all buckets (at most ``2 * lags`` rows per bucket).
 
-Bucket bounds come from the key's min and max (scalar subqueries), so the
-assignment is a pure function of the data and survives task retries. The key
-must be unique per row; a NULL key sorts first ascending and last descending.
+Bucket bounds come from the key's min and max, fetched once as two numbers
+and then used as literals, so the assignment is a pure function of the data
+and survives task retries. Any range that covers the keys works, so callers
+may take it from a cheap superset (the raw key column of a source table)
+rather than from an expensive derived table. The key must be unique per row;
+a NULL key sorts first ascending and last descending.
 """
 
 from __future__ import annotations
@@ -30,14 +33,25 @@ def default_buckets(spark: SparkSession) -> int:
     return max(64, 4 * int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
-def with_range_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    """Add ``_bucket``: contiguous key ranges numbered 0.. in key order; NULL key is -1."""
-    stats = df.agg(F.min(key).cast(_INT).alias("lo"), F.max(key).cast(_INT).alias("hi"))
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
-    width = F.greatest(F.ceil((hi - lo + 1) / F.lit(buckets)), F.lit(1)).cast(_INT)
-    offset = F.col(key).cast(_INT) - lo
-    bucket = ((offset - F.pmod(offset, width)) / width).cast("long")
+def key_range(df: DataFrame, key: str) -> tuple[int | None, int | None]:
+    """(min, max) of an integral ``key`` column, fetched with one aggregate."""
+    row = df.agg(F.min(key), F.max(key)).first()
+    return row[0], row[1]
+
+
+def with_range_bucket(
+    df: DataFrame, key: str, buckets: int, bounds: tuple[int | None, int | None] | None = None
+) -> DataFrame:
+    """Add ``_bucket``: contiguous key ranges numbered 0.. in key order; NULL key is -1.
+
+    ``bounds`` must cover every non-NULL key; it defaults to the key's range in ``df``.
+    """
+    lo, hi = bounds if bounds is not None else key_range(df, key)
+    if lo is None or hi is None:
+        return df.withColumn(_BUCKET, F.lit(-1).cast("long"))
+    width = max(1, -(-(int(hi) - int(lo) + 1) // buckets))
+    offset = F.col(key).cast(_INT) - F.lit(int(lo)).cast(_INT)
+    bucket = ((offset - F.pmod(offset, F.lit(width).cast(_INT))) / F.lit(width).cast(_INT)).cast("long")
     return df.withColumn(_BUCKET, F.when(F.col(key).isNull(), F.lit(-1).cast("long")).otherwise(bucket))
 
 
@@ -47,13 +61,14 @@ def running_sum(
     value: str,
     out: str,
     buckets: int,
+    bounds: tuple[int | None, int | None] | None = None,
 ) -> DataFrame:
     """Add ``out`` = sum of ``value`` over rows with key <= this key (NULLs skipped).
 
     Equals ``SUM(value) OVER (ORDER BY key)`` for a unique key; NULL while no
     value has been summed.
     """
-    b = with_range_bucket(df, key, buckets)
+    b = with_range_bucket(df, key, buckets, bounds)
     local = F.sum(value).over(Window.partitionBy(_BUCKET).orderBy(F.col(key).asc_nulls_first()))
     totals = b.groupBy(_BUCKET).agg(F.sum(value).alias("_bucket_total"))
     earlier = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
@@ -71,12 +86,13 @@ def with_lags(
     lags: int,
     descending: bool,
     buckets: int,
+    bounds: tuple[int | None, int | None] | None = None,
 ) -> DataFrame:
     """Add ``<c>_lag<i>`` for i in 1..lags: the value ``i`` rows earlier in key order.
 
     Equals ``LAG(c, i) OVER (ORDER BY key [DESC])``; NULL where no such row.
     """
-    b = with_range_bucket(df, key, buckets)
+    b = with_range_bucket(df, key, buckets, bounds)
     key_order: Column = F.col(key).desc_nulls_last() if descending else F.col(key).asc_nulls_first()
     bucket_order: Column = F.col(_BUCKET).desc() if descending else F.col(_BUCKET).asc()
     in_bucket = Window.partitionBy(_BUCKET).orderBy(key_order)

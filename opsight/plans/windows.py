@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsight.functions.datetime_text import parse_us_date
-from opsight.functions.exact import mean_half_up, ratio_half_up
+from opsight.functions.exact import half_up_decimal, half_up_long, mean_half_up, ratio_half_up
 from opsight.operators.joins import real_text, small_side
-from opsight.operators.ordered import default_buckets, running_sum, with_lags
+from opsight.operators.ordered import default_buckets, key_range, running_sum, with_lags
 from opsight.operators.ranking import keep_max, keep_ranks, rank_within
 from opsight.plans.kpis import complaint_percentage, item_sales
 from opsight.plans.links import feedback_with_shifts, lines_with_timings, sales, timings_with_shifts
@@ -60,7 +60,8 @@ def running_revenue(mi: DataFrame, od: DataFrame, buckets: int | None = None) ->
     of earlier buckets, so no single task holds every order.
     """
     per_order = sales(od, mi).groupBy("order_id").agg(F.sum("price").alias("total_revenue"))
-    totals = running_sum(per_order, "order_id", "total_revenue", "running_total", _buckets(per_order, buckets))
+    bounds = key_range(od.select("order_id"), "order_id")
+    totals = running_sum(per_order, "order_id", "total_revenue", "running_total", _buckets(per_order, buckets), bounds)
     return totals.select(
         "order_id",
         F.round("total_revenue", 2).cast("decimal(20,2)").alias("total_revenue"),
@@ -100,19 +101,31 @@ def moving_average_wait(om: DataFrame, od: DataFrame, buckets: int | None = None
         F.sum("wait_time").alias("s"),
         F.count("wait_time").alias("c"),
     )
-    lagged = with_lags(per_order, "order_id", ["s", "c"], 2, True, _buckets(per_order, buckets))
+    bounds = key_range(om.select("order_id"), "order_id")
+    lagged = with_lags(per_order, "order_id", ["s", "c"], 2, True, _buckets(per_order, buckets), bounds)
 
     terms = [("s", "c"), ("s_lag1", "c_lag1"), ("s_lag2", "c_lag2")]
     present = [F.col(c).isNotNull() & (F.col(c) > 0) for _, c in terms]
-    nums = [F.when(p, F.col(s)).otherwise(0).cast(_INT) for p, (s, _) in zip(present, terms)]
-    dens = [F.when(p, F.col(c)).otherwise(1).cast(_INT) for p, (_, c) in zip(present, terms)]
     k = sum(F.when(p, 1).otherwise(0) for p in present)
-    numerator = nums[0] * dens[1] * dens[2] + nums[1] * dens[0] * dens[2] + nums[2] * dens[0] * dens[1]
-    denominator = k.cast(_INT) * dens[0] * dens[1] * dens[2]
+
+    def fraction_sum(mul, add, cast):
+        nums = [cast(F.when(p, F.col(s)).otherwise(0)) for p, (s, _) in zip(present, terms)]
+        dens = [cast(F.when(p, F.col(c)).otherwise(1)) for p, (_, c) in zip(present, terms)]
+        numerator = add(
+            add(mul(mul(nums[0], dens[1]), dens[2]), mul(mul(nums[1], dens[0]), dens[2])),
+            mul(mul(nums[2], dens[0]), dens[1]),
+        )
+        denominator = mul(mul(mul(cast(k), dens[0]), dens[1]), dens[2])
+        return numerator, denominator
+
+    # Sum of up to three fractions s/c over a common denominator: on longs, and
+    # on decimal(38,0) only for rows where a long product would overflow.
+    fast = half_up_long(*fraction_sum(F.try_multiply, F.try_add, lambda c: c.cast("long")), 2)
+    exact = half_up_decimal(*fraction_sum(lambda a, b: a * b, lambda a, b: a + b, lambda c: c.cast(_INT)), 2)
     return lagged.select(
         "order_id",
         F.try_divide(F.col("s").cast("double"), F.col("c")).alias("avg_wait_time"),
-        ratio_half_up(numerator, denominator, 2).alias("moving_average_wait_time"),
+        F.when(k > 0, F.coalesce(fast, exact)).alias("moving_average_wait_time"),
     )
 
 
