@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsight.operators.joins import real_text
 from opsight.plans.windows import COMPLAINT_TREND_SQL, order_dates, with_cumulative_complaints
 from opsight.sources.schemas import CUSTOMER_FEEDBACK
+from opsight.sources.sinks import write_table
 from opsight.streaming.common import file_stream
 from opsight.streaming.reports import run_snapshot_report
 
 
-def complaints_per_date(feedback: DataFrame, od: DataFrame) -> DataFrame:
-    """Streaming feedback joined to the distinct (order, date) pairs of the static lines."""
+def complaints_per_date(feedback: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Streaming feedback joined to the distinct (order_id, order_date) pairs of the lines."""
     real = feedback.where(real_text("complaint_type")).select("order_id")
     return (
-        real.join(order_dates(od), "order_id")
+        real.join(pairs, "order_id")
         .groupBy("order_date")
         .agg(F.count(F.lit(1)).alias("daily_complaints"))
     )
@@ -32,10 +36,13 @@ def complaint_trend_stream(
     """Drain feedback files from ``landing_dir``; return daily and cumulative complaints.
 
     Rerunning with the same ``work_dir`` resumes from the checkpoint and folds
-    in only the files that arrived since, late feedback included.
+    in only the files that arrived since, late feedback included. The lines'
+    distinct (order, date) pairs are written once per run under ``work_dir``,
+    so each micro-batch joins a stored table instead of re-deriving it.
     """
+    pairs = write_table(order_dates(od), os.path.join(work_dir, f"order_dates-{uuid.uuid4().hex[:12]}"))
     feedback = file_stream(spark, landing_dir, CUSTOMER_FEEDBACK, max_files_per_trigger)
-    daily = run_snapshot_report(spark, complaints_per_date(feedback, od), work_dir)
+    daily = run_snapshot_report(spark, complaints_per_date(feedback, pairs), work_dir)
     return with_cumulative_complaints(daily)
 
 

@@ -57,7 +57,9 @@ def _append_new_rows(target_dir: str):
             for clause in same[1:]:
                 condition = condition & clause
             fresh = fresh.join(held, condition, "left_anti")
-        fresh.write.mode("append").partitionBy(PARTITION).parquet(target_dir)
+        # Rebalance by month so each batch writes a few files per month; AQE
+        # splits a month that is too large for one task.
+        fresh.hint("rebalance", PARTITION).write.mode("append").partitionBy(PARTITION).parquet(target_dir)
 
     return write
 
