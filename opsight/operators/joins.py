@@ -9,9 +9,24 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 
+_checked: dict[tuple, bool] = {}
+
+
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows; reads no more than max_rows + 1.
+
+    The answer for a file-backed plan is remembered for the session, keyed on
+    the plan and its input files, so reading the same dimension table again
+    costs no extra job.
+    """
+    files = tuple(sorted(df.inputFiles()))
+    key = (df.semanticHash(), files, max_rows) if files else None
+    if key is not None and key in _checked:
+        return _checked[key]
+    fits = df.limit(max_rows + 1).count() <= max_rows
+    if key is not None:
+        _checked[key] = fits
+    return fits
 
 
 def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,17 +50,21 @@ def _append_new_rows(target_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         typed = type_order_lines(batch).dropDuplicates(LINE_COLUMNS)
-        fresh = typed.withColumn(PARTITION, F.date_format("order_date", "yyyy-MM"))
+        # Used three times below; a micro-batch is bounded by maxFilesPerTrigger.
+        fresh = typed.withColumn(PARTITION, F.date_format("order_date", "yyyy-MM")).persist(StorageLevel.MEMORY_AND_DISK)
         held = _held_rows(spark, target_dir, fresh)
         if held is not None:
             same = [fresh[c].eqNullSafe(held[c]) for c in LINE_COLUMNS]
             condition = same[0]
             for clause in same[1:]:
                 condition = condition & clause
-            fresh = fresh.join(held, condition, "left_anti")
+            new_rows = fresh.join(held, condition, "left_anti")
+        else:
+            new_rows = fresh
         # Rebalance by month so each batch writes a few files per month; AQE
         # splits a month that is too large for one task.
-        fresh.hint("rebalance", PARTITION).write.mode("append").partitionBy(PARTITION).parquet(target_dir)
+        new_rows.hint("rebalance", PARTITION).write.mode("append").partitionBy(PARTITION).parquet(target_dir)
+        fresh.unpersist()
 
     return write
 
