@@ -9,12 +9,14 @@ a bounded summary crosses buckets:
 * lags recompute the first rows of every bucket from the few edge rows of
   all buckets (at most ``2 * lags`` rows per bucket).
 
-Bucket bounds come from the key's min and max, fetched once as two numbers
-and then used as literals, so the assignment is a pure function of the data
-and survives task retries. Any range that covers the keys works, so callers
-may take it from a cheap superset (the raw key column of a source table)
-rather than from an expensive derived table. The key must be unique per row;
-a NULL key sorts first ascending and last descending.
+Buckets are cut at approximate percentiles of the key, fetched once with
+one small aggregate and then used as literals: buckets hold similar numbers
+of rows however the keys cluster, and the assignment is a pure function of
+those literals, so it survives task retries. Any cut points give correct
+results (buckets only need to be contiguous and ordered), so callers may take
+them from a cheap superset such as the raw key column of a source table.
+The key must be unique per row; a NULL key sorts first ascending and last
+descending.
 """
 
 from __future__ import annotations
@@ -25,7 +27,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _BUCKET = "_bucket"
-_INT = "decimal(38,0)"
 
 
 def default_buckets(spark: SparkSession) -> int:
@@ -33,26 +34,33 @@ def default_buckets(spark: SparkSession) -> int:
     return max(64, 4 * int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
-def key_range(df: DataFrame, key: str) -> tuple[int | None, int | None]:
-    """(min, max) of an integral ``key`` column, fetched with one aggregate."""
-    row = df.agg(F.min(key), F.max(key)).first()
-    return row[0], row[1]
+def key_cuts(df: DataFrame, key: str, buckets: int) -> list[int]:
+    """Sorted, distinct cut points splitting integral ``key`` into about ``buckets`` parts."""
+    if buckets <= 1:
+        return []
+    probs = [i / buckets for i in range(1, buckets)]
+    row = df.agg(F.percentile_approx(F.col(key).cast("long"), probs, 10 * buckets)).first()
+    return sorted({int(v) for v in (row[0] or [])})
 
 
-def with_range_bucket(
-    df: DataFrame, key: str, buckets: int, bounds: tuple[int | None, int | None] | None = None
-) -> DataFrame:
+def _bucket_of(key: Column, cuts: list[int], lo: int, hi: int) -> Column:
+    """Number of cut points <= key, as a balanced tree of comparisons over cuts[lo:hi]."""
+    if lo >= hi:
+        return F.lit(lo).cast("long")
+    mid = (lo + hi) // 2
+    return F.when(key < F.lit(cuts[mid]), _bucket_of(key, cuts, lo, mid)).otherwise(
+        _bucket_of(key, cuts, mid + 1, hi)
+    )
+
+
+def with_range_bucket(df: DataFrame, key: str, buckets: int, cuts: list[int] | None = None) -> DataFrame:
     """Add ``_bucket``: contiguous key ranges numbered 0.. in key order; NULL key is -1.
 
-    ``bounds`` must cover every non-NULL key; it defaults to the key's range in ``df``.
+    ``cuts`` are sorted cut points; they default to percentiles of the key in ``df``.
     """
-    lo, hi = bounds if bounds is not None else key_range(df, key)
-    if lo is None or hi is None:
-        return df.withColumn(_BUCKET, F.lit(-1).cast("long"))
-    width = max(1, -(-(int(hi) - int(lo) + 1) // buckets))
-    offset = F.col(key).cast(_INT) - F.lit(int(lo)).cast(_INT)
-    bucket = ((offset - F.pmod(offset, F.lit(width).cast(_INT))) / F.lit(width).cast(_INT)).cast("long")
-    return df.withColumn(_BUCKET, F.when(F.col(key).isNull(), F.lit(-1).cast("long")).otherwise(bucket))
+    cuts = key_cuts(df, key, buckets) if cuts is None else sorted(set(cuts))
+    k = F.col(key).cast("long")
+    return df.withColumn(_BUCKET, F.when(k.isNull(), F.lit(-1).cast("long")).otherwise(_bucket_of(k, cuts, 0, len(cuts))))
 
 
 def running_sum(
@@ -61,14 +69,14 @@ def running_sum(
     value: str,
     out: str,
     buckets: int,
-    bounds: tuple[int | None, int | None] | None = None,
+    cuts: list[int] | None = None,
 ) -> DataFrame:
     """Add ``out`` = sum of ``value`` over rows with key <= this key (NULLs skipped).
 
     Equals ``SUM(value) OVER (ORDER BY key)`` for a unique key; NULL while no
     value has been summed.
     """
-    b = with_range_bucket(df, key, buckets, bounds)
+    b = with_range_bucket(df, key, buckets, cuts)
     local = F.sum(value).over(Window.partitionBy(_BUCKET).orderBy(F.col(key).asc_nulls_first()))
     totals = b.groupBy(_BUCKET).agg(F.sum(value).alias("_bucket_total"))
     earlier = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
@@ -86,13 +94,13 @@ def with_lags(
     lags: int,
     descending: bool,
     buckets: int,
-    bounds: tuple[int | None, int | None] | None = None,
+    cuts: list[int] | None = None,
 ) -> DataFrame:
     """Add ``<c>_lag<i>`` for i in 1..lags: the value ``i`` rows earlier in key order.
 
     Equals ``LAG(c, i) OVER (ORDER BY key [DESC])``; NULL where no such row.
     """
-    b = with_range_bucket(df, key, buckets, bounds)
+    b = with_range_bucket(df, key, buckets, cuts)
     key_order: Column = F.col(key).desc_nulls_last() if descending else F.col(key).asc_nulls_first()
     bucket_order: Column = F.col(_BUCKET).desc() if descending else F.col(_BUCKET).asc()
     in_bucket = Window.partitionBy(_BUCKET).orderBy(key_order)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from opsight.functions.datetime_text import parse_us_date
 from opsight.functions.exact import half_up_decimal, half_up_long, mean_half_up, ratio_half_up
 from opsight.operators.joins import real_text, small_side
-from opsight.operators.ordered import default_buckets, key_range, running_sum, with_lags
+from opsight.operators.ordered import default_buckets, key_cuts, running_sum, with_lags
 from opsight.operators.ranking import keep_max, keep_ranks, rank_within
 from opsight.plans.kpis import complaint_percentage, item_sales
 from opsight.plans.links import feedback_with_shifts, lines_with_timings, sales, timings_with_shifts
@@ -60,8 +60,9 @@ def running_revenue(mi: DataFrame, od: DataFrame, buckets: int | None = None) ->
     of earlier buckets, so no single task holds every order.
     """
     per_order = sales(od, mi).groupBy("order_id").agg(F.sum("price").alias("total_revenue"))
-    bounds = key_range(od.select("order_id"), "order_id")
-    totals = running_sum(per_order, "order_id", "total_revenue", "running_total", _buckets(per_order, buckets), bounds)
+    n = _buckets(per_order, buckets)
+    cuts = key_cuts(od.select("order_id"), "order_id", n)
+    totals = running_sum(per_order, "order_id", "total_revenue", "running_total", n, cuts)
     return totals.select(
         "order_id",
         F.round("total_revenue", 2).cast("decimal(20,2)").alias("total_revenue"),
@@ -101,8 +102,9 @@ def moving_average_wait(om: DataFrame, od: DataFrame, buckets: int | None = None
         F.sum("wait_time").alias("s"),
         F.count("wait_time").alias("c"),
     )
-    bounds = key_range(om.select("order_id"), "order_id")
-    lagged = with_lags(per_order, "order_id", ["s", "c"], 2, True, _buckets(per_order, buckets), bounds)
+    n = _buckets(per_order, buckets)
+    cuts = key_cuts(om.select("order_id"), "order_id", n)
+    lagged = with_lags(per_order, "order_id", ["s", "c"], 2, True, n, cuts)
 
     terms = [("s", "c"), ("s_lag1", "c_lag1"), ("s_lag2", "c_lag2")]
     present = [F.col(c).isNotNull() & (F.col(c) > 0) for _, c in terms]

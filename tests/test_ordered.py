@@ -66,3 +66,13 @@ def test_moving_average_example(spark):
     od = spark.createDataFrame([(i,) for i in [1, 2, 2, 3, 4]], "order_id long")
     got = {r.order_id: r.moving_average_wait_time for r in moving_average_wait(om, od, buckets=2).collect()}
     assert got == {1: 20.0, 2: 30.0, 3: 35.0, 4: 40.0}
+
+
+def test_clustered_keys_still_fill_buckets_evenly(spark):
+    from opsight.operators.ordered import with_range_bucket
+
+    # Most keys sit in one narrow cluster far from the rest.
+    keys = list(range(0, 1000)) + list(range(10**12, 10**12 + 30_000))
+    df = spark.createDataFrame([(k,) for k in keys], "k long")
+    sizes = [r["count"] for r in with_range_bucket(df, "k", 32).groupBy("_bucket").count().collect()]
+    assert max(sizes) <= 3 * len(keys) / 32
