@@ -96,3 +96,8 @@ def rolling_monthly_layoffs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_companies_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """layoffs.top_companies_per_year over the layoffs table in ``tables_dir``."""
     return layoffs.top_companies_per_year(read_table(spark, tables_dir, "layoffs"))
+
+
+def layoff_waves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """layoffs.layoff_waves over the layoffs table in ``tables_dir``."""
+    return layoffs.layoff_waves(read_table(spark, tables_dir, "layoffs"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from opsight.plans import audit
+from opsight.plans import bottlenecks
 from opsight.plans import conditions
 from opsight.plans import kpis
 from opsight.plans import lookups
@@ -377,3 +378,15 @@ def dictionary_conformance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """audit.dictionary_conformance over the tables in ``tables_dir``."""
     t = Tables(spark, tables_dir)
     return audit.dictionary_conformance(t.menu_items, t.order_details)
+
+
+def hourly_order_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """bottlenecks.hourly_order_profile over the tables in ``tables_dir``."""
+    t = Tables(spark, tables_dir)
+    return bottlenecks.hourly_order_profile(t.order_details, t.operational_metrics)
+
+
+def shift_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """bottlenecks.shift_load over the tables in ``tables_dir``."""
+    t = Tables(spark, tables_dir)
+    return bottlenecks.shift_load(t.operational_metrics, t.staffing_metrics)

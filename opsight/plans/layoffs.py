@@ -161,6 +161,35 @@ def top_companies_per_year(lo: DataFrame, n: int = 5) -> DataFrame:
     return keep_ranks(ranked, "ranking", at_most=n)
 
 
+def layoff_waves(lo: DataFrame, factor: float = 1.5, trailing_months: int = 12) -> DataFrame:
+    """Months whose head count exceeds ``factor`` times the mean of the trailing months.
+
+    The trailing window covers the ``trailing_months`` calendar months before
+    each month; months without events are not in the table and do not count
+    toward the mean. Months with no earlier month in the window have no
+    baseline and are left out. One row per month: the window runs over a
+    calendar-bounded table.
+    """
+    monthly = (
+        lo.where(F.col("date").isNotNull() & F.col(LAID).isNotNull())
+        .groupBy(F.year("date").alias("_y"), F.month("date").alias("_m"))
+        .agg(F.sum(LAID).alias("total_off"))
+        .withColumn("_index", F.col("_y") * 12 + F.col("_m") - 1)
+    )
+    trailing = Window.orderBy("_index").rangeBetween(-trailing_months, -1)
+    return (
+        monthly.withColumn("trailing_avg", F.avg("total_off").over(trailing))
+        .where(F.col("total_off") > F.lit(factor) * F.col("trailing_avg"))
+        .select(
+            F.format_string("%04d-%02d", "_y", "_m").alias("month"),
+            "total_off",
+            "trailing_avg",
+            (F.col("total_off") / F.col("trailing_avg")).alias("ratio"),
+        )
+        .orderBy("month")
+    )
+
+
 def breakdown_dimensions() -> dict[str, Column]:
     """The six groupings of the layoff summary, as (name, key expression)."""
     return {
@@ -307,3 +336,14 @@ LAYOFF_BREAKDOWNS_SQL = " UNION ALL ".join(
         ("month", "strftime(date, '%Y-%m')"),
     ]
 )
+
+LAYOFF_WAVES_SQL = """
+WITH m AS (SELECT year(date) AS y, month(date) AS mo, SUM(total_laid_off) AS total_off
+           FROM layoffs WHERE date IS NOT NULL AND total_laid_off IS NOT NULL GROUP BY year(date), month(date)),
+w AS (SELECT y, mo, total_off,
+             AVG(total_off) OVER (ORDER BY y * 12 + mo - 1 RANGE BETWEEN 12 PRECEDING AND 1 PRECEDING) AS trailing_avg
+      FROM m)
+SELECT printf('%04d-%02d', y, mo) AS month, CAST(total_off AS BIGINT) AS total_off, trailing_avg,
+       total_off / trailing_avg AS ratio
+FROM w WHERE total_off > 1.5 * trailing_avg ORDER BY month
+"""

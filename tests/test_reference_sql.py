@@ -13,7 +13,7 @@ import pytest
 from opsight.jobs import layoffs as layoff_jobs
 from opsight.jobs import restaurant as restaurant_jobs
 from opsight.jobs import tables as table_jobs
-from opsight.plans import audit, conditions, kpis, layoffs, lookups, shifts, validation, windows
+from opsight.plans import audit, bottlenecks, conditions, kpis, layoffs, lookups, shifts, validation, windows
 from tests.compare import assert_matches, duckdb_over
 
 IMPACT_ORDER = ["max_laid_off", "max_funds", "sum_laid_off", "sum_funds"]
@@ -105,6 +105,9 @@ CASES = [
     ("period_kpi_summary", windows.PERIOD_KPI_SUMMARY_SQL, None),
     ("layoff_breakdowns", layoffs.LAYOFF_BREAKDOWNS_SQL, None),
     ("restaurant_quality_audit", audit.RESTAURANT_QUALITY_AUDIT_SQL, None),
+    ("hourly_order_profile", bottlenecks.HOURLY_ORDER_PROFILE_SQL, ["hour"]),
+    ("shift_load", bottlenecks.SHIFT_LOAD_SQL, ["load_rank", "shift_id"]),
+    ("layoff_waves", layoffs.LAYOFF_WAVES_SQL, ["month"]),
 ]
 
 
