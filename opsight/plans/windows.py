@@ -97,7 +97,9 @@ def moving_average_wait(om: DataFrame, od: DataFrame, buckets: int | None = None
     first, and the moving mean is kept as an exact fraction until it is
     rounded half up.
     """
-    with_lines = om.join(od.select("order_id"), "order_id", "left_semi")
+    # Distinct order ids first (map-side), so an order with very many lines
+    # is one row by the time it reaches the semi join.
+    with_lines = om.join(od.select("order_id").distinct(), "order_id", "left_semi")
     per_order = with_lines.groupBy("order_id").agg(
         F.sum("wait_time").alias("s"),
         F.count("wait_time").alias("c"),
@@ -217,21 +219,29 @@ def complaints_per_order(cf: DataFrame) -> DataFrame:
 
 
 def cumulative_complaints(cf: DataFrame, od: DataFrame) -> DataFrame:
-    """Daily and cumulative real complaints by order date, counted once per order line."""
-    lines = od.select("order_id", parse_us_date("order_date").alias("order_date"))
+    """Daily and cumulative real complaints by order date, counted once per order line.
+
+    Lines are first counted per (order, date) map-side, so an order with very
+    many lines reaches the join as a few rows; each complaint then counts
+    lines-many times, exactly as joining every line would.
+    """
+    lines = (
+        od.select("order_id", parse_us_date("order_date").alias("order_date"))
+        .groupBy("order_id", "order_date")
+        .agg(F.count(F.lit(1)).alias("_lines"))
+    )
     daily = (
         complaints_per_order(cf)
         .join(lines, "order_id")
         .groupBy("order_date")
-        .agg(F.sum("_n").cast("long").alias("daily_complaints"))
+        .agg(F.sum(F.col("_n") * F.col("_lines")).cast("long").alias("daily_complaints"))
     )
     return with_cumulative_complaints(daily)
 
 
 def order_dates(od: DataFrame) -> DataFrame:
-    """Distinct (order_id, parsed order_date) pairs, clustered by order_id."""
-    lines = od.select("order_id", parse_us_date("order_date").alias("order_date"))
-    return lines.repartition("order_id").dropDuplicates(["order_id", "order_date"])
+    """Distinct (order_id, parsed order_date) pairs, de-duplicated map-side first."""
+    return od.select("order_id", parse_us_date("order_date").alias("order_date")).distinct()
 
 
 def complaint_trend(cf: DataFrame, od: DataFrame) -> DataFrame:
