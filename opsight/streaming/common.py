@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import AnalysisException
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 BATCH_COLUMN = "batch_id"
+ATTEMPT_COLUMN = "attempt"
 
 
 def file_stream(
@@ -32,23 +34,28 @@ def drain(query: StreamingQuery) -> None:
 
 
 def write_snapshot(batch: DataFrame, out_dir: str, batch_id: int) -> None:
-    """Write the complete result of one micro-batch as snapshot ``batch_id``.
+    """Write the complete result of one micro-batch as a new snapshot folder.
 
-    A replayed batch overwrites its own snapshot with the same rows, so the
-    sink is idempotent.
+    Every attempt writes its own folder, so nothing is overwritten or removed;
+    a replayed batch recomputes the same rows, so any attempt of a batch can
+    be read.
     """
-    path = os.path.join(out_dir, f"{BATCH_COLUMN}={batch_id}")
-    batch.write.mode("overwrite").parquet(path)
+    path = os.path.join(out_dir, f"{BATCH_COLUMN}={batch_id}", f"{ATTEMPT_COLUMN}={uuid.uuid4().hex}")
+    batch.write.parquet(path)
 
 
 def read_latest_snapshot(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
-    """The rows of the newest snapshot under ``out_dir``; empty if none was written yet."""
-    with_batch = StructType(list(schema.fields) + [StructField(BATCH_COLUMN, LongType())])
+    """The rows of one attempt of the newest snapshot under ``out_dir``; empty if none yet."""
+    full = StructType(
+        list(schema.fields) + [StructField(BATCH_COLUMN, LongType()), StructField(ATTEMPT_COLUMN, StringType())]
+    )
     try:
-        snapshots = spark.read.schema(with_batch).parquet(out_dir)
+        snapshots = spark.read.schema(full).parquet(out_dir)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], schema)
         raise
     latest = snapshots.agg(F.max(BATCH_COLUMN)).scalar()
-    return snapshots.where(F.col(BATCH_COLUMN) == latest).drop(BATCH_COLUMN)
+    newest = snapshots.where(F.col(BATCH_COLUMN) == latest)
+    attempt = newest.agg(F.min(ATTEMPT_COLUMN)).scalar()
+    return newest.where(F.col(ATTEMPT_COLUMN) == attempt).drop(BATCH_COLUMN, ATTEMPT_COLUMN)
