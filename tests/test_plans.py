@@ -3,7 +3,9 @@ and results that do not depend on the shuffle partition count."""
 
 from __future__ import annotations
 
+import contextlib
 import inspect
+import io
 import os
 
 import pytest
@@ -21,7 +23,10 @@ def _jobs():
 
 
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_no_python_udfs_in_any_plan(spark, data_root):
