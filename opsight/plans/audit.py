@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsight.operators import checks
+from opsight.operators.joins import small_side
 from opsight.plans import validation as v
 
 
@@ -34,35 +35,85 @@ def dictionary_conformance(mi: DataFrame, od: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _as_rows(df: DataFrame, counts: dict[str, str]) -> DataFrame:
+    """Turn a one-row table of counts into (check_name, violations) rows."""
+    pairs = F.array(
+        *[
+            F.struct(F.lit(check).alias("check_name"), F.coalesce(F.col(col), F.lit(0)).cast("long").alias("violations"))
+            for check, col in counts.items()
+        ]
+    )
+    return df.select(F.inline(pairs))
+
+
 def restaurant_quality_audit(
     mi: DataFrame, od: DataFrame, om: DataFrame, cf: DataFrame, sm: DataFrame
 ) -> DataFrame:
     """One row per data-quality check with the number of rows it flags.
 
-    Every count comes from the same function that lists the flagged rows, so
-    the audit and the detailed checks cannot drift apart. All ten counts are
-    one plan; Spark shares the scans and shuffles they have in common.
+    The checks share passes instead of scanning a table once per check:
+    feedback is grouped by order once for four checks, timings are scanned
+    once (plus one pass for the mean and deviation of waits) for three, the
+    menu is grouped once for two, and lines meet timings in one anti join.
+    The counts equal the row counts of the detailed checks in ``validation``.
     """
-    def rows(name: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.lit(name).alias("check_name"), F.count(F.lit(1)).alias("violations"))
-
-    def total(name: str, df: DataFrame, column: str) -> DataFrame:
-        return df.agg(
-            F.lit(name).alias("check_name"),
-            F.coalesce(F.sum(column), F.lit(0)).cast("long").alias("violations"),
+    low, high = 1, 5  # valid rating range, as in validation.ratings_out_of_range
+    many = 3  # complaint values per order, as in validation.orders_with_many_complaints
+    rating = F.col("ratings")
+    feedback = (
+        cf.groupBy("order_id")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count("complaint_type").alias("complaints"),
+            F.count_if((rating < low) | (rating > high)).alias("bad_ratings"),
+            F.count_if(F.col("complaint_type").isNull()).alias("null_complaints"),
+        )
+        .agg(
+            F.count_if(F.col("rows") > 1).alias("duplicate_orders"),
+            F.count_if(F.col("complaints") > many).alias("many_complaints"),
+            F.sum("bad_ratings").alias("bad_ratings"),
+            F.sum("null_complaints").alias("null_complaints"),
         )
+    )
+
+    limit = om.agg(F.avg("wait_time") + F.stddev_pop("wait_time")).scalar()
+    known = small_side(sm.select(F.col("shift_id").alias("_known")).distinct())
+    timings = om.join(known, om["shift_id"] == known["_known"], "left").agg(
+        F.count_if((F.col("prep_time") < 0) | (F.col("wait_time") < 0)).alias("negative"),
+        F.count_if(F.col("wait_time") > limit).alias("outliers"),
+        F.count_if(F.col("_known").isNull()).alias("unknown_shifts"),
+    )
+
+    price = F.col("price")
+    menu = (
+        mi.groupBy("item_name")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct("price").alias("prices"),
+            F.count_if(price.isNull() | (price <= 0)).alias("invalid"),
+        )
+        .agg(
+            F.count_if((F.col("rows") > 1) & (F.col("prices") > 1)).alias("conflicting"),
+            F.sum("invalid").alias("invalid"),
+        )
+    )
+
+    lines = v.lines_without_metrics(od, om).agg(F.count(F.lit(1)).alias("unmatched"))
 
     parts = [
-        rows("duplicate_feedback_orders", v.duplicate_feedback_orders(cf)),
-        rows("lines_without_metrics", v.lines_without_metrics(od, om)),
-        rows("invalid_prices", v.invalid_prices(mi)),
-        rows("ratings_out_of_range", v.ratings_out_of_range(cf)),
-        rows("negative_durations", v.negative_durations(om)),
-        rows("conflicting_item_prices", v.conflicting_item_prices(mi)),
-        rows("orders_with_many_complaints", v.orders_with_many_complaints(cf)),
-        total("null_complaints_filtered", v.null_complaints_filtered(cf), "null_complaint_count"),
-        rows("wait_time_outliers", v.wait_time_outliers(om)),
-        total("unknown_shift_ids", v.unknown_shift_ids(om, sm), "order_count"),
+        _as_rows(feedback, {
+            "duplicate_feedback_orders": "duplicate_orders",
+            "ratings_out_of_range": "bad_ratings",
+            "orders_with_many_complaints": "many_complaints",
+            "null_complaints_filtered": "null_complaints",
+        }),
+        _as_rows(lines, {"lines_without_metrics": "unmatched"}),
+        _as_rows(menu, {"invalid_prices": "invalid", "conflicting_item_prices": "conflicting"}),
+        _as_rows(timings, {
+            "negative_durations": "negative",
+            "wait_time_outliers": "outliers",
+            "unknown_shift_ids": "unknown_shifts",
+        }),
     ]
     return reduce(DataFrame.unionByName, parts)
 

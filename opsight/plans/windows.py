@@ -182,22 +182,24 @@ def shift_scorecard(sm: DataFrame, om: DataFrame, cf: DataFrame) -> DataFrame:
             F.count("ratings").alias("r_c"),
         )
     )
-    # ``overall`` is a single row: broadcasting it is bounded.
-    both = per_shift.crossJoin(F.broadcast(overall))
+    # The overall sums and counts are one row of four numbers: fetch them once
+    # and use them as literals in the per-shift projection.
+    row = overall.first()
+    ow_s, ow_c, or_s, or_c = (F.lit(row[name]).cast("long") for name in ("ow_s", "ow_c", "or_s", "or_c"))
 
     def above(s, c, os, oc):
-        return (F.col(s).cast(_INT) * F.col(oc).cast(_INT)) > (F.col(os).cast(_INT) * F.col(c).cast(_INT))
+        return (F.col(s).cast(_INT) * oc.cast(_INT)) > (os.cast(_INT) * F.col(c).cast(_INT))
 
-    slower = above("w_s", "w_c", "ow_s", "ow_c")
-    better = above("r_s", "r_c", "or_s", "or_c")
-    return both.select(
+    slower = above("w_s", "w_c", ow_s, ow_c)
+    better = above("r_s", "r_c", or_s, or_c)
+    return per_shift.select(
         "shift_id",
         "shift_time",
         "total_orders",
         mean_half_up("w_s", "w_c", 2).alias("shift_avg_wait_time"),
         mean_half_up("r_s", "r_c", 2).alias("shift_avg_ratings"),
-        mean_half_up("ow_s", "ow_c", 0).alias("overall_avg_wait_time"),
-        mean_half_up("or_s", "or_c", 0).alias("overall_avg_rating"),
+        mean_half_up(ow_s, ow_c, 0).alias("overall_avg_wait_time"),
+        mean_half_up(or_s, or_c, 0).alias("overall_avg_rating"),
         F.when(slower, "Worse than overall").otherwise("Better than overall").alias("wait_time_performance"),
         F.when(better, "Better than overall").otherwise("Worse than overall").alias("rating_performance"),
     )

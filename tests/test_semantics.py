@@ -158,3 +158,28 @@ def test_busy_understaffed_baseline_counts_null_and_unknown_codes(spark):
     # Groups: S001 5, S002 5, NULL 1, S999 1 -> mean 3; S001 (5 rows, 2 staff) qualifies.
     got = [(r.shift_time, r.order_count) for r in conditions.busy_understaffed_periods(sm, om).collect()]
     assert got == [("Night", 5)]
+
+
+def test_audit_counts_equal_the_detailed_checks(spark, data_root):
+    import os
+
+    from opsight.plans.audit import restaurant_quality_audit
+    from opsight.sources.tables import Tables
+
+    t = Tables(spark, os.path.join(data_root, "odd"))
+    mi, od, om, cf, sm = t.menu_items, t.order_details, t.operational_metrics, t.customer_feedback, t.staffing_metrics
+    audit = {r.check_name: r.violations for r in restaurant_quality_audit(mi, od, om, cf, sm).collect()}
+    expected = {
+        "duplicate_feedback_orders": validation.duplicate_feedback_orders(cf).count(),
+        "lines_without_metrics": validation.lines_without_metrics(od, om).count(),
+        "invalid_prices": validation.invalid_prices(mi).count(),
+        "ratings_out_of_range": validation.ratings_out_of_range(cf).count(),
+        "negative_durations": validation.negative_durations(om).count(),
+        "conflicting_item_prices": validation.conflicting_item_prices(mi).count(),
+        "orders_with_many_complaints": validation.orders_with_many_complaints(cf).count(),
+        "null_complaints_filtered": validation.null_complaints_filtered(cf).first()[0],
+        "wait_time_outliers": validation.wait_time_outliers(om).count(),
+        "unknown_shift_ids": validation.unknown_shift_ids(om, sm).agg({"order_count": "sum"}).first()[0],
+    }
+    assert audit == expected
+    assert all(v > 0 for v in expected.values())
