@@ -268,27 +268,38 @@ def wait_by_category(om: DataFrame, od: DataFrame, mi: DataFrame) -> DataFrame:
 
 
 def period_kpi_summary(om: DataFrame, sm: DataFrame, cf: DataFrame) -> DataFrame:
-    """One row per period of the staffing table: orders, mean wait, feedback rows, complaint rate."""
-    periods = sm.select("shift_time").distinct()
-    timing = timings_with_shifts(om, sm).groupBy("shift_time").agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.avg("wait_time").alias("avg_wait_time"),
-    )
-    feedback = feedback_with_shifts(cf, om, sm).groupBy("shift_time").agg(
-        F.count(F.lit(1)).alias("feedback_rows"),
-        complaint_percentage(),
+    """One row per period of the staffing table: orders, mean wait, feedback rows, complaint rate.
+
+    Feedback is first reduced to (rows, real complaints) per order, then joined
+    once to the shift-linked timings: every timing row then carries its order's
+    feedback counts, so summing them gives the feedback rows of the full
+    three-way join without materialising it.
+    """
+    feedback = cf.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(real_text("complaint_type")).alias("_real"),
     )
-    return (
-        periods.join(timing, "shift_time", "left")
-        .join(feedback, "shift_time", "left")
-        .select(
-            "shift_time",
-            F.coalesce("orders", F.lit(0).cast("long")).alias("orders"),
-            "avg_wait_time",
-            F.coalesce("feedback_rows", F.lit(0).cast("long")).alias("feedback_rows"),
-            "complaint_percentage",
+    per_period = (
+        timings_with_shifts(om, sm)
+        .select("order_id", "wait_time", "shift_time")
+        .join(feedback, "order_id", "left")
+        .groupBy("shift_time")
+        .agg(
+            F.count_distinct("order_id").alias("orders"),
+            F.avg("wait_time").alias("avg_wait_time"),
+            F.sum("_rows").alias("feedback_rows"),
+            F.sum("_real").alias("_real"),
         )
     )
+    periods = sm.select("shift_time").distinct()
+    rows = F.coalesce("feedback_rows", F.lit(0).cast("long"))
+    return periods.join(per_period, "shift_time", "left").select(
+        "shift_time",
+        F.coalesce("orders", F.lit(0).cast("long")).alias("orders"),
+        "avg_wait_time",
+        rows.alias("feedback_rows"),
+        F.when(rows > 0, F.col("_real") * 100.0 / rows).alias("complaint_percentage"),
+    )
 
 
 # Reference statements (DuckDB), over the tables as views.
