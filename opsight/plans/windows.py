@@ -10,7 +10,7 @@ from opsight.functions.exact import half_up_decimal, half_up_long, mean_half_up,
 from opsight.operators.joins import real_text, small_side
 from opsight.operators.ordered import default_buckets, key_cuts, running_sum, with_lags
 from opsight.operators.ranking import keep_max, keep_ranks, rank_within
-from opsight.plans.kpis import complaint_percentage, item_sales
+from opsight.plans.kpis import item_sales
 from opsight.plans.links import feedback_with_shifts, lines_with_timings, sales, timings_with_shifts
 from opsight.plans.sql_fragments import FEEDBACK_SHIFTS_FROM, REAL_COMPLAINT, SALES_FROM, US_DATE
 

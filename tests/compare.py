@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime
 import math
 import os
 from decimal import Decimal
@@ -76,7 +75,3 @@ def assert_matches(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str, orde
         got = [tuple(norm(r[i]) for i in idx) for r in actual]
         want_order = [tuple(norm(r[i]) for i in idx) for r in expected]
         assert got == want_order, f"order by {order_by} differs"
-
-
-def is_date(v) -> bool:
-    return isinstance(v, datetime.date)
