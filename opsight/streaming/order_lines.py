@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsight.plans.sql_fragments import CLOCK_12H, US_DATE
+from opsight.functions.datetime_text import parse_us_date
 from opsight.sources.order_lines import type_order_lines
 from opsight.sources.schemas import ORDER_DETAILS_RAW, ORDER_DETAILS_TYPED
 from opsight.streaming.common import drain, file_stream
@@ -26,11 +26,16 @@ LINE_COLUMNS = [f.name for f in ORDER_DETAILS_TYPED.fields]
 PARTITION = "order_month"
 
 
-def _held_rows(spark: SparkSession, target_dir: str, fresh: DataFrame) -> DataFrame | None:
-    """Rows already in the table in the months ``fresh`` touches; None before the first write.
+def _month(date_col) -> F.Column:
+    return F.date_format(date_col, "yyyy-MM")
 
-    The distinct months of a micro-batch are bounded by the calendar, so they
-    are fetched and used as a partition filter that prunes the table scan.
+
+def _held_rows(spark: SparkSession, target_dir: str, batch: DataFrame) -> DataFrame | None:
+    """Rows already in the table in the months ``batch`` touches; None before the first write.
+
+    The months of a micro-batch are bounded by the calendar; they are read
+    from the raw date column alone and used as a partition filter that prunes
+    the table scan.
     """
     try:
         held = spark.read.parquet(target_dir)
@@ -38,7 +43,7 @@ def _held_rows(spark: SparkSession, target_dir: str, fresh: DataFrame) -> DataFr
         if error.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
-    months = [row[0] for row in fresh.select(PARTITION).distinct().collect()]
+    months = [row[0] for row in batch.select(_month(parse_us_date("order_date"))).distinct().collect()]
     known = [m for m in months if m is not None]
     keep = F.col(PARTITION).isin(known) if known else F.lit(False)
     if len(known) < len(months):
@@ -50,21 +55,20 @@ def _append_new_rows(target_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         typed = type_order_lines(batch).dropDuplicates(LINE_COLUMNS)
-        # Used three times below; a micro-batch is bounded by maxFilesPerTrigger.
-        fresh = typed.withColumn(PARTITION, F.date_format("order_date", "yyyy-MM")).persist(StorageLevel.MEMORY_AND_DISK)
-        held = _held_rows(spark, target_dir, fresh)
+        fresh = typed.withColumn(PARTITION, _month("order_date"))
+        held = _held_rows(spark, target_dir, batch)
         if held is not None:
-            same = [fresh[c].eqNullSafe(held[c]) for c in LINE_COLUMNS]
-            condition = same[0]
-            for clause in same[1:]:
-                condition = condition & clause
-            new_rows = fresh.join(held, condition, "left_anti")
-        else:
-            new_rows = fresh
+            # Join on a hash of the whole row, then compare every column
+            # null-safely, so hash collisions never drop a new row.
+            held = held.withColumn("_row_hash", F.xxhash64(*LINE_COLUMNS))
+            keyed = fresh.withColumn("_row_hash", F.xxhash64(*LINE_COLUMNS))
+            condition = keyed["_row_hash"] == held["_row_hash"]
+            for c in LINE_COLUMNS:
+                condition = condition & keyed[c].eqNullSafe(held[c])
+            fresh = keyed.join(held, condition, "left_anti").drop("_row_hash")
         # Rebalance by month so each batch writes a few files per month; AQE
         # splits a month that is too large for one task.
-        new_rows.hint("rebalance", PARTITION).write.mode("append").partitionBy(PARTITION).parquet(target_dir)
-        fresh.unpersist()
+        fresh.hint("rebalance", PARTITION).write.mode("append").partitionBy(PARTITION).parquet(target_dir)
 
     return write
 
