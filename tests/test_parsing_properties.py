@@ -1,0 +1,69 @@
+"""Property tests: the Spark parsers agree with a plain-Python reading of the same rules."""
+
+from __future__ import annotations
+
+import datetime
+import re
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+from opsight.functions.datetime_text import parse_clock_12h, parse_us_date
+
+
+def python_us_date(text):
+    if text is None or not re.fullmatch(r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}", text):
+        return None
+    month, day, yy = (int(p) for p in text.split("/"))
+    year = 1900 + yy if yy >= 70 else 2000 + yy
+    try:
+        return datetime.date(year, month, day)
+    except ValueError:
+        return None
+
+
+def python_clock(text):
+    m = re.fullmatch(r"([0-9]{1,2}):([0-5][0-9]):([0-5][0-9]) (AM|PM)", text or "")
+    if not m or not 1 <= int(m.group(1)) <= 12:
+        return None
+    hour = int(m.group(1)) % 12 + (12 if m.group(4) == "PM" else 0)
+    return f"{hour:02d}:{m.group(2)}:{m.group(3)}"
+
+
+def _num(lo, hi):
+    return st.integers(lo, hi).flatmap(lambda n: st.sampled_from([str(n), f"{n:02d}"]))
+
+
+date_text = st.one_of(
+    st.builds(lambda m, d, y: f"{m}/{d}/{y}", _num(0, 13), _num(0, 32), st.integers(0, 99).map(lambda y: f"{y:02d}")),
+    st.text(alphabet="0123456789/- ", max_size=10),
+    st.none(),
+)
+
+clock_text = st.one_of(
+    st.builds(
+        lambda h, m, s, a: f"{h}:{m}:{s}{a}",
+        _num(0, 13),
+        st.integers(0, 61).map(lambda v: f"{v:02d}"),
+        st.integers(0, 61).map(lambda v: f"{v:02d}"),
+        st.sampled_from([" AM", " PM", " am", "PM", "", " XM"]),
+    ),
+    st.text(alphabet="0123456789: APM", max_size=12),
+    st.none(),
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(date_text, min_size=1, max_size=60))
+def test_dates_match_python_reading(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "raw string")
+    got = [r[0] for r in df.select(parse_us_date("raw")).collect()]
+    assert got == [python_us_date(v) for v in values]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(clock_text, min_size=1, max_size=60))
+def test_clock_times_match_python_reading(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "raw string")
+    got = [r[0] for r in df.select(parse_clock_12h("raw")).collect()]
+    assert got == [python_clock(v) for v in values]

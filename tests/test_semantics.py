@@ -183,3 +183,27 @@ def test_audit_counts_equal_the_detailed_checks(spark, data_root):
     }
     assert audit == expected
     assert all(v > 0 for v in expected.values())
+
+
+def test_invariants_on_odd_tables(spark, data_root):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from opsight.sources.tables import Tables
+
+    t = Tables(spark, os.path.join(data_root, "odd"))
+    od, om, cf, mi = t.order_details, t.operational_metrics, t.customer_feedback, t.menu_items
+    # Revenue shares add up to 100 within rounding.
+    total = windows.category_revenue_share(mi, od).agg(F.sum("revenue_pct")).first()[0]
+    assert abs(total - 100) < 0.01 * windows.category_revenue_share(mi, od).count()
+    # NOT IN and the plain anti join agree once NULL keys are out of both sides.
+    od_keys = od.where("order_id IS NOT NULL")
+    om_keys = om.where("order_id IS NOT NULL")
+    a = validation.lines_without_metrics_not_in(od_keys, om_keys)
+    b = validation.lines_without_metrics(od_keys, om_keys)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    # Both NULL-complaint counts agree on a non-empty table.
+    assert validation.null_complaints_filtered(cf).first()[0] == validation.null_complaints_conditional(cf).first()[0]
+    # Every second-best seller carries rank 2.
+    assert windows.second_best_seller(mi, od).where("ranking <> 2").count() == 0
