@@ -160,7 +160,7 @@ def test_busy_understaffed_baseline_counts_null_and_unknown_codes(spark):
     assert got == [("Night", 5)]
 
 
-def test_audit_counts_equal_the_detailed_checks(spark, data_root):
+def test_audit_counts_equal_the_detailed_check_queries(spark, data_root):
     import os
 
     from opsight.plans.audit import restaurant_quality_audit
