@@ -15,12 +15,21 @@ def wait_exceeds_prep(om: DataFrame, gap: int = 10) -> DataFrame:
     return om.where((F.col("wait_time") - F.col("prep_time")) > gap).select("order_id", "prep_time", "wait_time")
 
 
+def _order_items(od: DataFrame) -> DataFrame:
+    """Distinct (order_id, item_id) pairs of the lines, reduced map-side before any shuffle.
+
+    Whether an item was ordered does not depend on how many lines carry it, so
+    an order with very many lines reaches the order-level join as a few rows.
+    """
+    return od.select("order_id", "item_id").distinct()
+
+
 def items_ordered_at_peak(
     sm: DataFrame, om: DataFrame, od: DataFrame, mi: DataFrame, level: str = "Very high"
 ) -> DataFrame:
     """Names ordered at least once in a shift at workload ``level``."""
     peak = timings_with_shifts(om, sm.where(F.col("workload_level") == level)).select("order_id")
-    lines = od.join(peak, "order_id", "left_semi")
+    lines = _order_items(od).join(peak, "order_id", "left_semi")
     return (
         sales(lines, mi)
         .select("item_name")
@@ -32,13 +41,21 @@ def items_ordered_at_peak(
 def items_ordered_only_at_peak(
     sm: DataFrame, om: DataFrame, od: DataFrame, mi: DataFrame, level: str = "Very high"
 ) -> DataFrame:
-    """Names whose every shift-linked line was served at workload ``level``."""
-    timed = timings_with_shifts(om, sm).select(
-        "order_id", (F.col("workload_level") == level).alias("_at_level")
+    """Names whose every shift-linked line was served at workload ``level``.
+
+    Each order is reduced to one flag (all its shift-linked timing rows at the
+    level) and each order's items to distinct names before the join; the
+    answer is the same as over every joined line, since repeats cannot change
+    an "all".
+    """
+    per_order = (
+        timings_with_shifts(om, sm)
+        .groupBy("order_id")
+        .agg(F.bool_and(F.col("workload_level") == level).alias("_at_level"))
     )
-    lines = sales(od.select("order_id", "item_id"), mi).select("order_id", "item_name")
+    names = sales(_order_items(od), mi).select("order_id", "item_name").distinct()
     return (
-        lines.join(timed, "order_id")
+        names.join(per_order, "order_id")
         .groupBy("item_name")
         .agg(F.bool_and("_at_level").alias("_all"))
         .where(F.col("_all"))
