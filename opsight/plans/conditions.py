@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsight.operators.joins import real_text
-from opsight.plans.links import feedback_with_shifts, lines_with_timings, sales, timings_with_shifts
+from opsight.plans.links import feedback_with_shifts, lines_per_order, sales, timings_with_shifts, weighted_mean
 from opsight.plans.sql_fragments import FEEDBACK_SHIFTS_FROM, REAL_COMPLAINT
 
 
@@ -93,10 +93,12 @@ def wait_time_bands(om: DataFrame, low: int = 10, high: int = 20) -> DataFrame:
 def slow_prep_items(om: DataFrame, od: DataFrame, mi: DataFrame) -> DataFrame:
     """Names whose line-weighted mean prep time exceeds the mean of all timings."""
     mean_prep = om.agg(F.avg("prep_time")).scalar()
+    lines = lines_per_order(od, mi, "item_name")
     return (
-        lines_with_timings(om, od, mi)
+        om.select("order_id", "prep_time")
+        .join(lines, "order_id")
         .groupBy("item_name")
-        .agg(F.avg("prep_time").alias("avg_prep_time"))
+        .agg(weighted_mean("prep_time", "_lines", "avg_prep_time"))
         .where(F.col("avg_prep_time") > mean_prep)
     )
 

@@ -11,9 +11,11 @@ from opsight.plans.links import (
     MI_COLUMNS,
     OD_COLUMNS,
     feedback_with_shifts,
+    lines_per_order,
     lines_with_timings,
     sales,
     timings_with_shifts,
+    weighted_mean,
 )
 
 
@@ -76,9 +78,14 @@ def slow_order_wait_by_category(om: DataFrame, od: DataFrame, mi: DataFrame) ->
     lines without a menu item, fall into the NULL category.
     """
     mean_wait = om.agg(F.avg("wait_time")).scalar()
-    slow = om.where(F.col("wait_time") > mean_wait)
-    joined = lines_with_timings(slow, od, mi, how="left")
-    return joined.groupBy("category").agg(F.avg("wait_time").alias("avg_wait_time"))
+    slow = om.where(F.col("wait_time") > mean_wait).select("order_id", "wait_time")
+    lines = lines_per_order(od, mi, "category", keep_unmatched=True)
+    return (
+        slow.join(lines, "order_id", "left")
+        .withColumn("_lines", F.coalesce("_lines", F.lit(1)))
+        .groupBy("category")
+        .agg(weighted_mean("wait_time", "_lines", "avg_wait_time"))
+    )
 
 
 def shifts_with_most_complaints(cf: DataFrame, om: DataFrame, sm: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from opsight.operators.joins import real_text, small_side
 from opsight.operators.ordered import default_buckets, key_cuts, running_sum, with_lags
 from opsight.operators.ranking import keep_max, keep_ranks, rank_within
 from opsight.plans.kpis import item_sales
-from opsight.plans.links import feedback_with_shifts, lines_with_timings, sales, timings_with_shifts
+from opsight.plans.links import feedback_with_shifts, lines_per_order, sales, timings_with_shifts, weighted_mean
 from opsight.plans.sql_fragments import FEEDBACK_SHIFTS_FROM, REAL_COMPLAINT, SALES_FROM, US_DATE
 
 _INT = "decimal(38,0)"
@@ -258,11 +258,17 @@ def complaint_trend(cf: DataFrame, od: DataFrame) -> DataFrame:
 
 
 def wait_by_category(om: DataFrame, od: DataFrame, mi: DataFrame) -> DataFrame:
-    """Mean wait per category over all matched lines, highest first."""
+    """Mean wait per category over all matched lines, highest first.
+
+    Line-weighted: each timing row counts once per matched line of its order,
+    applied as a weight after counting lines per (order, category).
+    """
+    lines = lines_per_order(od, mi, "category")
     return (
-        lines_with_timings(om, od, mi)
+        om.select("order_id", "wait_time")
+        .join(lines, "order_id")
         .groupBy("category")
-        .agg(F.avg("wait_time").alias("avg_wait_time"))
+        .agg(weighted_mean("wait_time", "_lines", "avg_wait_time"))
         .orderBy(F.desc("avg_wait_time"))
     )
 
