@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsight.operators.joins import real_text
 from opsight.operators.ranking import keep_max, top_k
-from opsight.plans.links import feedback_with_shifts, sales, timings_with_shifts
+from opsight.plans.links import feedback_totals, sales, timings_with_shifts
 from opsight.plans.sql_fragments import FEEDBACK_SHIFTS_FROM, REAL_COMPLAINT, SALES_FROM
 
 
@@ -55,35 +54,30 @@ def wait_time_by_period(om: DataFrame, sm: DataFrame) -> DataFrame:
     )
 
 
-def complaint_percentage():
-    """100 × real complaints ÷ all joined feedback rows, as an aggregate expression."""
-    return (F.count_if(real_text("complaint_type")) * 100.0 / F.count(F.lit(1))).alias("complaint_percentage")
-
-
 def complaint_rate_by_period(cf: DataFrame, om: DataFrame, sm: DataFrame) -> DataFrame:
     """Percent of feedback rows with a real complaint, per period."""
-    return (
-        feedback_with_shifts(cf, om, sm)
-        .groupBy("shift_time")
-        .agg(complaint_percentage())
-        .select("complaint_percentage", "shift_time")
+    return feedback_totals(cf, om, sm, ["shift_time"]).select(
+        (F.col("real_complaints") * 100.0 / F.col("feedback_rows")).alias("complaint_percentage"), "shift_time"
     )
 
 
 def rating_by_experience(cf: DataFrame, om: DataFrame, sm: DataFrame) -> DataFrame:
     """Mean rating per experience level, best first."""
     return (
-        feedback_with_shifts(cf, om, sm)
-        .groupBy("experience_level")
-        .agg(F.avg("ratings").alias("avg_ratings"))
-        .select("avg_ratings", "experience_level")
+        feedback_totals(cf, om, sm, ["experience_level"])
+        .select(mean_of_totals().alias("avg_ratings"), "experience_level")
         .orderBy(F.desc("avg_ratings"))
     )
 
 
+def mean_of_totals():
+    """Mean rating from the rating_sum and rating_count of ``feedback_totals``."""
+    return F.try_divide(F.col("rating_sum").cast("double"), F.col("rating_count"))
+
+
 def feedback_orders_by_period(cf: DataFrame, om: DataFrame, sm: DataFrame) -> DataFrame:
-    """Feedback rows joined to a shift, per period (the reference's "orders handled")."""
-    return feedback_with_shifts(cf, om, sm).groupBy("shift_time").agg(F.count(F.lit(1)).alias("order_count"))
+    """Feedback rows joined to a shift, per period: how the orders-handled figure counts orders."""
+    return feedback_totals(cf, om, sm, ["shift_time"]).select("shift_time", F.col("feedback_rows").alias("order_count"))
 
 
 def volume_weighted_category_revenue(od: DataFrame, mi: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsight.operators.joins import join_dimension, small_side
+from opsight.operators.joins import join_dimension, real_text, small_side
 
 OD_COLUMNS = ["order_details_id", "order_id", "order_date", "order_time", "item_id"]
 MI_COLUMNS = ["menu_item_id", "item_name", "category", "price"]
@@ -66,3 +66,30 @@ def weighted_mean(value: str, weight: str, name: str):
     total = F.sum(v * F.col(weight))
     count = F.sum(F.when(v.isNotNull(), F.col(weight)))
     return F.try_divide(total.cast("double"), count).alias(name)
+
+
+def feedback_totals(cf: DataFrame, om: DataFrame, sm: DataFrame, keys: list[str]) -> DataFrame:
+    """Per ``keys`` of the staffing table: totals over cf ⋈ om ⋈ sm without building the join.
+
+    Feedback is first reduced to one row per order (rows, real complaints,
+    rating sum and count); each shift-linked timing row then adds its order's
+    totals, which equals summing over every joined feedback row. Columns:
+    keys, feedback_rows, real_complaints, rating_sum, rating_count.
+    """
+    per_order = cf.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(real_text("complaint_type")).alias("_real"),
+        F.sum("ratings").alias("_rating_sum"),
+        F.count("ratings").alias("_rating_count"),
+    )
+    timed = timings_with_shifts(om.select("order_id", "shift_id"), sm.select("shift_id", *[k for k in keys if k != "shift_id"]))
+    return (
+        timed.join(per_order, "order_id")
+        .groupBy(*keys)
+        .agg(
+            F.sum("_rows").alias("feedback_rows"),
+            F.sum("_real").alias("real_complaints"),
+            F.sum("_rating_sum").alias("rating_sum"),
+            F.sum("_rating_count").alias("rating_count"),
+        )
+    )

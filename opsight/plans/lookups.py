@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsight.operators.joins import real_text
 from opsight.plans.sql_fragments import FEEDBACK_SHIFTS_FROM, REAL_COMPLAINT, SALES_FROM
 from opsight.plans.links import (
     MI_COLUMNS,
     OD_COLUMNS,
-    feedback_with_shifts,
+    feedback_totals,
     lines_per_order,
     lines_with_timings,
     sales,
@@ -90,8 +89,8 @@ def slow_order_wait_by_category(om: DataFrame, od: DataFrame, mi: DataFrame) ->
 
 def shifts_with_most_complaints(cf: DataFrame, om: DataFrame, sm: DataFrame) -> DataFrame:
     """Shifts ranked by real complaints on their orders; ties share a rank."""
-    per_shift = feedback_with_shifts(cf, om, sm).groupBy("shift_id", "shift_time").agg(
-        F.count_if(real_text("complaint_type")).alias("complaints")
+    per_shift = feedback_totals(cf, om, sm, ["shift_id", "shift_time"]).select(
+        "shift_id", "shift_time", F.col("real_complaints").alias("complaints")
     )
     # One row per shift: a small result, so a global window is cheap.
     return per_shift.withColumn("ranking", F.rank().over(Window.orderBy(F.desc("complaints"))))

@@ -10,8 +10,8 @@ from opsight.functions.exact import half_up_decimal, half_up_long, mean_half_up,
 from opsight.operators.joins import real_text, small_side
 from opsight.operators.ordered import default_buckets, key_cuts, running_sum, with_lags
 from opsight.operators.ranking import keep_max, keep_ranks, rank_within
-from opsight.plans.kpis import item_sales
-from opsight.plans.links import feedback_with_shifts, lines_per_order, sales, timings_with_shifts, weighted_mean
+from opsight.plans.kpis import item_sales, mean_of_totals
+from opsight.plans.links import feedback_totals, lines_per_order, sales, timings_with_shifts, weighted_mean
 from opsight.plans.sql_fragments import FEEDBACK_SHIFTS_FROM, REAL_COMPLAINT, SALES_FROM, US_DATE
 
 _INT = "decimal(38,0)"
@@ -39,7 +39,7 @@ def item_revenue_rank(mi: DataFrame, od: DataFrame) -> DataFrame:
 
 def period_ratings(sm: DataFrame, om: DataFrame, cf: DataFrame) -> DataFrame:
     """Mean rating per period over sm ⋈ om ⋈ cf."""
-    return feedback_with_shifts(cf, om, sm).groupBy("shift_time").agg(F.avg("ratings").alias("avg_ratings"))
+    return feedback_totals(cf, om, sm, ["shift_time"]).select("shift_time", mean_of_totals().alias("avg_ratings"))
 
 
 def period_rating_rank(sm: DataFrame, om: DataFrame, cf: DataFrame) -> DataFrame:
