@@ -143,12 +143,22 @@ def staffing_anomalies(sm: DataFrame, level: str = "Very high") -> DataFrame:
 def top_complaint_in_period(
     cf: DataFrame, om: DataFrame, sm: DataFrame, period: str, include_blank: bool
 ) -> DataFrame:
-    """The most frequent complaint value on orders of ``period``; ties by value."""
-    shifts = sm.where(F.col("shift_time") == period)
-    rows = feedback_with_shifts(cf, om, shifts).where(F.col("complaint_type").isNotNull())
+    """The most frequent complaint value on orders of ``period``; ties by value.
+
+    Feedback is counted per (order, complaint value) first, and each timing row
+    of the period adds its order's counts, as joining every feedback row would.
+    """
+    values = cf.where(F.col("complaint_type").isNotNull())
     if not include_blank:
-        rows = rows.where(F.col("complaint_type") != "")
-    counts = rows.groupBy("complaint_type").agg(F.count(F.lit(1)).alias("total_complaints_category"))
+        values = values.where(F.col("complaint_type") != "")
+    per_order = values.groupBy("order_id", "complaint_type").agg(F.count(F.lit(1)).alias("_n"))
+    shifts = sm.where(F.col("shift_time") == period).select("shift_id")
+    timed = timings_with_shifts(om.select("order_id", "shift_id"), shifts).select("order_id")
+    counts = (
+        timed.join(per_order, "order_id")
+        .groupBy("complaint_type")
+        .agg(F.sum("_n").alias("total_complaints_category"))
+    )
     return counts.orderBy(F.desc("total_complaints_category"), F.asc("complaint_type")).limit(1)
 
 
