@@ -9,6 +9,9 @@ from opsight.functions.datetime_text import parse_clock_12h
 from opsight.plans.links import timings_with_shifts
 from opsight.plans.sql_fragments import CLOCK_12H
 
+# Hours of the 24-hour clock that a typed order time can carry.
+HOURS = range(24)
+
 
 def hourly_order_profile(od: DataFrame, om: DataFrame) -> DataFrame:
     """Orders, lines and mean wait per hour of day of the order time.
@@ -19,8 +22,17 @@ def hourly_order_profile(od: DataFrame, om: DataFrame) -> DataFrame:
     non-NULL wait of those orders' timing rows, each order counted once per
     hour it has lines in (not once per line).
     """
-    hours = od.select("order_id", F.substring(parse_clock_12h("order_time"), 1, 2).cast("int").alias("hour"))
-    pairs = hours.groupBy("order_id", "hour").agg(F.count(F.lit(1)).alias("_lines"))
+    hour = F.substring(parse_clock_12h("order_time"), 1, 2).cast("int")
+    # Lines per hour of each order as fixed-width counts (hours 0-23, then
+    # unparseable times), grouped by the order alone: partitioned as the join
+    # with the per-order waits needs, and bounded however many lines an order has.
+    per_order = od.groupBy("order_id").agg(
+        *[F.count_if(hour == h).alias(f"_h{h}") for h in HOURS],
+        F.count_if(hour.isNull()).alias("_hnull"),
+    )
+    slots = [F.struct(F.lit(h).alias("hour"), F.col(f"_h{h}").alias("_lines")) for h in HOURS]
+    slots.append(F.struct(F.lit(None).cast("int").alias("hour"), F.col("_hnull").alias("_lines")))
+    pairs = per_order.select("order_id", F.inline(F.array(*slots))).where(F.col("_lines") > 0)
     waits = om.groupBy("order_id").agg(F.sum("wait_time").alias("_s"), F.count("wait_time").alias("_c"))
     return (
         pairs.join(waits, "order_id", "left")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsight.operators.joins import real_text
-from opsight.plans.links import feedback_with_shifts, lines_per_order, sales, timings_with_shifts, weighted_mean
+from opsight.plans.links import feedback_with_shifts, lines_with_timings, sales, timings_with_shifts
 from opsight.plans.sql_fragments import FEEDBACK_SHIFTS_FROM, REAL_COMPLAINT
 
 
@@ -16,12 +16,16 @@ def wait_exceeds_prep(om: DataFrame, gap: int = 10) -> DataFrame:
 
 
 def _order_items(od: DataFrame) -> DataFrame:
-    """Distinct (order_id, item_id) pairs of the lines, reduced map-side before any shuffle.
+    """Distinct (order_id, item_id) pairs, grouped by order.
 
-    Whether an item was ordered does not depend on how many lines carry it, so
-    an order with very many lines reaches the order-level join as a few rows.
+    Whether an item was ordered does not depend on how many lines carry it.
+    Grouping by the order alone (an order's distinct items are bounded by the
+    menu) de-duplicates map-side and leaves the pairs partitioned by order, as
+    the order-level join needs, so an order with very many lines costs a few
+    rows and no extra shuffle.
     """
-    return od.select("order_id", "item_id").distinct()
+    per_order = od.where(F.col("item_id").isNotNull()).groupBy("order_id").agg(F.collect_set("item_id").alias("_items"))
+    return per_order.select("order_id", F.explode("_items").alias("item_id"))
 
 
 def items_ordered_at_peak(
@@ -93,12 +97,10 @@ def wait_time_bands(om: DataFrame, low: int = 10, high: int = 20) -> DataFrame:
 def slow_prep_items(om: DataFrame, od: DataFrame, mi: DataFrame) -> DataFrame:
     """Names whose line-weighted mean prep time exceeds the mean of all timings."""
     mean_prep = om.agg(F.avg("prep_time")).scalar()
-    lines = lines_per_order(od, mi, "item_name")
     return (
-        om.select("order_id", "prep_time")
-        .join(lines, "order_id")
+        lines_with_timings(om, od, mi)
         .groupBy("item_name")
-        .agg(weighted_mean("prep_time", "_lines", "avg_prep_time"))
+        .agg(F.avg("prep_time").alias("avg_prep_time"))
         .where(F.col("avg_prep_time") > mean_prep)
     )
 
@@ -143,22 +145,12 @@ def staffing_anomalies(sm: DataFrame, level: str = "Very high") -> DataFrame:
 def top_complaint_in_period(
     cf: DataFrame, om: DataFrame, sm: DataFrame, period: str, include_blank: bool
 ) -> DataFrame:
-    """The most frequent complaint value on orders of ``period``; ties by value.
-
-    Feedback is counted per (order, complaint value) first, and each timing row
-    of the period adds its order's counts, as joining every feedback row would.
-    """
-    values = cf.where(F.col("complaint_type").isNotNull())
+    """The most frequent complaint value on orders of ``period``; ties by value."""
+    shifts = sm.where(F.col("shift_time") == period)
+    rows = feedback_with_shifts(cf, om, shifts).where(F.col("complaint_type").isNotNull())
     if not include_blank:
-        values = values.where(F.col("complaint_type") != "")
-    per_order = values.groupBy("order_id", "complaint_type").agg(F.count(F.lit(1)).alias("_n"))
-    shifts = sm.where(F.col("shift_time") == period).select("shift_id")
-    timed = timings_with_shifts(om.select("order_id", "shift_id"), shifts).select("order_id")
-    counts = (
-        timed.join(per_order, "order_id")
-        .groupBy("complaint_type")
-        .agg(F.sum("_n").alias("total_complaints_category"))
-    )
+        rows = rows.where(F.col("complaint_type") != "")
+    counts = rows.groupBy("complaint_type").agg(F.count(F.lit(1)).alias("total_complaints_category"))
     return counts.orderBy(F.desc("total_complaints_category"), F.asc("complaint_type")).limit(1)
 
 

@@ -44,30 +44,6 @@ def lines_with_timings(om: DataFrame, od: DataFrame, mi: DataFrame, how: str = "
     return lines.join(menu, F.col("item_id") == menu["menu_item_id"], how)
 
 
-def lines_per_order(od: DataFrame, mi: DataFrame, key: str, keep_unmatched: bool = False) -> DataFrame:
-    """Lines per (order_id, menu ``key``), counted map-side after the menu join.
-
-    With ``keep_unmatched`` lines whose item is not on the menu count under a
-    NULL key (a left join), otherwise they drop out. A menu id listed twice
-    counts a line twice, as the join does.
-    """
-    lines = od.select("order_id", "item_id")
-    if keep_unmatched:
-        menu = small_side(mi.select("menu_item_id", key))
-        joined = lines.join(menu, lines["item_id"] == menu["menu_item_id"], "left")
-    else:
-        joined = sales(lines, mi.select("menu_item_id", key))
-    return joined.groupBy("order_id", key).agg(F.count(F.lit(1)).alias("_lines"))
-
-
-def weighted_mean(value: str, weight: str, name: str):
-    """Mean of integral ``value`` over rows repeated ``weight`` times (NULL values skipped)."""
-    v = F.col(value).cast("long")
-    total = F.sum(v * F.col(weight))
-    count = F.sum(F.when(v.isNotNull(), F.col(weight)))
-    return F.try_divide(total.cast("double"), count).alias(name)
-
-
 def feedback_totals(cf: DataFrame, om: DataFrame, sm: DataFrame, keys: list[str]) -> DataFrame:
     """Per ``keys`` of the staffing table: totals over cf ⋈ om ⋈ sm without building the join.
 

@@ -11,7 +11,7 @@ from opsight.operators.joins import real_text, small_side
 from opsight.operators.ordered import default_buckets, key_cuts, running_sum, with_lags
 from opsight.operators.ranking import keep_max, keep_ranks, rank_within
 from opsight.plans.kpis import item_sales, mean_of_totals
-from opsight.plans.links import feedback_totals, lines_per_order, sales, timings_with_shifts, weighted_mean
+from opsight.plans.links import feedback_totals, lines_with_timings, sales, timings_with_shifts
 from opsight.plans.sql_fragments import FEEDBACK_SHIFTS_FROM, REAL_COMPLAINT, SALES_FROM, US_DATE
 
 _INT = "decimal(38,0)"
@@ -223,27 +223,34 @@ def complaints_per_order(cf: DataFrame) -> DataFrame:
 def cumulative_complaints(cf: DataFrame, od: DataFrame) -> DataFrame:
     """Daily and cumulative real complaints by order date, counted once per order line.
 
-    Lines are first counted per (order, date) map-side, so an order with very
-    many lines reaches the join as a few rows; each complaint then counts
-    lines-many times, exactly as joining every line would.
+    Complaints are counted per order first (keyed by order, so partitioned as
+    the join needs); each line then adds its order's count to its date.
     """
-    lines = (
-        od.select("order_id", parse_us_date("order_date").alias("order_date"))
-        .groupBy("order_id", "order_date")
-        .agg(F.count(F.lit(1)).alias("_lines"))
-    )
+    lines = od.select("order_id", parse_us_date("order_date").alias("order_date"))
     daily = (
         complaints_per_order(cf)
         .join(lines, "order_id")
         .groupBy("order_date")
-        .agg(F.sum(F.col("_n") * F.col("_lines")).cast("long").alias("daily_complaints"))
+        .agg(F.sum("_n").cast("long").alias("daily_complaints"))
     )
     return with_cumulative_complaints(daily)
 
 
 def order_dates(od: DataFrame) -> DataFrame:
-    """Distinct (order_id, parsed order_date) pairs, de-duplicated map-side first."""
-    return od.select("order_id", parse_us_date("order_date").alias("order_date")).distinct()
+    """Distinct (order_id, parsed order_date) pairs, grouped by order.
+
+    Grouping by the order alone (the set of an order's dates is bounded by the
+    calendar) de-duplicates map-side and leaves the result partitioned by
+    order, as the join with per-order complaint counts needs.
+    """
+    date = parse_us_date("order_date")
+    per_order = od.groupBy("order_id").agg(
+        F.collect_set(date).alias("_dates"),
+        F.count_if(date.isNull()).alias("_undated"),
+    )
+    # collect_set skips NULL, so an order with an unparseable date gets it back here.
+    dates = F.when(F.col("_undated") > 0, F.concat("_dates", F.array(F.lit(None).cast("date")))).otherwise(F.col("_dates"))
+    return per_order.select("order_id", F.explode(dates).alias("order_date"))
 
 
 def complaint_trend(cf: DataFrame, od: DataFrame) -> DataFrame:
@@ -258,17 +265,11 @@ def complaint_trend(cf: DataFrame, od: DataFrame) -> DataFrame:
 
 
 def wait_by_category(om: DataFrame, od: DataFrame, mi: DataFrame) -> DataFrame:
-    """Mean wait per category over all matched lines, highest first.
-
-    Line-weighted: each timing row counts once per matched line of its order,
-    applied as a weight after counting lines per (order, category).
-    """
-    lines = lines_per_order(od, mi, "category")
+    """Mean wait per category over all matched lines, highest first (line-weighted)."""
     return (
-        om.select("order_id", "wait_time")
-        .join(lines, "order_id")
+        lines_with_timings(om, od, mi)
         .groupBy("category")
-        .agg(weighted_mean("wait_time", "_lines", "avg_wait_time"))
+        .agg(F.avg("wait_time").alias("avg_wait_time"))
         .orderBy(F.desc("avg_wait_time"))
     )
 

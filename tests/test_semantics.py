@@ -207,3 +207,17 @@ def test_invariants_on_odd_tables(spark, data_root):
     assert validation.null_complaints_filtered(cf).first()[0] == validation.null_complaints_conditional(cf).first()[0]
     # Every second-best seller carries rank 2.
     assert windows.second_best_seller(mi, od).where("ranking <> 2").count() == 0
+
+
+def test_complaint_trends_count_per_date_and_per_line(spark):
+    import datetime
+
+    od = spark.createDataFrame(
+        [(1, 1, "1/1/23", "1:00:00 PM", 101), (2, 1, "01/01/23", "1:00:00 PM", 102), (3, 1, "bad", "1:00:00 PM", 101),
+         (4, 2, "1/2/23", "1:00:00 PM", 101)], OD)
+    cf = spark.createDataFrame([(1, 5, "Long wait"), (1, 4, "Cold food"), (1, 4, ""), (2, 3, "x"), (3, 1, "y")], CF)
+    d1, d2 = datetime.date(2023, 1, 1), datetime.date(2023, 1, 2)
+    once = [tuple(r) for r in windows.complaint_trend(cf, od).collect()]
+    assert once == [(None, 2, 2), (d1, 2, 4), (d2, 1, 5)]
+    per_line = [tuple(r) for r in windows.cumulative_complaints(cf, od).collect()]
+    assert per_line == [(None, 2, 2), (d1, 4, 6), (d2, 1, 7)]
