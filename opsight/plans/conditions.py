@@ -15,25 +15,12 @@ def wait_exceeds_prep(om: DataFrame, gap: int = 10) -> DataFrame:
     return om.where((F.col("wait_time") - F.col("prep_time")) > gap).select("order_id", "prep_time", "wait_time")
 
 
-def _order_items(od: DataFrame) -> DataFrame:
-    """Distinct (order_id, item_id) pairs, grouped by order.
-
-    Whether an item was ordered does not depend on how many lines carry it.
-    Grouping by the order alone (an order's distinct items are bounded by the
-    menu) de-duplicates map-side and leaves the pairs partitioned by order, as
-    the order-level join needs, so an order with very many lines costs a few
-    rows and no extra shuffle.
-    """
-    per_order = od.where(F.col("item_id").isNotNull()).groupBy("order_id").agg(F.collect_set("item_id").alias("_items"))
-    return per_order.select("order_id", F.explode("_items").alias("item_id"))
-
-
 def items_ordered_at_peak(
     sm: DataFrame, om: DataFrame, od: DataFrame, mi: DataFrame, level: str = "Very high"
 ) -> DataFrame:
     """Names ordered at least once in a shift at workload ``level``."""
     peak = timings_with_shifts(om, sm.where(F.col("workload_level") == level)).select("order_id")
-    lines = _order_items(od).join(peak, "order_id", "left_semi")
+    lines = od.select("order_id", "item_id").join(peak, "order_id", "left_semi")
     return (
         sales(lines, mi)
         .select("item_name")
@@ -47,8 +34,8 @@ def items_ordered_only_at_peak(
 ) -> DataFrame:
     """Names whose every shift-linked line was served at workload ``level``.
 
-    Each order is reduced to one flag (all its shift-linked timing rows at the
-    level) and each order's items to distinct names before the join; the
+    Each order's timing rows are first reduced to one flag (all of them at
+    the level), grouped by order and so partitioned as the join needs; the
     answer is the same as over every joined line, since repeats cannot change
     an "all".
     """
@@ -57,7 +44,7 @@ def items_ordered_only_at_peak(
         .groupBy("order_id")
         .agg(F.bool_and(F.col("workload_level") == level).alias("_at_level"))
     )
-    names = sales(_order_items(od), mi).select("order_id", "item_name").distinct()
+    names = sales(od.select("order_id", "item_id"), mi).select("order_id", "item_name")
     return (
         names.join(per_order, "order_id")
         .groupBy("item_name")

@@ -237,20 +237,8 @@ def cumulative_complaints(cf: DataFrame, od: DataFrame) -> DataFrame:
 
 
 def order_dates(od: DataFrame) -> DataFrame:
-    """Distinct (order_id, parsed order_date) pairs, grouped by order.
-
-    Grouping by the order alone (the set of an order's dates is bounded by the
-    calendar) de-duplicates map-side and leaves the result partitioned by
-    order, as the join with per-order complaint counts needs.
-    """
-    date = parse_us_date("order_date")
-    per_order = od.groupBy("order_id").agg(
-        F.collect_set(date).alias("_dates"),
-        F.count_if(date.isNull()).alias("_undated"),
-    )
-    # collect_set skips NULL, so an order with an unparseable date gets it back here.
-    dates = F.when(F.col("_undated") > 0, F.concat("_dates", F.array(F.lit(None).cast("date")))).otherwise(F.col("_dates"))
-    return per_order.select("order_id", F.explode(dates).alias("order_date"))
+    """Distinct (order_id, parsed order_date) pairs, de-duplicated map-side before the shuffle."""
+    return od.select("order_id", parse_us_date("order_date").alias("order_date")).distinct()
 
 
 def complaint_trend(cf: DataFrame, od: DataFrame) -> DataFrame:
