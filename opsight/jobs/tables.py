@@ -11,13 +11,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from opsight.operators.joins import small_side
 from opsight.plans import audit, layoffs, shifts, windows
+from opsight.plans.sql_fragments import CLOCK_12H, US_DATE
+from opsight.sources import sinks
 from opsight.sources.csv_files import read_menu_csv, read_staffing_csv
 from opsight.sources.order_lines import type_order_lines, typing_summary
-from opsight.sources import sinks
 from opsight.sources.sinks import run_folder, write_table
 from opsight.sources.tables import Tables, read_table
-from opsight.plans.sql_fragments import CLOCK_12H, US_DATE
 
 
 def table_scan(spark: SparkSession, tables_dir: str, name: str = "order_details") -> DataFrame:
@@ -75,10 +78,10 @@ def shift_backfill_to(spark: SparkSession, tables_dir: str, table_root: str) ->
     """Link every timing to a shift, persist it as a new version under ``table_root``, verify the link."""
     t = Tables(spark, tables_dir)
     version = sinks.write_table_version(shifts.link_timings_to_shifts(t.operational_metrics), table_root)
-    linked = shifts.shift_link_check(version, t.staffing_metrics).count()
-    written = version.count()
-    if linked != written:
-        raise ValueError(f"{written - linked} backfilled timing rows name no shift")
+    known = small_side(t.staffing_metrics.select("shift_id").distinct().withColumn("_known", F.lit(True)))
+    unlinked = version.join(known, "shift_id", "left").agg(F.count_if(F.col("_known").isNull())).first()[0]
+    if unlinked:
+        raise ValueError(f"{unlinked} backfilled timing rows name no shift")
     return version
 
 

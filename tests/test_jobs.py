@@ -127,3 +127,23 @@ def test_approximate_distinct_orders_within_five_percent(spark, data_root):
     approx = {r.shift_time: r.order_count_estimate for r in kpis.approx_distinct_orders_by_period(t.operational_metrics, t.staffing_metrics).collect()}
     assert exact.keys() == approx.keys()
     assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_shift_backfill_rejects_codes_that_name_no_shift(spark):
+    import pytest
+
+    from opsight.sources.schemas import OPERATIONAL_METRICS, STAFFING_METRICS
+
+    base = fresh_dir()
+    om = spark.createDataFrame([(i, "Dine-in", 5, 10, None) for i in range(200)], OPERATIONAL_METRICS)
+    om.write.parquet(os.path.join(base, "operational_metrics.parquet"))
+    # Only eight of the nine shifts exist, so some drawn codes cannot link.
+    sm = spark.createDataFrame([(f"S{i:03d}", "Night", 3, "Mixed", "Low") for i in range(1, 9)], STAFFING_METRICS)
+    sm.write.parquet(os.path.join(base, "staffing_metrics.parquet"))
+    with pytest.raises(ValueError, match="name no shift"):
+        table_jobs.shift_backfill_to(spark, base, os.path.join(base, "versions"))
+    full = spark.createDataFrame([(f"S{i:03d}", "Night", 3, "Mixed", "Low") for i in range(1, 10)], STAFFING_METRICS)
+    other = fresh_dir()
+    om.write.parquet(os.path.join(other, "operational_metrics.parquet"))
+    full.write.parquet(os.path.join(other, "staffing_metrics.parquet"))
+    assert table_jobs.shift_backfill_to(spark, other, os.path.join(other, "versions")).count() == 200
