@@ -2,7 +2,7 @@
 
 A folder holds one ``<name>.parquet`` file or directory per table. Reading with
 the declared schema keeps column pruning and filter pushdown at the scan and
-fails fast if a file drifts from the contract.
+fails fast if a file drifts from its declared schema.
 """
 
 from __future__ import annotations
