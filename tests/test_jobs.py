@@ -147,3 +147,19 @@ def test_shift_backfill_rejects_codes_that_name_no_shift(spark):
     om.write.parquet(os.path.join(other, "operational_metrics.parquet"))
     full.write.parquet(os.path.join(other, "staffing_metrics.parquet"))
     assert table_jobs.shift_backfill_to(spark, other, os.path.join(other, "versions")).count() == 200
+
+
+def test_revenue_stream_takes_late_lines_after_restart(spark, data_root):
+    from opsight.streaming.revenue import revenue_per_date
+
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    early, late = t.order_details.randomSplit([0.6, 0.4], seed=11)
+    base = fresh_dir()
+    landing, work = os.path.join(base, "landing"), os.path.join(base, "work")
+    _land(early, landing, 2)
+    first = daily_revenue_stream(spark, landing, t.menu_items, work)
+    _land(late, landing, 3)
+    got = daily_revenue_stream(spark, landing, t.menu_items, work, max_files_per_trigger=1)
+    want = revenue_per_date(t.order_details, t.menu_items)
+    assert first.count() <= got.count()
+    assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
