@@ -104,18 +104,18 @@ def with_lags(
     key_order: Column = F.col(key).desc_nulls_last() if descending else F.col(key).asc_nulls_first()
     bucket_order: Column = F.col(_BUCKET).desc() if descending else F.col(_BUCKET).asc()
     in_bucket = Window.partitionBy(_BUCKET).orderBy(key_order)
-    whole_bucket = Window.partitionBy(_BUCKET)
     lag_names = [f"{c}_lag{i}" for c in columns for i in range(1, lags + 1)]
 
     local = b.select(
         "*",
         F.row_number().over(in_bucket).alias("_pos"),
-        F.count(F.lit(1)).over(whole_bucket).alias("_size"),
+        # True on the last ``lags`` rows of a bucket: no row ``lags`` further on.
+        F.lead(F.lit(1), lags).over(in_bucket).isNull().alias("_tail"),
         *[F.lag(c, i).over(in_bucket).alias(f"{c}_lag{i}") for c in columns for i in range(1, lags + 1)],
     )
 
     # Edge rows: the first and last ``lags`` rows of every bucket.
-    edges = local.where((F.col("_pos") <= lags) | (F.col("_pos") > F.col("_size") - lags))
+    edges = local.where((F.col("_pos") <= lags) | F.col("_tail"))
     across = Window.orderBy(bucket_order, key_order)
     fixed = edges.select(
         F.col(key).alias("_fix_key"),
@@ -128,4 +128,4 @@ def with_lags(
     head = F.col("_pos") <= lags
     for name in lag_names:
         out = out.withColumn(name, F.when(head, F.col(f"_fix_{name}")).otherwise(F.col(name)))
-    return out.drop(_BUCKET, "_pos", "_size", "_fix_key", *[f"_fix_{n}" for n in lag_names])
+    return out.drop(_BUCKET, "_pos", "_tail", "_fix_key", *[f"_fix_{n}" for n in lag_names])
