@@ -39,7 +39,7 @@ def key_cuts(df: DataFrame, key: str, buckets: int) -> list[int]:
     if buckets <= 1:
         return []
     probs = [i / buckets for i in range(1, buckets)]
-    row = df.agg(F.percentile_approx(F.col(key).cast("long"), probs, 10 * buckets)).first()
+    row = df.agg(F.percentile_approx(F.col(key).cast("long"), probs, max(10_000, 10 * buckets))).first()
     return sorted({int(v) for v in (row[0] or [])})
 
 
@@ -53,12 +53,34 @@ def _bucket_of(key: Column, cuts: list[int], lo: int, hi: int) -> Column:
     )
 
 
+# Up to this many cut points the bucket is a tree of comparisons compiled into
+# the query; beyond it, a binary search over the cut points (Spark ML's Bucketizer).
+TREE_MAX_CUTS = 255
+
+
+def _searched_bucket(df: DataFrame, key: str, cuts: list[int]) -> DataFrame:
+    """Bucket by binary search over ``cuts`` compared as doubles.
+
+    Converting longs to doubles preserves order (ties at most merge neighbours),
+    so buckets stay contiguous and ordered, which is all the callers need.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    splits = [float("-inf")] + sorted({float(c) for c in cuts}) + [float("inf")]
+    staged = df.withColumn("_key_double", F.coalesce(F.col(key).cast("double"), F.lit(0.0)))
+    searched = Bucketizer(splits=splits, inputCol="_key_double", outputCol="_searched").transform(staged)
+    bucket = F.when(F.col(key).isNull(), F.lit(-1).cast("long")).otherwise(F.col("_searched").cast("long"))
+    return searched.withColumn(_BUCKET, bucket).drop("_key_double", "_searched")
+
+
 def with_range_bucket(df: DataFrame, key: str, buckets: int, cuts: list[int] | None = None) -> DataFrame:
     """Add ``_bucket``: contiguous key ranges numbered 0.. in key order; NULL key is -1.
 
     ``cuts`` are sorted cut points; they default to percentiles of the key in ``df``.
     """
     cuts = key_cuts(df, key, buckets) if cuts is None else sorted(set(cuts))
+    if len(cuts) > TREE_MAX_CUTS:
+        return _searched_bucket(df, key, cuts)
     k = F.col(key).cast("long")
     return df.withColumn(_BUCKET, F.when(k.isNull(), F.lit(-1).cast("long")).otherwise(_bucket_of(k, cuts, 0, len(cuts))))
 

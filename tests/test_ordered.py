@@ -21,7 +21,7 @@ def _keys(n, seed):
     return sorted(keys)
 
 
-@pytest.mark.parametrize("buckets", [1, 3, 16, 500])
+@pytest.mark.parametrize("buckets", [1, 3, 16, 500, 2000])
 def test_running_sum_matches_plain_window(spark, buckets):
     rng = random.Random(buckets)
     rows = [(k, None if rng.random() < 0.2 else Decimal(rng.randint(-500, 900)) / 100) for k in _keys(300, buckets)]
@@ -38,7 +38,7 @@ def test_running_sum_all_null_prefix(spark):
     assert got == {1: None, 2: None, 3: 5, 4: 5}
 
 
-@pytest.mark.parametrize("buckets", [1, 2, 7, 64, 400])
+@pytest.mark.parametrize("buckets", [1, 2, 7, 64, 400, 2000])
 @pytest.mark.parametrize("descending", [True, False])
 def test_lags_match_plain_window(spark, buckets, descending):
     rng = random.Random(buckets * 2 + descending)
@@ -76,3 +76,17 @@ def test_clustered_keys_still_fill_buckets_evenly(spark):
     df = spark.createDataFrame([(k,) for k in keys], "k long")
     sizes = [r["count"] for r in with_range_bucket(df, "k", 32).groupBy("_bucket").count().collect()]
     assert max(sizes) <= 3 * len(keys) / 32
+
+
+def test_many_cut_points_use_the_searched_assignment(spark):
+    from opsight.operators.ordered import TREE_MAX_CUTS, with_range_bucket
+
+    keys = list(range(0, 20_000, 3)) + [2**62, 2**62 + 1, -(2**62)]
+    df = spark.createDataFrame([(k,) for k in keys] + [(None,)], "k long")
+    cuts = list(range(0, 20_000, 7))
+    assert len(cuts) > TREE_MAX_CUTS
+    rows = sorted(with_range_bucket(df, "k", 0, cuts).collect(), key=lambda r: (r.k is not None, r.k or 0))
+    assert rows[0].k is None and rows[0]["_bucket"] == -1
+    buckets = [r["_bucket"] for r in rows[1:]]
+    assert buckets == sorted(buckets)  # contiguous and ordered with the key
+    assert len(set(buckets)) > TREE_MAX_CUTS
