@@ -16,8 +16,9 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads no more than max_rows + 1.
 
     The answer for a file-backed plan is remembered for the session, keyed on
-    the plan and its input files, so reading the same dimension table again
-    costs no extra job.
+    the plan and its input file names, so reading the same dimension table
+    again costs no extra job. A table rewritten in place under the same file
+    names keeps its first answer until the process ends.
     """
     files = tuple(sorted(df.inputFiles()))
     key = (df.semanticHash(), files, max_rows) if files else None
