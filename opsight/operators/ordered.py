@@ -99,7 +99,9 @@ def running_sum(
     value has been summed.
     """
     b = with_range_bucket(df, key, buckets, cuts)
-    local = F.sum(value).over(Window.partitionBy(_BUCKET).orderBy(F.col(key).asc_nulls_first()))
+    # Keys are unique, so a ROWS frame equals the default RANGE frame and skips peer checks.
+    in_bucket = Window.partitionBy(_BUCKET).orderBy(F.col(key).asc_nulls_first())
+    local = F.sum(value).over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     totals = b.groupBy(_BUCKET).agg(F.sum(value).alias("_bucket_total"))
     earlier = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(_BUCKET, F.sum("_bucket_total").over(earlier).alias("_offset"))
