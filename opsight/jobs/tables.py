@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from pyspark.sql import functions as F
 
@@ -18,11 +18,15 @@ from opsight.plans import audit, layoffs, shifts, windows
 from opsight.plans.sql_fragments import CLOCK_12H, US_DATE
 from opsight.sources import sinks
 from opsight.sources.csv_files import read_menu_csv, read_staffing_csv
-from opsight.sources.order_lines import type_order_lines, typing_summary
+from opsight.sources.order_lines import type_order_lines_observed
 from opsight.sources.sinks import run_folder, write_table
 from opsight.sources.tables import Tables, read_table
 
 
+# Columns of the typing summary, in order.
+TYPING_COUNTS = ["lines", "null_dates", "null_times", "malformed_dates", "malformed_times"]
+
+
 def table_scan(spark: SparkSession, tables_dir: str, name: str = "order_details") -> DataFrame:
     """A whole table as stored: every row and column, repeated rows included."""
     return read_table(spark, tables_dir, name)
@@ -31,14 +35,20 @@ def table_scan(spark: SparkSession, tables_dir: str, name: str = "order_details"
 def ingest_order_lines_to(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Type the raw order lines of ``tables_dir`` and write them under ``out_dir``.
 
-    Writes ``order_details`` (typed lines) and ``typing_summary`` (how many
-    dates and times became NULL); returns the typed lines read back.
+    Writes ``order_details`` (typed lines) and ``typing_summary`` (one row:
+    lines, dates and times that are NULL after typing, and those that were
+    malformed text), counted during the write itself; returns the typed lines
+    read back.
     """
-    typed = write_table(type_order_lines(read_table(spark, tables_dir, "order_details")), os.path.join(out_dir, "order_details"))
-    write_table(typing_summary(typed), os.path.join(out_dir, "typing_summary"))
+    observation = Observation("typing")
+    raw = read_table(spark, tables_dir, "order_details")
+    typed = write_table(type_order_lines_observed(raw, observation), os.path.join(out_dir, "order_details"))
+    summary = spark.createDataFrame([observation.get])
+    write_table(summary.select(*[F.col(c).cast("long") for c in TYPING_COUNTS]), os.path.join(out_dir, "typing_summary"))
     return typed
 
 
+
 def ingest_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ingest_order_lines_to with a fresh output folder under the shared folder."""
     return ingest_order_lines_to(spark, tables_dir, run_folder(spark, "ingest_order_lines"))

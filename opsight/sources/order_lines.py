@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from opsight.functions.datetime_text import parse_clock_12h, parse_us_date
@@ -19,10 +19,31 @@ def type_order_lines(od: DataFrame) -> DataFrame:
     )
 
 
-def typing_summary(typed: DataFrame) -> DataFrame:
-    """One row: lines, and lines whose date or time is NULL after typing."""
-    return typed.agg(
+def type_order_lines_observed(od: DataFrame, observation: Observation) -> DataFrame:
+    """``type_order_lines`` that also counts, while it runs, how many values became NULL.
+
+    After an action on the result, ``observation.get`` holds: lines,
+    null_dates and null_times (NULL after typing), and malformed_dates and
+    malformed_times (text present but not a valid value). Counting happens in
+    the same pass as the action, with no second scan.
+    """
+    staged = od.select(
+        "*",
+        parse_us_date("order_date").alias("_date"),
+        parse_clock_12h("order_time").alias("_time"),
+    )
+    observed = staged.observe(
+        observation,
         F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("order_date").isNull()).alias("null_dates"),
-        F.count_if(F.col("order_time").isNull()).alias("null_times"),
+        F.count_if(F.col("_date").isNull()).alias("null_dates"),
+        F.count_if(F.col("_time").isNull()).alias("null_times"),
+        F.count_if(F.col("order_date").isNotNull() & F.col("_date").isNull()).alias("malformed_dates"),
+        F.count_if(F.col("order_time").isNotNull() & F.col("_time").isNull()).alias("malformed_times"),
+    )
+    return observed.select(
+        "order_details_id",
+        "order_id",
+        F.col("_date").alias("order_date"),
+        F.col("_time").alias("order_time"),
+        "item_id",
     )

@@ -73,6 +73,9 @@ def test_ingest_order_lines_writes_typed_table_and_summary(spark, data_root):
     assert summary.lines == raw.count()
     assert summary.null_dates == typed.where(F.col("order_date").isNull()).count() > 0
     assert summary.null_times == typed.where(F.col("order_time").isNull()).count() > 0
+    malformed = raw.where(F.col("order_date").isNotNull()).count() - typed.where(F.col("order_date").isNotNull()).count()
+    assert summary.malformed_dates == malformed > 0
+    assert summary.null_dates - summary.malformed_dates == raw.where(F.col("order_date").isNull()).count()
 
 
 def _land(df, folder, files):
