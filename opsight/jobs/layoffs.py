@@ -9,95 +9,95 @@ from opsight.sources.tables import read_table
 
 
 def layoff_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """layoffs.layoff_extremes over the layoffs table in ``tables_dir``."""
+    """Largest head count and largest fraction over all events."""
     return layoffs.layoff_extremes(read_table(spark, tables_dir, "layoffs"))
 
 
 def full_layoffs_by_size(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """layoffs.full_layoffs_by_size over the layoffs table in ``tables_dir``."""
+    """Events with fraction 1, largest head count first."""
     return layoffs.full_layoffs_by_size(read_table(spark, tables_dir, "layoffs"))
 
 
 def full_layoffs_by_funding(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """layoffs.full_layoffs_by_funding over the layoffs table in ``tables_dir``."""
+    """Events with fraction 1, best funded first."""
     return layoffs.full_layoffs_by_funding(read_table(spark, tables_dir, "layoffs"))
 
 
 def layoffs_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """layoffs.layoffs_by_company over the layoffs table in ``tables_dir``."""
+    """Head count per company, largest first."""
     return layoffs.layoffs_by_company(read_table(spark, tables_dir, "layoffs"))
 
 
 def layoffs_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """layoffs.layoffs_by_country over the layoffs table in ``tables_dir``."""
+    """Head count per country, largest first."""
     return layoffs.layoffs_by_country(read_table(spark, tables_dir, "layoffs"))
 
 
 def funding_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """layoffs.funding_by_country over the layoffs table in ``tables_dir``."""
+    """Funding summed over events per country, largest first."""
     return layoffs.funding_by_country(read_table(spark, tables_dir, "layoffs"))
 
 
 def daily_layoff_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """layoffs.daily_layoff_peaks over the layoffs table in ``tables_dir``."""
+    """Largest head count and funding per announcement date."""
     return layoffs.daily_layoff_peaks(read_table(spark, tables_dir, "layoffs"))
 
 
 def layoff_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """layoffs.layoff_date_range over the layoffs table in ``tables_dir``."""
+    """Last and first announcement date."""
     return layoffs.layoff_date_range(read_table(spark, tables_dir, "layoffs"))
 
 
 def yearly_layoff_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """layoffs.yearly_layoff_peaks over the layoffs table in ``tables_dir``."""
+    """Largest head count and funding per calendar year (NULL dates form a NULL year)."""
     return layoffs.yearly_layoff_peaks(read_table(spark, tables_dir, "layoffs"))
 
 
 def yearly_layoff_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """layoffs.yearly_layoff_totals over the layoffs table in ``tables_dir``."""
+    """Total head count and funding per calendar year."""
     return layoffs.yearly_layoff_totals(read_table(spark, tables_dir, "layoffs"))
 
 
 def industry_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """layoffs.industry_impact over the layoffs table in ``tables_dir``."""
+    """Peak and total head count and funding per industry, most affected first."""
     return layoffs.industry_impact(read_table(spark, tables_dir, "layoffs"))
 
 
 def stage_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """layoffs.stage_impact over the layoffs table in ``tables_dir``."""
+    """Peak and total head count and funding per funding stage, most affected first."""
     return layoffs.stage_impact(read_table(spark, tables_dir, "layoffs"))
 
 
 def layoff_fraction_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """layoffs.layoff_fraction_by_company over the layoffs table in ``tables_dir``."""
+    """Sum of laid-off fractions per company (a score that can exceed 1)."""
     return layoffs.layoff_fraction_by_company(read_table(spark, tables_dir, "layoffs"))
 
 
 def layoff_fraction_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """layoffs.layoff_fraction_by_country over the layoffs table in ``tables_dir``."""
+    """Sum of laid-off fractions per country."""
     return layoffs.layoff_fraction_by_country(read_table(spark, tables_dir, "layoffs"))
 
 
 def layoff_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """layoffs.layoff_seasonality over the layoffs table in ``tables_dir``."""
+    """Six measures per calendar month with years pooled, December first."""
     return layoffs.layoff_seasonality(read_table(spark, tables_dir, "layoffs"))
 
 
 def monthly_layoffs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """layoffs.monthly_layoffs over the layoffs table in ``tables_dir``."""
+    """Head count per year-month in time order; events without a date are dropped."""
     return layoffs.monthly_layoffs(read_table(spark, tables_dir, "layoffs"))
 
 
 def rolling_monthly_layoffs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """layoffs.rolling_monthly_layoffs over the layoffs table in ``tables_dir``."""
+    """Monthly head count with its running total; months without events are not filled."""
     return layoffs.rolling_monthly_layoffs(read_table(spark, tables_dir, "layoffs"))
 
 
 def top_companies_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """layoffs.top_companies_per_year over the layoffs table in ``tables_dir``."""
+    """Companies in the top ``n`` dense ranks of yearly head count, per year (ties kept)."""
     return layoffs.top_companies_per_year(read_table(spark, tables_dir, "layoffs"))
 
 
 def layoff_waves(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """layoffs.layoff_waves over the layoffs table in ``tables_dir``."""
+    """Months whose head count exceeds ``factor`` times the mean of the trailing months."""
     return layoffs.layoff_waves(read_table(spark, tables_dir, "layoffs"))
