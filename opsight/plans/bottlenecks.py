@@ -14,13 +14,14 @@ HOURS = range(24)
 
 
 def hourly_order_profile(od: DataFrame, om: DataFrame) -> DataFrame:
-    """Orders, lines and mean wait per hour of day of the order time.
+    """Orders, lines, mean wait and mean prep time per hour of day of the order time.
 
     The hour comes from the lines' typed 12-hour clock text; lines whose time
     does not parse form the NULL hour. ``orders`` counts distinct orders with a
-    line in the hour, ``lines`` the lines. ``avg_wait_time`` is the mean
-    non-NULL wait of those orders' timing rows, each order counted once per
-    hour it has lines in (not once per line).
+    line in the hour, ``lines`` the lines. ``avg_wait_time`` and
+    ``avg_prep_time`` are the means of the non-NULL wait and prep times of those
+    orders' timing rows, each order counted once per hour it has lines in (not
+    once per line). Comparing the two tells kitchen delays from waiting.
     """
     hour = F.substring(parse_clock_12h("order_time"), 1, 2).cast("int")
     # Lines per hour of each order as fixed-width counts (hours 0-23, then
@@ -33,7 +34,12 @@ def hourly_order_profile(od: DataFrame, om: DataFrame) -> DataFrame:
     slots = [F.struct(F.lit(h).alias("hour"), F.col(f"_h{h}").alias("_lines")) for h in HOURS]
     slots.append(F.struct(F.lit(None).cast("int").alias("hour"), F.col("_hnull").alias("_lines")))
     pairs = per_order.select("order_id", F.inline(F.array(*slots))).where(F.col("_lines") > 0)
-    waits = om.groupBy("order_id").agg(F.sum("wait_time").alias("_s"), F.count("wait_time").alias("_c"))
+    waits = om.groupBy("order_id").agg(
+        F.sum("wait_time").alias("_s"),
+        F.count("wait_time").alias("_c"),
+        F.sum("prep_time").alias("_ps"),
+        F.count("prep_time").alias("_pc"),
+    )
     return (
         pairs.join(waits, "order_id", "left")
         .groupBy("hour")
@@ -41,6 +47,7 @@ def hourly_order_profile(od: DataFrame, om: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("orders"),
             F.sum("_lines").alias("lines"),
             F.try_divide(F.sum("_s").cast("double"), F.sum("_c")).alias("avg_wait_time"),
+            F.try_divide(F.sum("_ps").cast("double"), F.sum("_pc")).alias("avg_prep_time"),
         )
         .orderBy(F.asc_nulls_first("hour"))
     )
@@ -69,9 +76,12 @@ def shift_load(om: DataFrame, sm: DataFrame) -> DataFrame:
 HOURLY_ORDER_PROFILE_SQL = f"""
 WITH hours AS (SELECT order_id, CAST(left({CLOCK_12H}, 2) AS INTEGER) AS hour FROM order_details),
 pairs AS (SELECT order_id, hour, COUNT(*) AS n_lines FROM hours GROUP BY order_id, hour),
-waits AS (SELECT order_id, SUM(wait_time) AS s, COUNT(wait_time) AS c FROM operational_metrics GROUP BY order_id)
+waits AS (SELECT order_id, SUM(wait_time) AS s, COUNT(wait_time) AS c,
+                 SUM(prep_time) AS ps, COUNT(prep_time) AS pc
+          FROM operational_metrics GROUP BY order_id)
 SELECT p.hour, COUNT(*) AS orders, CAST(SUM(p.n_lines) AS BIGINT) AS lines,
-       CAST(SUM(w.s) AS DOUBLE) / NULLIF(SUM(w.c), 0) AS avg_wait_time
+       CAST(SUM(w.s) AS DOUBLE) / NULLIF(SUM(w.c), 0) AS avg_wait_time,
+       CAST(SUM(w.ps) AS DOUBLE) / NULLIF(SUM(w.pc), 0) AS avg_prep_time
 FROM pairs p LEFT JOIN waits w ON p.order_id = w.order_id
 GROUP BY p.hour ORDER BY p.hour NULLS FIRST
 """
