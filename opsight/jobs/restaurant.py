@@ -390,3 +390,9 @@ def shift_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct orders per staff member on each shift, heaviest first, with the mean wait."""
     t = Tables(spark, tables_dir)
     return bottlenecks.shift_load(t.operational_metrics, t.staffing_metrics)
+
+
+def complaint_rate_by_item(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percent of feedback rows with a real complaint, per item name, most complained first."""
+    t = Tables(spark, tables_dir)
+    return bottlenecks.complaint_rate_by_item(t.customer_feedback, t.order_details, t.menu_items)

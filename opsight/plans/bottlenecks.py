@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsight.functions.datetime_text import parse_clock_12h
-from opsight.plans.links import timings_with_shifts
-from opsight.plans.sql_fragments import CLOCK_12H
+from opsight.operators.joins import real_text
+from opsight.plans.links import sales, timings_with_shifts
+from opsight.plans.sql_fragments import CLOCK_12H, REAL_COMPLAINT, SALES_FROM
 
 # Hours of the 24-hour clock that a typed order time can carry.
 HOURS = range(24)
@@ -71,6 +72,27 @@ def shift_load(om: DataFrame, sm: DataFrame) -> DataFrame:
     ).orderBy("load_rank", "shift_id")
 
 
+def complaint_rate_by_item(cf: DataFrame, od: DataFrame, mi: DataFrame) -> DataFrame:
+    """Percent of feedback rows with a real complaint, per item name, most complained first.
+
+    Line-weighted like the other item analyses: every feedback row of an order
+    counts once for each of its order's lines, under that line's item name.
+    Feedback is summed per order first (grouped by order, so partitioned as the
+    join needs) and each line adds its order's totals.
+    """
+    per_order = cf.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(real_text("complaint_type")).alias("_real"),
+    )
+    lines = sales(od.select("order_id", "item_id"), mi).select("order_id", "item_name")
+    return (
+        lines.join(per_order, "order_id")
+        .groupBy("item_name")
+        .agg(F.sum("_rows").alias("feedback_rows"), F.sum("_real").alias("complaints"))
+        .withColumn("complaint_percentage", F.col("complaints") * 100.0 / F.col("feedback_rows"))
+        .orderBy(F.desc("complaint_percentage"), "item_name")
+    )
+
 # Reference statements (DuckDB), over the tables as views.
 
 HOURLY_ORDER_PROFILE_SQL = f"""
@@ -98,3 +120,15 @@ SELECT shift_id, shift_time, staff_count, orders,
          AS load_rank
 FROM s ORDER BY load_rank, shift_id
 """
+
+COMPLAINT_RATE_BY_ITEM_SQL = f"""
+WITH per_order AS (
+  SELECT order_id, COUNT(*) AS n_rows, COUNT(*) FILTER (WHERE {REAL_COMPLAINT}) AS n_real
+  FROM customer_feedback cf GROUP BY order_id),
+agg AS (
+  SELECT mi.item_name, CAST(SUM(p.n_rows) AS BIGINT) AS feedback_rows, CAST(SUM(p.n_real) AS BIGINT) AS complaints
+  FROM {SALES_FROM} JOIN per_order p ON od.order_id = p.order_id
+  GROUP BY mi.item_name)
+SELECT item_name, feedback_rows, complaints, CAST(complaints AS DOUBLE) * 100 / feedback_rows AS complaint_percentage
+FROM agg ORDER BY complaint_percentage DESC, item_name
+"""
