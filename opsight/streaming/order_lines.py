@@ -15,6 +15,7 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from opsight.plans.sql_fragments import CLOCK_12H, US_DATE
 from opsight.functions.datetime_text import parse_us_date
@@ -24,6 +25,8 @@ from opsight.streaming.common import drain, file_stream
 
 LINE_COLUMNS = [f.name for f in ORDER_DETAILS_TYPED.fields]
 PARTITION = "order_month"
+# The stored table: typed lines plus the month text they are partitioned by.
+STORED = StructType(list(ORDER_DETAILS_TYPED.fields) + [StructField(PARTITION, StringType())])
 
 
 def _month(date_col) -> F.Column:
@@ -38,7 +41,7 @@ def _held_rows(spark: SparkSession, target_dir: str, batch: DataFrame) -> DataFr
     the table scan.
     """
     try:
-        held = spark.read.parquet(target_dir)
+        held = spark.read.schema(STORED).parquet(target_dir)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             return None
@@ -92,9 +95,7 @@ def start_order_line_ingest(
 
 def read_order_lines(spark: SparkSession, target_dir: str) -> DataFrame:
     """The ingested typed order-line table, columns in their declared order."""
-    return spark.read.parquet(target_dir).select(
-        *[F.col(f.name).cast(f.dataType) for f in ORDER_DETAILS_TYPED.fields]
-    )
+    return spark.read.schema(STORED).parquet(target_dir).select(*LINE_COLUMNS)
 
 
 def ingest_order_line_files(
