@@ -221,3 +221,24 @@ def test_complaint_trends_count_per_date_and_per_line(spark):
     assert once == [(None, 2, 2), (d1, 2, 4), (d2, 1, 5)]
     per_line = [tuple(r) for r in windows.cumulative_complaints(cf, od).collect()]
     assert per_line == [(None, 2, 2), (d1, 4, 6), (d2, 1, 7)]
+
+
+def test_layoff_breakdown_agrees_with_single_dimension_queries(spark, data_root):
+    import os
+
+    from opsight.sources.tables import read_table
+
+    lo = read_table(spark, os.path.join(data_root, "odd"), "layoffs")
+    rows = layoffs.layoff_breakdowns(lo).collect()
+
+    def dimension(name, measure):
+        return {r.value: r[measure] for r in rows if r.dimension == name}
+
+    assert dimension("company", "sum_laid_off") == {r.company: r.sum_laid_off for r in layoffs.layoffs_by_company(lo).collect()}
+    assert dimension("country", "sum_funds") == {r.country: r.sum_funds for r in layoffs.funding_by_country(lo).collect()}
+    assert dimension("country", "sum_pct") == {r.country: r.sum_pct for r in layoffs.layoff_fraction_by_country(lo).collect()}
+    yearly = {None if r.year is None else f"{r.year:04d}": r.sum_laid_off for r in layoffs.yearly_layoff_totals(lo).collect()}
+    assert dimension("year", "sum_laid_off") == yearly
+    monthly = {r.month: r.sum_laid_off for r in layoffs.monthly_layoffs(lo).collect()}
+    assert {k: v for k, v in dimension("month", "sum_laid_off").items() if k is not None} == monthly
+    assert dimension("industry", "max_laid_off") == {r.industry: r.max_laid_off for r in layoffs.industry_impact(lo).collect()}
