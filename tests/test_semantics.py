@@ -242,3 +242,22 @@ def test_layoff_breakdown_agrees_with_single_dimension_queries(spark, data_root)
     monthly = {r.month: r.sum_laid_off for r in layoffs.monthly_layoffs(lo).collect()}
     assert {k: v for k, v in dimension("month", "sum_laid_off").items() if k is not None} == monthly
     assert dimension("industry", "max_laid_off") == {r.industry: r.max_laid_off for r in layoffs.industry_impact(lo).collect()}
+
+
+def test_period_summary_agrees_with_the_period_analyses(spark, data_root):
+    import os
+
+    from opsight.sources.tables import Tables
+
+    t = Tables(spark, os.path.join(data_root, "odd"))
+    om, sm, cf = t.operational_metrics, t.staffing_metrics, t.customer_feedback
+    summary = {r.shift_time: r for r in windows.period_kpi_summary(om, sm, cf).collect()}
+    assert set(summary) == {r.shift_time for r in sm.select("shift_time").distinct().collect()}
+    for r in kpis.orders_by_period(om, sm).collect():
+        assert summary[r.shift_time].orders == r.order_count
+    for r in kpis.wait_time_by_period(om, sm).collect():
+        assert abs(summary[r.shift_time].avg_wait_time - r.avg_wait_time) < 1e-9
+    for r in kpis.feedback_orders_by_period(cf, om, sm).collect():
+        assert summary[r.shift_time].feedback_rows == r.order_count
+    for r in kpis.complaint_rate_by_period(cf, om, sm).collect():
+        assert abs(summary[r.shift_time].complaint_percentage - r.complaint_percentage) < 1e-9
