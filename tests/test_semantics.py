@@ -261,3 +261,29 @@ def test_period_summary_agrees_with_the_period_analyses(spark, data_root):
         assert summary[r.shift_time].feedback_rows == r.order_count
     for r in kpis.complaint_rate_by_period(cf, om, sm).collect():
         assert abs(summary[r.shift_time].complaint_percentage - r.complaint_percentage) < 1e-9
+
+
+def test_shift_load_ranks_by_orders_per_staff(spark):
+    from opsight.plans.bottlenecks import shift_load
+
+    sm = spark.createDataFrame(
+        [("S001", "Night", 2, "Mixed", "Low"), ("S002", "Day", 4, "Mixed", "Low"), ("S003", "Day", 0, "Mixed", "Low")], SM
+    )
+    # S001: 4 distinct orders / 2 staff = 2; S002: 4 / 4 = 1; S003 has no staff, so no ratio.
+    rows = [(o, s) for o, s in [(1, "S001"), (2, "S001"), (3, "S001"), (4, "S001"), (4, "S001"),
+                                (5, "S002"), (6, "S002"), (7, "S002"), (8, "S002"), (9, "S003")]]
+    om = spark.createDataFrame([(o, "a", 1, 10, s) for o, s in rows], OM)
+    got = [(r.shift_id, r.orders, r.orders_per_staff, r.load_rank) for r in shift_load(om, sm).collect()]
+    assert got == [("S001", 4, 2.0, 1), ("S002", 4, 1.0, 2), ("S003", 1, None, 3)]
+
+
+def test_layoff_waves_compare_with_the_trailing_months(spark):
+    import datetime
+
+    totals = {(2022, 1): 100, (2022, 2): 100, (2022, 3): 400, (2022, 5): 100, (2023, 4): 1000}
+    rows = [("c", "i", "US", "Seed", datetime.date(y, m, 1), n, None, None) for (y, m), n in totals.items()]
+    lo = spark.createDataFrame(rows, LO)
+    got = [(r.month, r.total_off, r.trailing_avg) for r in layoffs.layoff_waves(lo).collect()]
+    # March: 400 > 1.5 * mean(100, 100). May: 100 < 1.5 * 200. April 2023: trailing window holds
+    # May 2022 only (100), so 1000 is a wave. January has no earlier month.
+    assert got == [("2022-03", 400, 100.0), ("2023-04", 1000, 100.0)]
