@@ -9,7 +9,6 @@ from opsight.operators.joins import join_dimension, real_text, small_side
 
 OD_COLUMNS = ["order_details_id", "order_id", "order_date", "order_time", "item_id"]
 MI_COLUMNS = ["menu_item_id", "item_name", "category", "price"]
-OM_COLUMNS = ["order_id", "order_type", "prep_time", "wait_time", "shift_id"]
 
 
 def sales(od: DataFrame, mi: DataFrame) -> DataFrame:
