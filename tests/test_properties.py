@@ -1,4 +1,4 @@
-"""Property tests: the Spark parsers agree with a plain-Python reading of the same rules."""
+"""Property tests: the Spark parsers and exact rounding agree with plain-Python readings of the same rules."""
 
 from __future__ import annotations
 
@@ -67,3 +67,30 @@ def test_clock_times_match_python_reading(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "raw string")
     got = [r[0] for r in df.select(parse_clock_12h("raw")).collect()]
     assert got == [python_clock(v) for v in values]
+
+
+def python_half_up(num, den, places):
+    from fractions import Fraction
+
+    if den == 0:
+        return None
+    value = Fraction(num, den) * 10**places
+    sign = -1 if value < 0 else 1
+    q = int(abs(value) + Fraction(1, 2))  # floor(|x| + 1/2): halves go away from zero
+    return float(Fraction(sign * q, 10**places))
+
+
+big = st.integers(-(2**62), 2**62)
+small = st.integers(-1000, 1000)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.one_of(small, big), st.one_of(small.filter(bool), big.filter(bool))), min_size=1, max_size=40))
+def test_ratio_half_up_matches_exact_fractions(spark, pairs):
+    from pyspark.sql import functions as F
+
+    from opsight.functions.exact import ratio_half_up
+
+    df = spark.createDataFrame(pairs, "n long, d long")
+    got = [(r.p0, r.p2) for r in df.select(ratio_half_up("n", "d", 0).alias("p0"), ratio_half_up(F.col("n"), F.col("d"), 2).alias("p2")).collect()]
+    assert got == [(python_half_up(n, d, 0), python_half_up(n, d, 2)) for n, d in pairs]
