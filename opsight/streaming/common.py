@@ -44,8 +44,13 @@ def write_snapshot(batch: DataFrame, out_dir: str, batch_id: int) -> None:
     batch.write.parquet(path)
 
 
-def read_latest_snapshot(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
-    """The rows of one attempt of the newest snapshot under ``out_dir``; empty if none yet."""
+def read_latest_snapshot(
+    spark: SparkSession, out_dir: str, schema: StructType, before: int | None = None
+) -> DataFrame:
+    """The rows of one attempt of the newest snapshot under ``out_dir``; empty if none yet.
+
+    With ``before``, the newest snapshot of a batch earlier than ``before``.
+    """
     full = StructType(
         list(schema.fields) + [StructField(BATCH_COLUMN, LongType()), StructField(ATTEMPT_COLUMN, StringType())]
     )
@@ -55,6 +60,8 @@ def read_latest_snapshot(spark: SparkSession, out_dir: str, schema: StructType)
         if error.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], schema)
         raise
+    if before is not None:
+        snapshots = snapshots.where(F.col(BATCH_COLUMN) < before)
     latest = snapshots.agg(F.max(BATCH_COLUMN)).scalar()
     newest = snapshots.where(F.col(BATCH_COLUMN) == latest)
     attempt = newest.agg(F.min(ATTEMPT_COLUMN)).scalar()
