@@ -166,3 +166,23 @@ def test_revenue_stream_takes_late_lines_after_restart(spark, data_root):
     want = revenue_per_date(t.order_details, t.menu_items)
     assert first.count() <= got.count()
     assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+
+
+def test_replayed_complaint_batch_is_not_counted_twice(spark, data_root):
+    from opsight.streaming.common import read_latest_snapshot
+    from opsight.streaming.complaints import DAILY, _fold_batch
+
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    base = fresh_dir()
+    pairs_path = os.path.join(base, "pairs")
+    windows.order_dates(t.order_details).write.parquet(pairs_path)
+    out_dir = os.path.join(base, "snapshots")
+    first, second = t.customer_feedback.randomSplit([0.5, 0.5], seed=2)
+    fold = _fold_batch(pairs_path, out_dir)
+    fold(first, 0)
+    fold(second, 1)
+    once = sorted(read_latest_snapshot(spark, out_dir, DAILY).collect(), key=str)
+    fold(second, 1)  # the same batch again, as after a crash before its commit
+    again = sorted(read_latest_snapshot(spark, out_dir, DAILY).collect(), key=str)
+    want = windows.complaint_trend(t.customer_feedback, t.order_details).select("order_date", "daily_complaints")
+    assert once == again == sorted(want.collect(), key=str)
