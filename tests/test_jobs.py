@@ -186,3 +186,15 @@ def test_replayed_complaint_batch_is_not_counted_twice(spark, data_root):
     again = sorted(read_latest_snapshot(spark, out_dir, DAILY).collect(), key=str)
     want = windows.complaint_trend(t.customer_feedback, t.order_details).select("order_date", "daily_complaints")
     assert once == again == sorted(want.collect(), key=str)
+
+
+def test_replayed_order_line_batch_appends_nothing(spark, data_root):
+    from opsight.streaming.order_lines import _append_new_rows, read_order_lines
+
+    raw = read_table(spark, os.path.join(data_root, "odd"), "order_details")
+    target = os.path.join(fresh_dir(), "order_details")
+    write = _append_new_rows(target)
+    write(raw, 0)
+    first = read_order_lines(spark, target).count()
+    write(raw, 0)  # the same batch again, as after a crash before its commit
+    assert read_order_lines(spark, target).count() == first == type_order_lines(raw).distinct().count()
