@@ -36,13 +36,18 @@ def half_up_long(num: Column, den: Column, places: int) -> Column:
     return _signed(q, (num < 0) != (den < 0), places)
 
 
+def _floor_div_decimal(a: Column, b: Column) -> Column:
+    """floor(a / b) for non-negative decimal(38,0) values, exact and without a long result."""
+    return ((a - F.pmod(a, b)) / b).cast(_INT)
+
+
 def half_up_decimal(num: Column, den: Column, places: int) -> Column:
-    """num / den rounded half up on decimal(38,0): exact for any integral input."""
+    """num / den rounded half up on decimal(38,0): exact while the values fit 38 digits."""
     num = num.cast(_INT)
     den = den.cast(_INT)
     a = F.abs(num) * F.lit(10**places).cast(_INT)
     b = F.abs(den)
-    q = F.call_function("div", a * 2 + b, b * 2)
+    q = _floor_div_decimal(a * 2 + b, b * 2)
     return _signed(q, (num < 0) != (den < 0), places)
 
 

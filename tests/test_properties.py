@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime
 import re
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 
 from opsight.functions.datetime_text import parse_clock_12h, parse_us_date
@@ -86,6 +86,7 @@ small = st.integers(-1000, 1000)
 
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.tuples(st.one_of(small, big), st.one_of(small.filter(bool), big.filter(bool))), min_size=1, max_size=40))
+@example([(92_233_720_368_547_759, 1), (-(2**62), 3), (201, 200), (-1, 8)])  # a quotient beyond the long range
 def test_ratio_half_up_matches_exact_fractions(spark, pairs):
     from pyspark.sql import functions as F
 
