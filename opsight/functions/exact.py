@@ -54,7 +54,9 @@ def half_up_decimal(num: Column, den: Column, places: int) -> Column:
 def ratio_half_up(num, den, places: int) -> Column:
     """num / den rounded half up (away from zero) to ``places`` decimals, as double.
 
-    Both inputs must be integral. NULL if either is NULL or den is 0.
+    Both inputs must be integral. NULL if either is NULL or den is 0. The
+    rounding is exact; the returned double equals the rounded value exactly
+    while it has fewer than 2**53 units in its last place.
     """
     num = _col(num)
     den = _col(den)

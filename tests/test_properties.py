@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import math
 import re
 
 from hypothesis import HealthCheck, example, given, settings
@@ -94,4 +95,11 @@ def test_ratio_half_up_matches_exact_fractions(spark, pairs):
 
     df = spark.createDataFrame(pairs, "n long, d long")
     got = [(r.p0, r.p2) for r in df.select(ratio_half_up("n", "d", 0).alias("p0"), ratio_half_up(F.col("n"), F.col("d"), 2).alias("p2")).collect()]
-    assert got == [(python_half_up(n, d, 0), python_half_up(n, d, 2)) for n, d in pairs]
+    for (n, d), pair in zip(pairs, got):
+        for places, value in zip((0, 2), pair):
+            want = python_half_up(n, d, places)
+            if abs(want) * 10**places < 2**53:
+                assert value == want  # exact
+            else:
+                # Rounding is exact; beyond 2**53 units the conversion to double may differ by one ulp.
+                assert math.isclose(value, want, rel_tol=2**-52)
