@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsight.sources.sinks import run_folder, write_table
+
 # Stands for a missing id inside tasks, where a NULL would turn integers into floats.
 NO_ID = -(2**63)
 BLOCK_CHARS = 4_000_000
@@ -125,8 +127,13 @@ def original_id(column: str = "id") -> Column:
 
 
 def bucket_count(spark: SparkSession) -> int:
-    """Buckets for packed exchanges, in proportion to the shuffle partitions set for the data."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Buckets for packed exchanges: the shuffle partitions that the session sets for its data."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def chunk_count(spark: SparkSession) -> int:
+    """Chunks of documents that a task takes at a time, a few per shuffle partition."""
+    return 4 * bucket_count(spark)
 
 
 def chunk_of(column: str, chunks: int) -> Column:
@@ -156,3 +163,8 @@ def lengths(values: Iterable[bytes], width: int = 8) -> np.ndarray:
 
 def bucket_of(hashes: np.ndarray, count: int) -> np.ndarray:
     return ((hashes >> np.uint64(40)) % np.uint64(count)).astype(np.int64)
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` as a table in the cluster's shared folder: cuts its lineage and outlives executors."""
+    return write_table(df, run_folder(df.sparkSession, job))

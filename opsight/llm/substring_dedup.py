@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from opsight.llm.blocks import (
     bucket_count,
     bucket_of,
+    chunk_count,
     chunk_of,
     encoded,
     identified,
@@ -131,8 +132,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     loses its repeated passages. Texts shorter than the window stay whole; an empty table
     gives an empty one. Other columns are ignored.
     """
-    count = bucket_count(docs.sparkSession)
-    rows = identified(docs, id_col, text_col).withColumn("chunk", chunk_of("id", count))
+    count, chunks = bucket_count(docs.sparkSession), chunk_count(docs.sparkSession)
+    rows = identified(docs, id_col, text_col).withColumn("chunk", chunk_of("id", chunks))
 
     def read(part: pd.DataFrame):
         part = _sorted(part)
@@ -152,7 +153,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         chunk = np.repeat(offers["chunk"].to_numpy(), lengths(offers["hashes"]))
         _, which, times = np.unique(found, return_inverse=True, return_counts=True)
         again = times[which] > 1
-        return packed(chunk[again], count, hashes=found[again]).rename(columns={"bucket": "chunk"})
+        return packed(chunk[again], chunks, hashes=found[again]).rename(columns={"bucket": "chunk"})
 
     def windows(part: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
         if not len(part):
@@ -172,7 +173,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         chunk = np.repeat(offers["chunk"].to_numpy(), lengths(offers["hashes"]))
         order = np.lexsort((ids, found))
         again = order[1:][found[order[1:]] == found[order[:-1]]]
-        return packed(chunk[again], count, hashes=found[again]).rename(columns={"bucket": "chunk"})
+        return packed(chunk[again], chunks, hashes=found[again]).rename(columns={"bucket": "chunk"})
 
     def kept(part: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
         if not len(part):
