@@ -141,6 +141,11 @@ def chunk_of(column: str, chunks: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(chunks)).cast("int")
 
 
+def objects(values: Iterable) -> pd.Series:
+    """A column of texts or bytes, of the right type even without values."""
+    return pd.Series(list(values), dtype=object)
+
+
 def packed(bucket: np.ndarray, count: int, **columns: np.ndarray) -> pd.DataFrame:
     """One row per bucket in use, holding the bucket's values of each column as bytes."""
     order = np.argsort(bucket.astype(np.uint16 if count <= 1 << 16 else np.uint32), kind="stable")
@@ -149,7 +154,7 @@ def packed(bucket: np.ndarray, count: int, **columns: np.ndarray) -> pd.DataFram
     out: dict = {"bucket": used.astype(np.int32)}
     for name, values in columns.items():
         data, width = values[order].tobytes(), values.itemsize
-        out[name] = [data[a * width : b * width] for a, b in zip(begin.tolist(), end.tolist())]
+        out[name] = objects(data[a * width : b * width] for a, b in zip(begin.tolist(), end.tolist()))
     return pd.DataFrame(out)
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsight.llm.jaccard_join import similar_documents
+from opsight.llm.line_dedup import remove_repeated_lines
 from opsight.llm.substring_dedup import remove_repeats
 
 
@@ -17,3 +19,13 @@ def substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return remove_repeats(documents(spark, tables_dir)).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
     )
+
+
+def jaccard_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose five-word shingles have a Jaccard similarity of 0.8 or more."""
+    return similar_documents(documents(spark, tables_dir))
+
+
+def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the lines that resemble an earlier line of the corpus."""
+    return remove_repeated_lines(documents(spark, tables_dir))

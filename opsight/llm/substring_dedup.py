@@ -27,6 +27,7 @@ from opsight.llm.blocks import (
     identified,
     lengths,
     mix,
+    objects,
     original_id,
     packed,
     span_hashes,
@@ -157,7 +158,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def windows(part: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
         if not len(part):
-            return pd.DataFrame({"bucket": [], "hashes": [], "ids": [], "chunk": []})
+            nothing = np.zeros(0, np.int64)
+            return packed(nothing, count, hashes=nothing, ids=nothing).assign(chunk=0)
         chunk = part["chunk"].iloc[0]
         part, _, words, text = read(part)
         least, local = representatives(words.hashes, text, window)
@@ -177,7 +179,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def kept(part: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
         if not len(part):
-            return pd.DataFrame({"id": [], "text": [], "n_words": [], "n_removed": []})
+            return pd.DataFrame({"id": [], "text": objects([]), "n_words": [], "n_removed": []})
         part, texts, words, text = read(part)
         at = np.flatnonzero(_inside(text, window))
         found = window_hashes(words.hashes, window)[at]
