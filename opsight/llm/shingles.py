@@ -40,7 +40,8 @@ WIDTH = 5
 PERCENT = 80
 COUNTERS = 1 << 20
 SLICE = 1 << 14
-TILE = 2000
+TILE = 1000
+ENTRIES = 1 << 19
 
 EDGE = "a long, a_line int, b long, b_line int"
 
@@ -319,9 +320,14 @@ def tiled_links(members: DataFrame, texts: DataFrame, earlier_only: bool, percen
             width = end[low:high] - begin[low:high]
             if not width.sum():
                 continue
-            at = np.repeat(begin[low:high] - np.cumsum(width) + width, width) + np.arange(width.sum())
-            near, shared = np.unique(owner[at], return_counts=True)
-            near = near[shared * 100 >= (size[near] + high - low - shared) * percent]
+            shared = np.zeros(len(others), np.int64)
+            total = np.cumsum(width)
+            cuts = np.searchsorted(total, np.arange(ENTRIES, total[-1], ENTRIES)).tolist()
+            for x, y in zip([0, *cuts], [*cuts, len(width)]):
+                some = width[x:y]
+                at = np.repeat(begin[low + x : low + y] - np.cumsum(some) + some, some) + np.arange(some.sum())
+                shared += np.bincount(owner[at], minlength=len(others))
+            near = np.flatnonzero((shared > 0) & (shared * 100 >= (size + high - low - shared) * percent))
             if earlier_only:
                 mine = (queries["id"][k], queries["line"][k])
                 near = near[(ids[near] < mine[0]) | ((ids[near] == mine[0]) & (lines[near] < mine[1]))][:1]
