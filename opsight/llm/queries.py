@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsight.llm.blocks import written
 from opsight.llm.jaccard_join import similar_documents
 from opsight.llm.line_dedup import remove_repeated_lines
+from opsight.llm.packing import pack, token_pieces
 from opsight.llm.substring_dedup import remove_repeats
+from opsight.llm.token_counts import count_tokens
+
+TOKEN_LIMIT = 2048
+
+
+def tokenizer_file(name: str) -> str:
+    """A tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,3 +41,16 @@ def jaccard_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the lines that resemble an earlier line of the corpus."""
     return remove_repeated_lines(documents(spark, tables_dir))
+
+
+def sequence_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every document piece in sequences of 1024 tokens, with a checksum of its ids."""
+    pieces = token_pieces(documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.json"))
+    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return pack(written(digests, "pieces"), ["doc_id", "piece"])
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact token counts of whole texts, and which texts exceed 2048 tokens."""
+    counts = count_tokens(documents(spark, tables_dir), tokenizer_file("word_bpe_49k.json"))
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
