@@ -11,92 +11,109 @@ from __future__ import annotations
 
 import json
 import re
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 from opsight.llm.blocks import identified, objects, original_id
 from opsight.llm.packing import byte_letters
 
 END = "</w>"
-KEPT_WORDS = 200_000
+KEPT_WORDS = 500_000
 # How the tokenizer splits lower-case text into words; white space separates them.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
 
+SPACES = re.compile("[\t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+
+
+def normalized(text: str) -> str:
+    """``text`` composed and in lower case, with a space for each white space."""
+    # Lowering a whole text would give the last letter of a Greek word a form of its own.
+    return SPACES.sub(" ", unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+
+
 class PrefixCounter:
     """Counts tokens as the word-level BPE tokenizer in the JSON file at ``path`` does."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             parts = json.load(file)
-        merges = (m if isinstance(m, list) else m.split(" ") for m in parts["model"]["merges"])
-        self.rank = {tuple(m): k for k, m in enumerate(merges)}
-        self.vocabulary = set(parts["model"]["vocab"])
-        self.longest = max(len(t.removesuffix(END)) for t in self.vocabulary)
-        self.normalize = Tokenizer.from_file(path).normalizer.normalize_str
+        merges = [m if isinstance(m, list) else m.split(" ") for m in parts["model"]["merges"]]
+        made = {a + b for a, b in merges}
+        atoms = [t for t in parts["model"]["vocab"] if t not in made]
+        # Tokens are numbered in the order of their merges; what no merge makes comes first.
+        self.number = {t: k for k, t in enumerate(atoms)}
+        self.atoms = len(atoms)
+        self.halves = [(k, k) for k in range(self.atoms)]
+        self.joined = {}
+        for first, second in merges:
+            pair = self.number[first], self.number[second]
+            self.joined[pair] = self.number[first + second] = len(self.halves)
+            self.halves.append(pair)
+        self.closed = {t.removesuffix(END): k for t, k in self.number.items() if t.endswith(END)}
+        self.longest = max(map(len, self.closed.keys() | self.number.keys()))
         self.letters = byte_letters()
         specials = [re.escape(t["content"]) for t in parts["added_tokens"]]
         self.special = re.compile("(" + "|".join(specials) + ")") if specials else None
-        self.fits: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
-
-    def merged(self, symbols: list[str]) -> list[str]:
-        """The tokens that byte-pair encoding makes of ``symbols``."""
-        while len(symbols) > 1:
-            ranks = [self.rank.get(pair, len(self.rank)) for pair in zip(symbols, symbols[1:])]
-            least = min(ranks)
-            if least == len(self.rank):
+        self.states = {"": (-1, 0, 0)}
+
+    def follows(self, first: int, second: int) -> bool:
+        """Whether both tokens stay as they are next to each other.
+
+        Undoes their merges from the last one back. They would not stay if the parts that
+        touch could have merged before that.
+        """
+        limit = len(self.halves)
+        while self.joined.get((first, second), limit) >= limit:
+            if max(first, second) < self.atoms:
+                return True
+            if first > second:
+                limit, first = first, self.halves[first][1]
+            else:
+                # Of two equal merges the left one comes first.
+                limit, second = second + 1, self.halves[second][0]
+        return False
+
+    def prefix(self, letters: str) -> tuple[int, int, int]:
+        """For a prefix whose own prefixes are known: its last token and its count if the
+        word goes on, and its count if the word ends there."""
+        open_end = whole = None
+        for start in range(max(0, len(letters) - self.longest), len(letters)):
+            token, closed = self.number.get(letters[start:]), self.closed.get(letters[start:])
+            if token is None and closed is None:
+                continue
+            last, count, _ = self.states[letters[:start]]
+            if open_end is None and token is not None and (not start or self.follows(last, token)):
+                open_end = (token, count + 1)
+            if whole is None and closed is not None and (not start or self.follows(last, closed)):
+                whole = count + 1
+            if whole and open_end:
                 break
-            at = ranks.index(least)
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return symbols
-
-    def follows(self, first: str, second: str) -> bool:
-        """Whether both tokens stay as they are next to each other."""
-        pair = (first, second)
-        if pair not in self.fits:
-            if len(self.fits) > 4 * KEPT_WORDS:
-                self.fits.clear()
-            plain = second.removesuffix(END)
-            symbols = [*first, *plain]
-            if plain != second:
-                symbols[-1] += END
-            self.fits[pair] = self.merged(symbols) == [first, second]
-        return self.fits[pair]
-
-    def word_counts(self, word: str) -> list[int]:
-        """Tokens of each prefix of ``word`` that ends with a whole character."""
-        letters = "".join(self.letters[b] for b in word.encode("utf-8", "replace"))
-        last, count, whole = [""], [0], [0]
-        for end in range(1, len(letters) + 1):
-            open_end = closed = None
-            for start in range(max(0, end - self.longest), end):
-                token = letters[start:end]
-                before = last[start]
-                if open_end is None and token in self.vocabulary and (not start or self.follows(before, token)):
-                    open_end = (token, count[start] + 1)
-                if closed is None and token + END in self.vocabulary and (not start or self.follows(before, token + END)):
-                    closed = count[start] + 1
-                if open_end and closed:
-                    break
-            last.append(open_end[0])
-            count.append(open_end[1])
-            whole.append(closed)
-        ends = np.cumsum([len(c.encode("utf-8", "replace")) for c in word])
-        return [whole[e] for e in ends]
+        return (*open_end, whole)
 
     def changes(self, part: str) -> bytes:
         """By how much each character of ``part``, a text without spaces, changes the count."""
-        counts, before = [], 0
+        if len(self.states) > KEPT_WORDS:
+            self.states = {"": (-1, 0, 0)}
+        steps = bytearray()
         for word in SPLIT.findall(part):
-            counts += [before + n for n in self.word_counts(word)]
-            before = counts[-1]
-        return np.diff(counts, prepend=0).astype(np.int8).tobytes()
+            data = word.encode("utf-8", "replace")
+            letters, before, count = "".join([self.letters[b] for b in data]), 0, 0
+            for end in range(1, len(data) + 1):
+                head = letters[:end]
+                state = self.states.get(head)
+                if state is None:
+                    state = self.states[head] = self.prefix(head)
+                if end == len(data) or data[end] & 0xC0 != 0x80:
+                    before, count = count, state[2]
+                    steps.append((count - before) & 255)
+        return bytes(steps)
 
     def increments(self, text: str) -> bytes:
         """A signed byte for each character of the normalized text; their sum counts its tokens."""
@@ -111,14 +128,15 @@ class PrefixCounter:
         return self.plain(text)
 
     def plain(self, text: str) -> bytes:
-        parts = self.normalize(text).split(" ")
+        parts = normalized(text).split(" ")
         try:
             return b"\0".join(map(self.known.__getitem__, parts))
         except KeyError:
             if len(self.known) > KEPT_WORDS:
                 self.known.clear()
-            for part in set(parts) - self.known.keys():
-                self.known[part] = self.changes(part)
+            for part in parts:
+                if part not in self.known:
+                    self.known[part] = self.changes(part)
             return b"\0".join(map(self.known.__getitem__, parts))
 
 
@@ -139,7 +157,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
 
     Returns the id, ``n_bytes`` (UTF-8), ``n_tokens`` and ``increments``, from which
     ``prefix_tokens`` and ``longest_prefix`` answer questions about parts. Positions are
-    those of the normalized text: composed, in lower case, each white space one space.
+    those of the normalized text: composed, in lower case, with a space for each white space.
 
     A missing text is empty and has no tokens. Repeated rows and rows without an id are
     counted like others. An empty table gives an empty one. Other columns are ignored.
