@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsight.llm.blocks import written
+from opsight.llm.decontamination import leaks
 from opsight.llm.jaccard_join import similar_documents
 from opsight.llm.line_dedup import remove_repeated_lines
 from opsight.llm.packing import pack, token_pieces
+from opsight.llm.quality import scored
 from opsight.llm.substring_dedup import remove_repeats
 from opsight.llm.token_counts import count_tokens
 
@@ -45,7 +47,12 @@ def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every document piece in sequences of 1024 tokens, with a checksum of its ids."""
-    pieces = token_pieces(documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.json"))
+    return pack_tokens(documents(spark, tables_dir))
+
+
+def pack_tokens(docs: DataFrame) -> DataFrame:
+    """Places in sequences of 1024 tokens for all pieces of ``docs``."""
+    pieces = token_pieces(docs, tokenizer_file("byte_bpe_50k.json"))
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return pack(written(digests, "pieces"), ["doc_id", "piece"])
 
@@ -54,3 +61,13 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact token counts of whole texts, and which texts exceed 2048 tokens."""
     counts = count_tokens(documents(spark, tables_dir), tokenizer_file("word_bpe_49k.json"))
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def quality_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that the quality classifier keeps, with their scores."""
+    return scored(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet")).where("keep")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, also with other numbers, names or units."""
+    return leaks(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
