@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from opsight.llm.blocks import written
 from opsight.llm.decontamination import leaks
+from opsight.llm.embedding_dedup import near_duplicates
 from opsight.llm.jaccard_join import similar_documents
 from opsight.llm.line_dedup import remove_repeated_lines
 from opsight.llm.packing import pack, token_pieces
 from opsight.llm.quality import scored
+from opsight.llm.secrets import find_secrets
 from opsight.llm.substring_dedup import remove_repeats
 from opsight.llm.token_counts import count_tokens
 
@@ -71,3 +73,16 @@ def quality_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold benchmark items, also with other numbers, names or units."""
     return leaks(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
+def embedding_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings with a cosine of 0.95 or more to others, grouped."""
+    return near_duplicates(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+
+
+def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every text, with a digest of the spans that patterns alone give."""
+    found = find_secrets(documents(spark, tables_dir))
+    return found.select(
+        "doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"), "spans", "n_live"
+    )
