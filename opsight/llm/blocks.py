@@ -68,10 +68,11 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 
 @dataclass
 class Words:
-    """The words of some texts: a hash of each, and where each text's words begin."""
+    """The words of some texts: a hash and the last two bytes of each, and where each text's words begin."""
 
     hashes: np.ndarray
     first: np.ndarray
+    tails: np.ndarray
 
     @property
     def text_of(self) -> np.ndarray:
@@ -87,7 +88,8 @@ def split_words(texts: list[bytes], fold_case: bool = False) -> Words:
     edges = np.flatnonzero(np.diff(inside))
     starts, ends = edges[::2], edges[1::2]
     values = (_FOLDED if fold_case else _BYTE)[data]
-    return Words(span_hashes(values, starts, ends), np.searchsorted(starts, offsets))
+    tails = data[ends - 1].astype(np.uint16) << 8 | np.where(ends - starts > 1, data[ends - 2], 0)
+    return Words(span_hashes(values, starts, ends), np.searchsorted(starts, offsets), tails)
 
 
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:

@@ -11,6 +11,7 @@ from opsight.llm.blocks import written
 from opsight.llm.decontamination import leaks
 from opsight.llm.embedding_dedup import near_duplicates
 from opsight.llm.jaccard_join import similar_documents
+from opsight.llm.language_model import score_texts
 from opsight.llm.line_dedup import remove_repeated_lines
 from opsight.llm.packing import pack, token_pieces
 from opsight.llm.quality import scored
@@ -86,3 +87,8 @@ def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"), "spans", "n_live"
     )
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log10 probability of every text under a model learned from nine tenths of them."""
+    return score_texts(documents(spark, tables_dir))
