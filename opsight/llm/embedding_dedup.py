@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -21,12 +22,13 @@ from opsight.llm.components import components
 
 COSINE = 0.95
 MISSED = 0.01
-BUCKET = 16
+BUCKET = 128
 TILE = 1000
 # Standard errors that the bound of an estimate allows for.
 DEVIATIONS = 4.0
 
 
+@lru_cache(maxsize=4096)
 def rotation(size: int, seed: int) -> np.ndarray:
     """A random rotation of ``size`` dimensions, the same in every task."""
     return np.linalg.qr(np.random.default_rng(seed).standard_normal((size, size)))[0]
@@ -88,30 +90,27 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     placed = placed.withColumn("cross", F.expr("own != other")).withColumn("bucket", F.pmod("tile", F.lit(16 * bucket_count(spark))))
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
-        links, edges = [], []
-        for _, part in frame.groupby("tile"):
-            number, cross = int(part["round"].iloc[0]), bool(part["cross"].iloc[0])
-            part = part.sort_values("id").drop_duplicates("id")
-            x = np.stack([np.frombuffer(v) for v in part["vector"]])
-            codes = np.stack([np.frombuffer(c, np.int64) for c in part["codes"]])
-            ids, own = part["id"].to_numpy(), part["own"].to_numpy()
+        frame = frame.sort_values(["tile", "id"]).drop_duplicates(["tile", "id"])
+        ids, own, tile = (frame[c].to_numpy() for c in ("id", "own", "tile"))
+        number, cross = frame["round"].to_numpy(), frame["cross"].to_numpy()
+        begin = np.flatnonzero(np.append(True, tile[1:] != tile[:-1]))
+        ends, pairs = np.append(begin[1:], len(tile)), []
+        for low, high in zip(begin.tolist(), ends.tolist()):
+            x = np.frombuffer(b"".join(frame["vector"].iloc[low:high])).reshape(high - low, -1)
+            codes = np.frombuffer(b"".join(frame["codes"].iloc[low:high]), np.int64).reshape(high - low, -1)
             a, b = near_pairs(x, x, cosine)
-            fresh = (a < b) & ((own[a] != own[b]) if cross else True)
+            fresh = (a < b) & ((own[low + a] != own[low + b]) | ~cross[low])
             a, b = a[fresh], b[fresh]
             # A pair counts in the first round that brings it together.
-            for k in range(number):
-                fresh = codes[a, k] != codes[b, k]
-                a, b = a[fresh], b[fresh]
-            links.append(pd.DataFrame({"id": np.append(ids[a], ids[b])}).value_counts().reset_index(name="n"))
-            # Only the links counted here are edges; the forest of all tiles joins what they join.
-            edges.append(pd.DataFrame({"a": ids[a], "b": ids[b]}))
-        return pd.concat([
-            pd.concat(links).groupby("id", as_index=False)["n"].sum().assign(other=None),
-            _forest(pd.concat(edges)),
-        ])[["id", "n", "other"]].astype({"id": "int64", "n": "int64", "other": "Int64"})
+            earlier = (codes[a, : number[low]] == codes[b, : number[low]]).any(1)
+            pairs.append(np.stack([ids[low + a[~earlier]], ids[low + b[~earlier]]]))
+        first, second = np.concatenate(pairs, axis=1)
+        linked, times = np.unique(np.append(first, second), return_counts=True)
+        links = pd.DataFrame({"id": linked, "n": times, "other": linked})
+        return pd.concat([links, _forest(first, second)]).astype("int64")
 
     found = written(placed.groupBy("bucket").applyInPandas(compare, "id long, n long, other long"), "embeddings")
-    groups = components(found.where("other is not null").select(F.col("other").alias("a"), F.col("id").alias("b")))
+    groups = components(found.select(F.col("other").alias("a"), F.col("id").alias("b")))
     links = found.groupBy("id").agg(F.sum("n").alias("n_links"))
     return (
         rows.select("id")
@@ -122,8 +121,8 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     )
 
 
-def _forest(edges: pd.DataFrame) -> pd.DataFrame:
-    """One edge from each vector to the smallest it is connected with by ``edges``."""
+def _forest(first: np.ndarray, second: np.ndarray) -> pd.DataFrame:
+    """One edge from each vector to the smallest that these pairs connect it with."""
     parent: dict[int, int] = {}
 
     def root(x: int) -> int:
@@ -132,7 +131,7 @@ def _forest(edges: pd.DataFrame) -> pd.DataFrame:
             x = parent[x]
         return x
 
-    for a, b in zip(edges["a"].tolist(), edges["b"].tolist()):
+    for a, b in zip(first.tolist(), second.tolist()):
         a, b = sorted((root(a), root(b)))
         parent[b] = a
     pairs = [(x, 0, root(x)) for x in list(parent) if root(x) != x]
