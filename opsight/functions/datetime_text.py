@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-US_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
-CLOCK_12H_PATTERN = r"^([0-9]{1,2}):([0-5][0-9]):([0-5][0-9]) (AM|PM)$"
+US_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z"
+CLOCK_12H_PATTERN = r"^([0-9]{1,2}):([0-5][0-9]):([0-5][0-9]) (AM|PM)\z"
 
 # Two-digit years from this value up are read as 19YY, below it as 20YY.
 CENTURY_PIVOT = 70

@@ -5,35 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables (menu, shifts) are broadcast only below this many rows.
+# Dimension tables (menu, shifts) are broadcast only below both of these.
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-_checked: dict[tuple, bool] = {}
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes as text.
 
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than max_rows + 1.
-
-    The answer for a file-backed plan is remembered for the session, keyed on
-    the plan and its input file names, so reading the same dimension table
-    again costs no extra job. A table rewritten in place under the same file
-    names keeps its first answer until the process ends.
+    Reads no more than max_rows + 1 rows, anew each time, so a table that grows is noticed.
     """
-    files = tuple(sorted(df.inputFiles()))
-    key = (df.semanticHash(), files, max_rows) if files else None
-    if key is not None and key in _checked:
-        return _checked[key]
-    fits = df.limit(max_rows + 1).count() <= max_rows
-    if key is not None:
-        _checked[key] = fits
-    return fits
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    rows, total = df.limit(max_rows + 1).agg(F.count(F.lit(1)), size).first()
+    return rows <= max_rows and (total or 0) <= max_bytes
 
 
 def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast if its row count is checked to be small.
+    """``df`` marked for broadcast if its size is checked to be small.
 
-    Beyond the bound the hint is left off and Spark plans a shuffle join (or AQE
+    Beyond the bounds the hint is left off and Spark plans a shuffle join (or AQE
     re-plans from runtime statistics), so a dimension that grows never floods
     the executors' memory.
     """

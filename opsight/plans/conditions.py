@@ -12,7 +12,7 @@ from opsight.plans.sql_fragments import FEEDBACK_SHIFTS_FROM, REAL_COMPLAINT
 
 def wait_exceeds_prep(om: DataFrame, gap: int = 10) -> DataFrame:
     """Timing rows whose wait exceeds the prep time by more than ``gap`` minutes."""
-    return om.where((F.col("wait_time") - F.col("prep_time")) > gap).select("order_id", "prep_time", "wait_time")
+    return om.where((F.col("wait_time").cast("long") - F.col("prep_time")) > gap).select("order_id", "prep_time", "wait_time")
 
 
 def items_ordered_at_peak(

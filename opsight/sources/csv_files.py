@@ -1,13 +1,14 @@
 """Reading and writing CSV text with a header and a declared schema.
 
-``NULL`` (the word) marks a missing value, so an empty string survives a
-round trip as an empty string. Leading and trailing spaces are kept.
+``NULL`` (the word) marks a missing value. An empty text field, quoted or not, is an
+empty string. Leading and trailing spaces and line breaks inside quotes are kept.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from opsight.sources.schemas import MENU_ITEMS, STAFFING_METRICS
 
@@ -23,8 +24,21 @@ CSV_OPTIONS = {
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV files at ``path`` with ``schema``; rows that do not fit it fail the read."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    """Read CSV files at ``path`` with ``schema``.
+
+    A header with other names or another order fails the read, and so do rows with too many
+    or too few fields and values that their column's type cannot hold.
+    """
+    text = StructType([StructField(field.name, StringType()) for field in schema])
+    options = CSV_OPTIONS | {"nullValue": "", "emptyValue": "", "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
+    rows = spark.read.schema(text).options(**options).csv(path)
+
+    def typed(field: StructField):
+        value = F.coalesce(F.col(field.name), F.lit(""))
+        missing = value == "NULL" if field.dataType == StringType() else value.isin("NULL", "")
+        return F.when(~missing, value).cast(field.dataType).alias(field.name)
+
+    return rows.select(*[typed(field) for field in schema])
 
 
 def write_csv(df: DataFrame, path: str) -> None:
