@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from opsight.llm.blocks import blocks, encoded, identified, objects, split_words, unpacked, written
 
 # The classifier is fitted on at most this many labelled documents.
-LABELLED = 10_000
+LABELLED = 5_000
 PRIOR_WEIGHT = 50.0
 UPPER, DIGITS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789"
 SYMBOLS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
