@@ -13,6 +13,7 @@ import json
 import re
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -56,12 +57,16 @@ class PrefixCounter:
             self.joined[pair] = self.number[first + second] = len(self.halves)
             self.halves.append(pair)
         self.closed = {t.removesuffix(END): k for t, k in self.number.items() if t.endswith(END)}
-        self.longest = max(map(len, self.closed.keys() | self.number.keys()))
+        # Every ending of a token, with the tokens that it is itself inside and at the end of a word.
+        endings = {t[k:] for t in self.closed.keys() | self.number.keys() for k in range(len(t))}
+        self.endings = {t: (self.number.get(t), self.closed.get(t)) for t in endings}
         self.letters = byte_letters()
         specials = [re.escape(t["content"]) for t in parts["added_tokens"]]
         self.special = re.compile("(" + "|".join(specials) + ")") if specials else None
         self.known: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
         self.states = {"": (-1, 0, 0)}
+        self.fits: dict[tuple[int, int], bool] = {}
 
     def follows(self, first: int, second: int) -> bool:
         """Whether both tokens stay as they are next to each other.
@@ -80,18 +85,31 @@ class PrefixCounter:
                 limit, second = second + 1, self.halves[second][0]
         return False
 
+    def fit(self, first: int, second: int) -> bool:
+        """``follows``, remembered."""
+        known = self.fits.get((first, second))
+        if known is None:
+            if len(self.fits) > KEPT_WORDS:
+                self.fits.clear()
+            known = self.fits[first, second] = self.follows(first, second)
+        return known
+
     def prefix(self, letters: str) -> tuple[int, int, int]:
         """For a prefix whose own prefixes are known: its last token and its count if the
         word goes on, and its count if the word ends there."""
         open_end = whole = None
-        for start in range(max(0, len(letters) - self.longest), len(letters)):
-            token, closed = self.number.get(letters[start:]), self.closed.get(letters[start:])
-            if token is None and closed is None:
-                continue
+        tokens = []
+        for start in range(len(letters) - 1, -1, -1):
+            ending = self.endings.get(letters[start:])
+            if ending is None:
+                break
+            if ending != (None, None):
+                tokens.append((start, *ending))
+        for start, token, closed in reversed(tokens):
             last, count, _ = self.states[letters[:start]]
-            if open_end is None and token is not None and (not start or self.follows(last, token)):
+            if open_end is None and token is not None and (not start or self.fit(last, token)):
                 open_end = (token, count + 1)
-            if whole is None and closed is not None and (not start or self.follows(last, closed)):
+            if whole is None and closed is not None and (not start or self.fit(last, closed)):
                 whole = count + 1
             if whole and open_end:
                 break
@@ -99,20 +117,30 @@ class PrefixCounter:
 
     def changes(self, part: str) -> bytes:
         """By how much each character of ``part``, a text without spaces, changes the count."""
+        steps = []
+        for word in SPLIT.findall(part):
+            known = self.words.get(word)
+            if known is None:
+                if len(self.words) > KEPT_WORDS:
+                    self.words.clear()
+                known = self.words[word] = self.word_changes(word)
+            steps.append(known)
+        return b"".join(steps)
+
+    def word_changes(self, word: str) -> bytes:
         if len(self.states) > KEPT_WORDS:
             self.states = {"": (-1, 0, 0)}
         steps = bytearray()
-        for word in SPLIT.findall(part):
-            data = word.encode("utf-8", "replace")
-            letters, before, count = "".join([self.letters[b] for b in data]), 0, 0
-            for end in range(1, len(data) + 1):
-                head = letters[:end]
-                state = self.states.get(head)
-                if state is None:
-                    state = self.states[head] = self.prefix(head)
-                if end == len(data) or data[end] & 0xC0 != 0x80:
-                    before, count = count, state[2]
-                    steps.append((count - before) & 255)
+        data = word.encode("utf-8", "replace")
+        letters, before = "".join([self.letters[b] for b in data]), 0
+        for end in range(1, len(data) + 1):
+            head = letters[:end]
+            state = self.states.get(head)
+            if state is None:
+                state = self.states[head] = self.prefix(head)
+            if end == len(data) or data[end] & 0xC0 != 0x80:
+                steps.append((state[2] - before) & 255)
+                before = state[2]
         return bytes(steps)
 
     def increments(self, text: str) -> bytes:
@@ -140,6 +168,12 @@ class PrefixCounter:
             return b"\0".join(map(self.known.__getitem__, parts))
 
 
+@lru_cache(maxsize=1)
+def prefix_counter(path: str) -> PrefixCounter:
+    """The counter for a tokenizer, kept with the words it knows from one task to the next."""
+    return PrefixCounter(path)
+
+
 def prefix_tokens(increments: bytes, characters: int) -> int:
     """Tokens of the first ``characters`` characters."""
     return int(np.frombuffer(increments, np.int8)[:characters].sum(dtype=np.int64))
@@ -164,7 +198,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     """
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter = PrefixCounter(tokenizer)
+        counter = prefix_counter(tokenizer)
         for frame in frames:
             steps = [counter.increments(text) for text in frame["text"]]
             yield pd.DataFrame({
