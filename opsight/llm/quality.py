@@ -81,7 +81,11 @@ def trained(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, labe
     good = labels.where(F.col("quality").isNotNull() & F.col("toxic").isNotNull()).select(
         F.col("doc_id").cast("long").alias("id"), F.expr("quality = 1 and toxic = 0").cast("double").alias("good")
     )
-    sample = identified(docs, id_col, text_col).join(good, "id").orderBy(F.xxhash64("id")).limit(labelled)
+    # Only ids take part in the draw. The hash leaves a few more than wanted, whatever the number of labels.
+    draw = F.pmod(F.xxhash64("id"), F.lit(1 << 40))
+    share = 1.2 * (labelled + 100) / max(1, good.count())
+    drawn = good.where(draw < int(min(1.0, share) * (1 << 40))).orderBy(draw, "id", "good").limit(labelled)
+    sample = identified(docs, id_col, text_col).join(F.broadcast(drawn), "id")
 
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
