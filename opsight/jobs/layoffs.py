@@ -101,3 +101,8 @@ def top_companies_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 def layoff_waves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Months whose head count exceeds ``factor`` times the mean of the trailing months."""
     return layoffs.layoff_waves(read_table(spark, tables_dir, "layoffs"))
+
+
+def layoff_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each company's rounds of layoffs, numbered, with the days between them."""
+    return layoffs.layoff_rounds(read_table(spark, tables_dir, "layoffs"))

@@ -190,6 +190,25 @@ def layoff_waves(lo: DataFrame, factor: float = 1.5, trailing_months: int = 12)
     )
 
 
+def layoff_rounds(lo: DataFrame) -> DataFrame:
+    """Each company's rounds of layoffs in date order, with the days since the one before.
+
+    A round is all events of a company on one date; events without a date are left out. The
+    head count is NULL if no event of the round has one, and the running total skips it.
+    Events are summed before the window, which then holds one row per company and date.
+    """
+    rounds = lo.where(F.col("date").isNotNull()).groupBy("company", "date").agg(F.sum(LAID).alias("laid_off"))
+    in_order = Window.partitionBy("company").orderBy("date")
+    return rounds.select(
+        "company",
+        "date",
+        F.row_number().over(in_order).alias("round"),
+        F.date_diff("date", F.lag("date").over(in_order)).alias("days_since_last"),
+        "laid_off",
+        F.sum("laid_off").over(in_order).alias("laid_off_so_far"),
+    )
+
+
 def breakdown_dimensions() -> dict[str, Column]:
     """The six groupings of the layoff summary, as (name, key expression)."""
     return {
@@ -347,3 +366,12 @@ SELECT printf('%04d-%02d', y, mo) AS month, CAST(total_off AS BIGINT) AS total_o
        total_off / trailing_avg AS ratio
 FROM w WHERE total_off > 1.5 * trailing_avg ORDER BY month
 """
+
+LAYOFF_ROUNDS_SQL = """
+SELECT company, date, CAST(ROW_NUMBER() OVER w AS INTEGER) AS round,
+       CAST(date_diff('day', LAG(date) OVER w, date) AS INTEGER) AS days_since_last, laid_off,
+       CAST(SUM(laid_off) OVER w AS BIGINT) AS laid_off_so_far
+FROM (SELECT company, date, CAST(SUM(total_laid_off) AS BIGINT) AS laid_off
+      FROM layoffs WHERE date IS NOT NULL GROUP BY company, date)
+WINDOW w AS (PARTITION BY company ORDER BY date)
+"""

@@ -161,31 +161,31 @@ def orders_above_shift_average(om: DataFrame) -> DataFrame:
 def shift_scorecard(sm: DataFrame, om: DataFrame, cf: DataFrame) -> DataFrame:
     """Per shift: volume, mean wait and rating against the overall means, with verdicts.
 
-    Overall means come from om ⋈ cf without the staffing join. Verdicts compare
+    Overall means cover all rated orders, also those of unknown shifts. Verdicts compare
     the unrounded means exactly, as integer cross products.
+
+    Feedback is reduced to one row per order before the only large join. What remains is
+    one row per shift code, over which the overall sums are a window.
     """
-    timed = om.select("order_id", "wait_time", "shift_id").join(cf.select("order_id", "ratings"), "order_id")
-    overall = timed.agg(
-        F.sum("wait_time").alias("ow_s"),
-        F.count("wait_time").alias("ow_c"),
-        F.sum("ratings").alias("or_s"),
-        F.count("ratings").alias("or_c"),
+    rated = cf.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("ratings").alias("_ratings"), F.count("ratings").alias("_rated")
     )
-    per_shift = (
-        timed.join(small_side(sm.select("shift_id", "shift_time")), "shift_id")
-        .groupBy("shift_id", "shift_time")
+    per_code = (
+        om.select("order_id", "wait_time", "shift_id")
+        .join(rated, "order_id")
+        .groupBy("shift_id")
         .agg(
-            F.count(F.lit(1)).alias("total_orders"),
-            F.sum("wait_time").alias("w_s"),
-            F.count("wait_time").alias("w_c"),
-            F.sum("ratings").alias("r_s"),
-            F.count("ratings").alias("r_c"),
+            F.sum("_n").alias("total_orders"),
+            F.sum(F.col("wait_time") * F.col("_n")).alias("w_s"),
+            F.sum(F.when(F.col("wait_time").isNotNull(), F.col("_n")).otherwise(0)).alias("w_c"),
+            F.sum("_ratings").alias("r_s"),
+            F.sum("_rated").alias("r_c"),
         )
     )
-    # The overall sums and counts are one row of four numbers: fetch them once
-    # and use them as literals in the per-shift projection.
-    row = overall.first()
-    ow_s, ow_c, or_s, or_c = (F.lit(row[name]).cast("long") for name in ("ow_s", "ow_c", "or_s", "or_c"))
+    everything = Window.partitionBy()
+    totals = {f"o{name}": F.sum(name).over(everything) for name in ("w_s", "w_c", "r_s", "r_c")}
+    per_shift = per_code.withColumns(totals).join(small_side(sm.select("shift_id", "shift_time")), "shift_id")
+    ow_s, ow_c, or_s, or_c = (F.col(name) for name in totals)
 
     def above(s, c, os, oc):
         return (F.col(s).cast(_INT) * oc.cast(_INT)) > (os.cast(_INT) * F.col(c).cast(_INT))
@@ -241,17 +241,21 @@ def order_dates(od: DataFrame) -> DataFrame:
     return od.select("order_id", parse_us_date("order_date").alias("order_date")).distinct()
 
 
-def complaint_trend(cf: DataFrame, od: DataFrame) -> DataFrame:
-    """Daily and cumulative real complaints by order date, each complaint counted once per date."""
+def complaints_per_order_date(per_order: DataFrame, od: DataFrame) -> DataFrame:
+    """Daily and cumulative complaints, from counts ``_n`` per order (an order may have several)."""
     daily = (
-        complaints_per_order(cf)
-        .join(order_dates(od), "order_id")
+        per_order.join(order_dates(od), "order_id")
         .groupBy("order_date")
         .agg(F.sum("_n").cast("long").alias("daily_complaints"))
     )
     return with_cumulative_complaints(daily)
 
 
+def complaint_trend(cf: DataFrame, od: DataFrame) -> DataFrame:
+    """Daily and cumulative real complaints by order date, each complaint counted once per date."""
+    return complaints_per_order_date(complaints_per_order(cf), od)
+
+
 def wait_by_category(om: DataFrame, od: DataFrame, mi: DataFrame) -> DataFrame:
     """Mean wait per category over all matched lines, highest first (line-weighted)."""
     return (

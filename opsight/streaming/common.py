@@ -13,6 +13,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 BATCH_COLUMN = "batch_id"
 ATTEMPT_COLUMN = "attempt"
+_RECORD = StructType([StructField(BATCH_COLUMN, LongType()), StructField(ATTEMPT_COLUMN, StringType())])
 
 
 def file_stream(
@@ -33,36 +34,53 @@ def drain(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query failed: {error}")
 
 
-def write_snapshot(batch: DataFrame, out_dir: str, batch_id: int) -> None:
-    """Write the complete result of one micro-batch as a new snapshot folder.
+def write_batch(batch: DataFrame, out_dir: str, batch_id: int) -> None:
+    """Write the result of one micro-batch under ``out_dir`` and then record it as complete.
 
-    Every attempt writes its own folder, so nothing is overwritten or removed;
-    a replayed batch recomputes the same rows, so any attempt of a batch can
-    be read.
+    Every attempt writes its own folder, so nothing is overwritten or removed. Readers
+    take only recorded attempts, so one that a crash left unfinished is never read. A
+    replayed batch writes the same rows again; any one of its recorded attempts will do.
     """
-    path = os.path.join(out_dir, f"{BATCH_COLUMN}={batch_id}", f"{ATTEMPT_COLUMN}={uuid.uuid4().hex}")
-    batch.write.parquet(path)
+    attempt = uuid.uuid4().hex
+    batch.write.parquet(_attempt_path(out_dir, batch_id, attempt))
+    record = batch.sparkSession.range(1).select(
+        F.lit(batch_id).cast("long").alias(BATCH_COLUMN), F.lit(attempt).alias(ATTEMPT_COLUMN)
+    )
+    record.write.mode("append").parquet(_records_path(out_dir))
 
 
-def read_latest_snapshot(
-    spark: SparkSession, out_dir: str, schema: StructType, before: int | None = None
-) -> DataFrame:
-    """The rows of one attempt of the newest snapshot under ``out_dir``; empty if none yet.
+def _attempt_path(out_dir: str, batch_id: int, attempt: str) -> str:
+    return os.path.join(out_dir, "rows", f"{BATCH_COLUMN}={batch_id}", f"{ATTEMPT_COLUMN}={attempt}")
 
-    With ``before``, the newest snapshot of a batch earlier than ``before``.
-    """
-    full = StructType(
-        list(schema.fields) + [StructField(BATCH_COLUMN, LongType()), StructField(ATTEMPT_COLUMN, StringType())]
-    )
+
+def _records_path(out_dir: str) -> str:
+    return os.path.join(out_dir, "complete")
+
+
+def _complete_attempts(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """One recorded attempt of each batch, or None before the first."""
     try:
-        snapshots = spark.read.schema(full).parquet(out_dir)
+        records = spark.read.schema(_RECORD).parquet(_records_path(out_dir))
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
-            return spark.createDataFrame([], schema)
+            return None
         raise
-    if before is not None:
-        snapshots = snapshots.where(F.col(BATCH_COLUMN) < before)
-    latest = snapshots.agg(F.max(BATCH_COLUMN)).scalar()
-    newest = snapshots.where(F.col(BATCH_COLUMN) == latest)
-    attempt = newest.agg(F.min(ATTEMPT_COLUMN)).scalar()
-    return newest.where(F.col(ATTEMPT_COLUMN) == attempt).drop(BATCH_COLUMN, ATTEMPT_COLUMN)
+    return records.groupBy(BATCH_COLUMN).agg(F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
+
+
+def read_latest_batch(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
+    """The rows of the newest complete batch under ``out_dir``; empty if there is none yet."""
+    attempts = _complete_attempts(spark, out_dir)
+    newest = attempts.orderBy(F.desc(BATCH_COLUMN)).first() if attempts else None
+    if newest is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(_attempt_path(out_dir, *newest))
+
+
+def read_all_batches(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
+    """The rows of every complete batch under ``out_dir``, each batch once."""
+    attempts = _complete_attempts(spark, out_dir)
+    if attempts is None:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(StructType([*schema.fields, *_RECORD.fields])).parquet(os.path.join(out_dir, "rows"))
+    return rows.join(attempts, [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi").select(schema.names)

@@ -3,53 +3,25 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from opsight.operators.joins import real_text, small_side
-from opsight.plans.windows import COMPLAINT_TREND_SQL, order_dates, with_cumulative_complaints
+from opsight.plans.windows import COMPLAINT_TREND_SQL, complaints_per_order, complaints_per_order_date
 from opsight.sources.schemas import CUSTOMER_FEEDBACK
-from opsight.sources.sinks import write_table
-from opsight.streaming.common import drain, file_stream, read_latest_snapshot, write_snapshot
+from opsight.streaming.common import drain, file_stream, read_all_batches, write_batch
 
+PER_ORDER = StructType([StructField("order_id", LongType()), StructField("_n", LongType())])
 
-DAILY = StructType([StructField("order_date", DateType()), StructField("daily_complaints", LongType())])
 
+def store_complaints(batch: DataFrame, out_dir: str, batch_id: int) -> None:
+    """Keep the real complaints per order of one micro-batch."""
+    write_batch(complaints_per_order(batch), out_dir, batch_id)
 
-def complaints_per_date(feedback: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Real complaints per order date: feedback joined to distinct (order_id, order_date) pairs.
 
-    Feedback is counted per order first. That count is small for a
-    micro-batch and is broadcast when its size is checked, so the large
-    pairs table is scanned rather than shuffled.
-    """
-    counts = feedback.where(real_text("complaint_type")).groupBy("order_id").agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        pairs.join(small_side(counts), "order_id")
-        .groupBy("order_date")
-        .agg(F.sum("_n").cast("long").alias("daily_complaints"))
-    )
-
-
-def _fold_batch(pairs_path: str, out_dir: str):
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        pairs = spark.read.parquet(pairs_path)
-        deltas = complaints_per_date(batch, pairs)
-        # A replayed batch starts again from the snapshot before it, so it
-        # never counts its own rows twice.
-        previous = read_latest_snapshot(spark, out_dir, DAILY, before=batch_id)
-        merged = (
-            previous.unionByName(deltas)
-            .groupBy("order_date")
-            .agg(F.sum("daily_complaints").cast("long").alias("daily_complaints"))
-        )
-        write_snapshot(merged, out_dir, batch_id)
-
-    return fold
+def stored_trend(spark: SparkSession, out_dir: str, od: DataFrame) -> DataFrame:
+    """Daily and cumulative complaints over all stored batches, by the order dates known now."""
+    return complaints_per_order_date(read_all_batches(spark, out_dir, PER_ORDER), od)
 
 
 def complaint_trend_stream(
@@ -61,26 +33,21 @@ def complaint_trend_stream(
 ) -> DataFrame:
     """Drain feedback files from ``landing_dir``; return daily and cumulative complaints.
 
-    Each micro-batch adds its complaints per date to the previous batch's
-    per-date table (one row per date, bounded by the calendar) and writes the
-    result as a new snapshot. Rerunning with the same ``work_dir`` resumes from
-    the checkpoint and folds in only the files that arrived since, late
-    feedback included. The lines' distinct (order, date) pairs are written
-    once per run under ``work_dir``, so each batch reads a stored table
-    instead of re-deriving it.
+    Each micro-batch stores its complaints per order and reads nothing else. The order
+    dates are joined once, when the stream is drained, so a complaint also counts if the
+    lines of its order arrive after it. Rerunning with the same ``work_dir`` resumes from
+    the checkpoint and adds only the files that arrived since, late feedback included.
     """
-    pairs_path = os.path.join(work_dir, f"order_dates-{uuid.uuid4().hex[:12]}")
-    write_table(order_dates(od), pairs_path)
-    out_dir = os.path.join(work_dir, "snapshots")
+    out_dir = os.path.join(work_dir, "complaints")
     feedback = file_stream(spark, landing_dir, CUSTOMER_FEEDBACK, max_files_per_trigger)
     query = (
-        feedback.writeStream.foreachBatch(_fold_batch(pairs_path, out_dir))
+        feedback.writeStream.foreachBatch(lambda batch, batch_id: store_complaints(batch, out_dir, batch_id))
         .option("checkpointLocation", os.path.join(work_dir, "_checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
     drain(query)
-    return with_cumulative_complaints(read_latest_snapshot(spark, out_dir, DAILY))
+    return stored_trend(spark, out_dir, od)
 
 
 # Reference statement (DuckDB): the batch complaint trend over the whole feedback table.

@@ -14,14 +14,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from opsight.streaming.common import drain, read_latest_snapshot, write_snapshot
+from opsight.streaming.common import drain, read_latest_batch, write_batch
 
 
 def start_snapshot_query(per_date: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
     """Run a streaming aggregation over all available input, writing complete snapshots."""
     return (
         per_date.writeStream.outputMode("complete")
-        .foreachBatch(lambda batch, batch_id: write_snapshot(batch, out_dir, batch_id))
+        .foreachBatch(lambda batch, batch_id: write_batch(batch, out_dir, batch_id))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -32,4 +32,4 @@ def run_snapshot_report(spark: SparkSession, per_date: DataFrame, work_dir: str)
     """Drain the stream into snapshots under ``work_dir`` and return the newest snapshot."""
     out_dir = os.path.join(work_dir, "snapshots")
     drain(start_snapshot_query(per_date, out_dir, os.path.join(work_dir, "_checkpoint")))
-    return read_latest_snapshot(spark, out_dir, per_date.schema)
+    return read_latest_batch(spark, out_dir, per_date.schema)

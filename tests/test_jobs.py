@@ -169,25 +169,47 @@ def test_revenue_stream_takes_late_lines_after_restart(spark, data_root):
 
 
 def test_replayed_complaint_batch_is_not_counted_twice(spark, data_root):
-    from opsight.streaming.common import read_latest_snapshot
-    from opsight.streaming.complaints import DAILY, _fold_batch
+    from opsight.streaming.complaints import store_complaints, stored_trend
 
     t = Tables(spark, os.path.join(data_root, "sf0.001"))
-    base = fresh_dir()
-    pairs_path = os.path.join(base, "pairs")
-    windows.order_dates(t.order_details).write.parquet(pairs_path)
-    out_dir = os.path.join(base, "snapshots")
+    out_dir = os.path.join(fresh_dir(), "complaints")
     first, second = t.customer_feedback.randomSplit([0.5, 0.5], seed=2)
-    fold = _fold_batch(pairs_path, out_dir)
-    fold(first, 0)
-    fold(second, 1)
-    once = sorted(read_latest_snapshot(spark, out_dir, DAILY).collect(), key=str)
-    fold(second, 1)  # the same batch again, as after a crash before its commit
-    again = sorted(read_latest_snapshot(spark, out_dir, DAILY).collect(), key=str)
-    want = windows.complaint_trend(t.customer_feedback, t.order_details).select("order_date", "daily_complaints")
+    store_complaints(first, out_dir, 0)
+    store_complaints(second, out_dir, 1)
+    once = sorted(stored_trend(spark, out_dir, t.order_details).collect(), key=str)
+    store_complaints(second, out_dir, 1)  # the same batch again, as after a crash before its commit
+    again = sorted(stored_trend(spark, out_dir, t.order_details).collect(), key=str)
+    want = windows.complaint_trend(t.customer_feedback, t.order_details)
     assert once == again == sorted(want.collect(), key=str)
 
 
+def test_unfinished_attempts_are_never_read(spark):
+    from opsight.streaming.common import _attempt_path, read_all_batches, read_latest_batch, write_batch
+
+    out_dir = os.path.join(fresh_dir(), "out")
+    rows = spark.range(3)
+    partial = rows.where("id = 0")
+    assert read_latest_batch(spark, out_dir, rows.schema).count() == 0
+    # Named to sort before any real attempt; the second batch has nothing but a partial one.
+    partial.write.parquet(_attempt_path(out_dir, 0, "0"))
+    partial.write.parquet(_attempt_path(out_dir, 1, "0"))
+    assert read_all_batches(spark, out_dir, rows.schema).count() == 0
+    write_batch(rows, out_dir, 0)
+    assert sorted(r.id for r in read_latest_batch(spark, out_dir, rows.schema).collect()) == [0, 1, 2]
+    assert sorted(r.id for r in read_all_batches(spark, out_dir, rows.schema).collect()) == [0, 1, 2]
+
+
+def test_complaints_count_when_their_order_lines_arrive_later(spark, data_root):
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    base = fresh_dir()
+    landing, work = os.path.join(base, "landing"), os.path.join(base, "work")
+    t.customer_feedback.write.parquet(landing)
+    assert complaint_trend_stream(spark, landing, t.order_details.limit(0), work).count() == 0
+    got = complaint_trend_stream(spark, landing, t.order_details, work)
+    want = windows.complaint_trend(t.customer_feedback, t.order_details)
+    assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+
+
 def test_replayed_order_line_batch_appends_nothing(spark, data_root):
     from opsight.streaming.order_lines import _append_new_rows, read_order_lines
 

@@ -108,6 +108,7 @@ CASES = [
     ("hourly_order_profile", bottlenecks.HOURLY_ORDER_PROFILE_SQL, ["hour"]),
     ("shift_load", bottlenecks.SHIFT_LOAD_SQL, ["load_rank", "shift_id"]),
     ("layoff_waves", layoffs.LAYOFF_WAVES_SQL, ["month"]),
+    ("layoff_rounds", layoffs.LAYOFF_ROUNDS_SQL, None),
     ("complaint_rate_by_item", bottlenecks.COMPLAINT_RATE_BY_ITEM_SQL, ["complaint_percentage"]),
 ]
 
