@@ -9,8 +9,7 @@ a bounded summary crosses buckets:
 * lags recompute the first rows of every bucket from the few edge rows of
   all buckets (at most ``2 * lags`` rows per bucket).
 
-Buckets are cut at approximate percentiles of the key, fetched once with
-one small aggregate and then used as literals: buckets hold similar numbers
+Buckets are cut at approximate percentiles of the key, fetched once and then used as literals: buckets hold similar numbers
 of rows however the keys cluster, and the assignment is a pure function of
 those literals, so it survives task retries. Any cut points give correct
 results (buckets only need to be contiguous and ordered), so callers may take
@@ -35,56 +34,39 @@ def default_buckets(spark: SparkSession) -> int:
 
 
 def key_cuts(df: DataFrame, key: str, buckets: int) -> list[int]:
-    """Sorted, distinct cut points splitting integral ``key`` into about ``buckets`` parts."""
+    """Sorted, distinct cut points splitting integral ``key`` into about ``buckets`` parts.
+
+    Percentiles are taken within hash groups of the key, one per shuffle partition, so that
+    no task merges the summaries of the whole table. The median over the groups is the cut.
+    """
     if buckets <= 1:
         return []
-    probs = [i / buckets for i in range(1, buckets)]
-    row = df.agg(F.percentile_approx(F.col(key).cast("long"), probs, max(10_000, 10 * buckets))).first()
-    return sorted({int(v) for v in (row[0] or [])})
-
-
-def _bucket_of(key: Column, cuts: list[int], lo: int, hi: int) -> Column:
-    """Number of cut points <= key, as a balanced tree of comparisons over cuts[lo:hi]."""
-    if lo >= hi:
-        return F.lit(lo).cast("long")
-    mid = (lo + hi) // 2
-    return F.when(key < F.lit(cuts[mid]), _bucket_of(key, cuts, lo, mid)).otherwise(
-        _bucket_of(key, cuts, mid + 1, hi)
+    groups = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    value, shares = F.col(key).cast("long"), [i / buckets for i in range(1, buckets)]
+    per_group = df.groupBy(F.pmod(F.xxhash64(value), F.lit(groups)).alias("_group")).agg(
+        F.percentile_approx(value, shares, 10 * buckets).alias("_cuts")
     )
+    cuts = per_group.select(F.posexplode("_cuts").alias("_place", "_cut")).groupBy("_place")
+    return sorted({row[1] for row in cuts.agg(F.percentile_approx("_cut", 0.5)).collect()})
 
 
-# Up to this many cut points the bucket is a tree of comparisons compiled into
-# the query; beyond it, a binary search over the cut points (Spark ML's Bucketizer).
-TREE_MAX_CUTS = 255
-
-
-def _searched_bucket(df: DataFrame, key: str, cuts: list[int]) -> DataFrame:
-    """Bucket by binary search over ``cuts`` compared as doubles.
+def with_range_bucket(df: DataFrame, key: str, buckets: int, cuts: list[int] | None = None) -> DataFrame:
+    """Add ``_bucket``: contiguous key ranges numbered 0.. in key order; NULL key is -1.
 
-    Converting longs to doubles preserves order (ties at most merge neighbours),
-    so buckets stay contiguous and ordered, which is all the callers need.
+    ``cuts`` are cut points; they default to percentiles of the key in ``df``. A binary
+    search finds the bucket, comparing as doubles. Turning longs into doubles keeps their
+    order (ties at most merge neighbours), so buckets stay contiguous and ordered.
     """
     from pyspark.ml.feature import Bucketizer
 
-    splits = [float("-inf")] + sorted({float(c) for c in cuts}) + [float("inf")]
+    cuts = key_cuts(df, key, buckets) if cuts is None else cuts
+    splits = [float("-inf"), *sorted({float(c) for c in cuts} or {0.0}), float("inf")]
     staged = df.withColumn("_key_double", F.coalesce(F.col(key).cast("double"), F.lit(0.0)))
     searched = Bucketizer(splits=splits, inputCol="_key_double", outputCol="_searched").transform(staged)
     bucket = F.when(F.col(key).isNull(), F.lit(-1).cast("long")).otherwise(F.col("_searched").cast("long"))
     return searched.withColumn(_BUCKET, bucket).drop("_key_double", "_searched")
 
 
-def with_range_bucket(df: DataFrame, key: str, buckets: int, cuts: list[int] | None = None) -> DataFrame:
-    """Add ``_bucket``: contiguous key ranges numbered 0.. in key order; NULL key is -1.
-
-    ``cuts`` are sorted cut points; they default to percentiles of the key in ``df``.
-    """
-    cuts = key_cuts(df, key, buckets) if cuts is None else sorted(set(cuts))
-    if len(cuts) > TREE_MAX_CUTS:
-        return _searched_bucket(df, key, cuts)
-    k = F.col(key).cast("long")
-    return df.withColumn(_BUCKET, F.when(k.isNull(), F.lit(-1).cast("long")).otherwise(_bucket_of(k, cuts, 0, len(cuts))))
-
-
 def running_sum(
     df: DataFrame,
     key: str,

@@ -78,15 +78,14 @@ def test_clustered_keys_still_fill_buckets_evenly(spark):
     assert max(sizes) <= 3 * len(keys) / 32
 
 
-def test_many_cut_points_use_the_searched_assignment(spark):
-    from opsight.operators.ordered import TREE_MAX_CUTS, with_range_bucket
+def test_many_cut_points_keep_buckets_in_key_order(spark):
+    from opsight.operators.ordered import with_range_bucket
 
     keys = list(range(0, 20_000, 3)) + [2**62, 2**62 + 1, -(2**62)]
     df = spark.createDataFrame([(k,) for k in keys] + [(None,)], "k long")
     cuts = list(range(0, 20_000, 7))
-    assert len(cuts) > TREE_MAX_CUTS
     rows = sorted(with_range_bucket(df, "k", 0, cuts).collect(), key=lambda r: (r.k is not None, r.k or 0))
     assert rows[0].k is None and rows[0]["_bucket"] == -1
     buckets = [r["_bucket"] for r in rows[1:]]
     assert buckets == sorted(buckets)  # contiguous and ordered with the key
-    assert len(set(buckets)) > TREE_MAX_CUTS
+    assert len(set(buckets)) > 2000
