@@ -66,8 +66,8 @@ def items(frame: pd.DataFrame, by_line: bool) -> tuple[np.ndarray, np.ndarray, l
     return np.repeat(ids, count), line.astype(np.int32), [line for s in split for line in s]
 
 
-def shingle_sets(words: Words, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingles of every item and the item each belongs to, sorted by both.
+def shingles(words: Words, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray]:
+    """Every shingle of every item, repeats included, and the item each belongs to.
 
     An item with fewer words than ``width`` has one shingle, its whole sequence.
     """
@@ -78,14 +78,26 @@ def shingle_sets(words: Words, width: int = WIDTH) -> tuple[np.ndarray, np.ndarr
     short = np.flatnonzero((size > 0) & (size < width))
     ends = words.first[short + 1]
     found = np.append(found[whole], mix(span_hashes(words.hashes, words.first[short], ends)))
-    item = np.append(item[: len(whole)][whole], short)
-    order = np.lexsort((found, item))
+    return found, np.append(item[: len(whole)][whole], short)
+
+
+def distinct(found: np.ndarray, item: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each item's distinct values, sorted by item and value."""
+    order = np.argsort(found)
+    # Numbers of 16 bits are sorted by radix.
+    few = item[order].astype(np.uint16 if item.max(initial=0) < 1 << 16 else np.int64)
+    order = order[np.argsort(few, kind="stable")]
     found, item = found[order], item[order]
     new = np.ones(len(found), bool)
     new[1:] = (found[1:] != found[:-1]) | (item[1:] != item[:-1])
     return found[new], item[new]
 
 
+def shingle_sets(words: Words, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of every item and the item each belongs to, sorted by both."""
+    return distinct(*shingles(words, width))
+
+
 def rarity(rows: DataFrame, by_line: bool) -> np.ndarray:
     """How common each shingle is in the whole corpus, as powers of two by hash.
 
@@ -97,7 +109,7 @@ def rarity(rows: DataFrame, by_line: bool) -> np.ndarray:
         total = np.zeros(COUNTERS, np.int64)
         for frame in frames:
             for part in blocks(frame):
-                found, _ = shingle_sets(split_words(items(part, by_line)[2], fold_case=True))
+                found, _ = shingles(split_words(items(part, by_line)[2], fold_case=True))
                 total += np.bincount((found % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
         if total.any():
             share = TaskContext.get().partitionId() % 64
@@ -116,16 +128,14 @@ def rarity(rows: DataFrame, by_line: bool) -> np.ndarray:
     return total
 
 
-def by_rarity(found: np.ndarray, item: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each set's shingles with the rarest first, and each one's place in its set.
+def by_rarity(found: np.ndarray, item: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each item's distinct shingles with the rarest first, the item, and each one's place in its set.
 
     The upper bits of a shingle become its frequency class, so that plain order is rarity.
     """
     kind = common[(found % np.uint64(COUNTERS)).astype(np.int64)].astype(np.uint64)
-    found = (kind << np.uint64(58)) | (found >> np.uint64(6))
-    found = found[np.lexsort((found, item))]
-    place = np.arange(len(item)) - np.searchsorted(item, item)
-    return found, place
+    found, item = distinct((kind << np.uint64(58)) | (found >> np.uint64(6)), item)
+    return found, item, np.arange(len(item)) - np.searchsorted(item, item)
 
 
 def prefix_length(size: np.ndarray, percent: int = PERCENT) -> np.ndarray:
@@ -168,10 +178,9 @@ def candidate_edges(rows: DataFrame, by_line: bool, signatures: Callable, common
         for frame in frames:
             for part in blocks(frame):
                 ids, line, texts = items(part, by_line)
-                found, item = shingle_sets(split_words(texts, fold_case=True))
+                found, item, place = by_rarity(*shingles(split_words(texts, fold_case=True)), common)
                 if not len(found):
                     continue
-                found, place = by_rarity(found, item, common)
                 size = np.bincount(item, minlength=len(ids)).astype(np.int32)
                 spread = np.bincount(item, (found >> np.uint64(58)).astype(float), len(ids)) / np.maximum(size, 1)
                 signature, at = signatures(found, item, place, size)
@@ -200,7 +209,7 @@ def candidate_edges(rows: DataFrame, by_line: bool, signatures: Callable, common
         home = mix(edges["b"].to_numpy().astype(np.uint64)) % np.uint64(chunks)
         return packed(home, chunks, **{c: edges[c].to_numpy() for c in edges})
 
-    def distinct(frame: pd.DataFrame) -> pd.DataFrame:
+    def unique_edges(frame: pd.DataFrame) -> pd.DataFrame:
         kinds = {"a": np.int64, "a_line": np.int32, "b": np.int64, "b_line": np.int32}
         return pd.DataFrame({c: unpacked(frame[c], k) for c, k in kinds.items()}).drop_duplicates()
 
@@ -209,7 +218,7 @@ def candidate_edges(rows: DataFrame, by_line: bool, signatures: Callable, common
         .groupBy("bucket")
         .applyInPandas(lead, "bucket int, a binary, a_line binary, b binary, b_line binary")
         .groupBy("bucket")
-        .applyInPandas(distinct, EDGE)
+        .applyInPandas(unique_edges, EDGE)
     )
     return written(_as_edges(edges), "candidates")
 
