@@ -19,7 +19,7 @@ from opsight.sources.sinks import run_folder, write_table
 
 # Stands for a missing id inside tasks, where a NULL would turn integers into floats.
 NO_ID = -(2**63)
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 1_000_000
 # Values that are hashed at a time: few enough to stay in a processor's cache.
 SEGMENT = 1 << 17
 
