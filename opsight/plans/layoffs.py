@@ -165,9 +165,9 @@ def layoff_waves(lo: DataFrame, factor: float = 1.5, trailing_months: int = 12)
     """Months whose head count exceeds ``factor`` times the mean of the trailing months.
 
     The trailing window covers the ``trailing_months`` calendar months before
-    each month; months without events are not in the table and do not count
-    toward the mean. Months with no earlier month in the window have no
-    baseline and are left out. One row per month: the window runs over a
+    each month, from the first month with a head count on. Quiet months count as
+    0. The first month has no baseline and is left out; ``ratio`` is NULL after a
+    wholly quiet window. One row per month: the window runs over a
     calendar-bounded table.
     """
     monthly = (
@@ -178,13 +178,14 @@ def layoff_waves(lo: DataFrame, factor: float = 1.5, trailing_months: int = 12)
     )
     trailing = Window.orderBy("_index").rangeBetween(-trailing_months, -1)
     return (
-        monthly.withColumn("trailing_avg", F.avg("total_off").over(trailing))
+        monthly.withColumn("_months", F.least(F.lit(trailing_months), F.col("_index") - F.min("_index").over(Window.orderBy("_index"))))
+        .withColumn("trailing_avg", F.coalesce(F.sum("total_off").over(trailing), F.lit(0)) / F.nullif("_months", F.lit(0)))
         .where(F.col("total_off") > F.lit(factor) * F.col("trailing_avg"))
         .select(
             F.format_string("%04d-%02d", "_y", "_m").alias("month"),
             "total_off",
             "trailing_avg",
-            (F.col("total_off") / F.col("trailing_avg")).alias("ratio"),
+            (F.col("total_off") / F.nullif("trailing_avg", F.lit(0.0))).alias("ratio"),
         )
         .orderBy("month")
     )
@@ -360,10 +361,11 @@ LAYOFF_WAVES_SQL = """
 WITH m AS (SELECT year(date) AS y, month(date) AS mo, SUM(total_laid_off) AS total_off
            FROM layoffs WHERE date IS NOT NULL AND total_laid_off IS NOT NULL GROUP BY year(date), month(date)),
 w AS (SELECT y, mo, total_off,
-             AVG(total_off) OVER (ORDER BY y * 12 + mo - 1 RANGE BETWEEN 12 PRECEDING AND 1 PRECEDING) AS trailing_avg
+             COALESCE(SUM(total_off) OVER (ORDER BY y * 12 + mo - 1 RANGE BETWEEN 12 PRECEDING AND 1 PRECEDING), 0)
+               / NULLIF(LEAST(12, y * 12 + mo - 1 - MIN(y * 12 + mo - 1) OVER ()), 0) AS trailing_avg
       FROM m)
 SELECT printf('%04d-%02d', y, mo) AS month, CAST(total_off AS BIGINT) AS total_off, trailing_avg,
-       total_off / trailing_avg AS ratio
+       total_off / NULLIF(trailing_avg, 0) AS ratio
 FROM w WHERE total_off > 1.5 * trailing_avg ORDER BY month
 """
 

@@ -284,6 +284,6 @@ def test_layoff_waves_compare_with_the_trailing_months(spark):
     rows = [("c", "i", "US", "Seed", datetime.date(y, m, 1), n, None, None) for (y, m), n in totals.items()]
     lo = spark.createDataFrame(rows, LO)
     got = [(r.month, r.total_off, r.trailing_avg) for r in layoffs.layoff_waves(lo).collect()]
-    # March: 400 > 1.5 * mean(100, 100). May: 100 < 1.5 * 200. April 2023: trailing window holds
-    # May 2022 only (100), so 1000 is a wave. January has no earlier month.
-    assert got == [("2022-03", 400, 100.0), ("2023-04", 1000, 100.0)]
+    # March: 400 > 1.5 * mean(100, 100). May: 100 < 1.5 * 600 / 4. April 2023: the trailing
+    # twelve months hold 100 in May 2022 and eleven quiet months. January has no earlier month.
+    assert got == [("2022-03", 400, 100.0), ("2023-04", 1000, 100 / 12)]
