@@ -1,8 +1,9 @@
 """Documents that hold benchmark passages, also with other numbers, names or units.
 
-Both sides are reduced to templates: numbers, capitalised names inside a sentence and units
-after a number become typed placeholders. Windows of template words are looked up by hash.
-Where they match, each slot must stand for one value throughout, as it does in the item.
+Both sides are reduced to templates in lower case: numbers, capitalised names inside a sentence
+and units after a number become typed placeholders. Names show only in mixed case, so that
+templates that keep them as words are compared too. Windows of template words are looked up by
+hash. Where they match, each slot must stand for one value throughout, as it does in the item.
 """
 
 from __future__ import annotations
@@ -28,10 +29,14 @@ NAME = re.compile(r"(?<=[a-zß-ÿ,] )[A-ZÀ-Þ][a-zß-ÿ]+")
 MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
-def template(text: str) -> bytes:
-    """``text`` with placeholders, one word for each word of the text that has letters or digits."""
-    text = NAME.sub("\x03", UNIT.sub("\x02", NUMBER.sub("\x01", text)))
-    return text.encode("utf-8", "replace").translate(None, MARKS)
+def templates(text: str) -> tuple[bytes, bytes]:
+    """``text`` with placeholders, and the same with names kept as words.
+
+    Both have one word for each word of the text that has letters or digits.
+    """
+    plain = UNIT.sub("\x02", NUMBER.sub("\x01", text))
+    named, plain = (encoded([t.casefold()])[0].translate(None, MARKS) for t in (NAME.sub("\x03", plain), plain))
+    return named, plain
 
 
 def windows(words: np.ndarray) -> np.ndarray:
@@ -64,31 +69,33 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
 
 def _searching(items: pd.DataFrame, share: float):
     texts, ids = items["text"].tolist(), items["id"].tolist()
-    forms = [template(t) for t in texts]
-    hashes = [windows(split_words([f], fold_case=True).hashes) for f in forms]
-    size = [len(np.unique(h)) for h in hashes]
-    flat = np.concatenate([*hashes, np.zeros(0, np.uint64)])
-    item = np.repeat(np.arange(len(hashes)), [len(h) for h in hashes])
-    place = np.concatenate([*[np.arange(len(h)) for h in hashes], np.zeros(0, int)])
+    both = [templates(t) for t in texts]
+    forms = [named for named, _ in both]
+    hashes = [[windows(split_words([f]).hashes) for f in pair] for pair in both]
+    size = [len(np.unique(named)) for named, _ in hashes]
+    flat = np.concatenate([*[h for pair in hashes for h in pair], np.zeros(0, np.uint64)])
+    item = np.repeat(np.arange(len(hashes)), [2 * len(named) for named, _ in hashes])
+    place = np.concatenate([*[np.arange(len(h)) for pair in hashes for h in pair], np.zeros(0, int)])
     order = np.argsort(flat, kind="stable")
     flat, item, place = flat[order], item[order], place[order]
     widths = sorted({min(WINDOW, max(1, len(f.split()))) for f in forms if f.split()})
 
     def raw(text: str) -> list[bytes]:
-        return encoded([text])[0].translate(None, MARKS).split()
+        return encoded([text.casefold()])[0].translate(None, MARKS).split()
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for part in blocks(frame):
-                templates = [template(t) for t in part["text"]]
-                words = split_words(templates, fold_case=True)
-                text_of, hits = words.text_of, {}
-                for width in widths:
-                    values = window_hashes(words.hashes, width)
-                    low, high = np.searchsorted(flat, values, "left"), np.searchsorted(flat, values, "right")
-                    for at in np.flatnonzero((high > low) & (text_of[: len(values)] == text_of[width - 1 :])).tolist():
-                        for k in range(low[at], high[at]):
-                            hits.setdefault((int(text_of[at]), int(item[k])), {}).setdefault(int(place[k]), (at, width))
+                hits = {}
+                for form in zip(*[templates(t) for t in part["text"]]):
+                    words = split_words(list(form))
+                    text_of = words.text_of
+                    for width in widths:
+                        values = window_hashes(words.hashes, width)
+                        low, high = np.searchsorted(flat, values, "left"), np.searchsorted(flat, values, "right")
+                        for at in np.flatnonzero((high > low) & (text_of[: len(values)] == text_of[width - 1 :])).tolist():
+                            for k in range(low[at], high[at]):
+                                hits.setdefault((int(text_of[at]), int(item[k])), {}).setdefault(int(place[k]), (at, width))
                 out = []
                 for (doc, number), matched in hits.items():
                     if len(matched) < share * size[number]:
