@@ -3,13 +3,13 @@
 Both sides are reduced to templates in lower case: numbers, capitalised names inside a sentence
 and units after a number become typed placeholders. Names show only in mixed case, so that
 templates that keep them as words are compared too. Windows of template words are looked up by
-hash. Where they match, each slot must stand for one value throughout, as it does in the item.
+hash. Within a copy, each slot must stand for one value throughout, as it does in the item.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,6 +26,7 @@ UNITS = "mm cm m km mg g kg t ml l s min h km/h mph ft in lb oz gb mb usd eur do
 NUMBER = re.compile(r"(?<!\S)[$€£]?\d[\d.,:/]*%?(?![^\s.,;:!?])")
 UNIT = re.compile(r"(?<=\x01 )(?:" + "|".join(map(re.escape, sorted(UNITS.split(), key=len, reverse=True))) + r")(?![^\s.,;:!?])", re.IGNORECASE)
 NAME = re.compile(r"(?<=[a-zß-ÿ,] )[A-ZÀ-Þ][a-zß-ÿ]+")
+SLOTS = (b"\x01", b"\x02", b"\x03")
 MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
@@ -44,9 +45,39 @@ def windows(words: np.ndarray) -> np.ndarray:
     return window_hashes(words, min(WINDOW, max(1, len(words))))
 
 
-def consistent(slots: list[tuple[bytes, bytes]]) -> bool:
-    """Whether equal values on one side are equal on the other."""
-    return len(set(slots)) == len({a for a, _ in slots}) == len({b for _, b in slots})
+def consistent(slots: Iterable[tuple[bytes, bytes, bytes]]) -> bool:
+    """Whether slots of one kind with equal values on one side have equal ones on the other."""
+    there, back = {}, {}
+    return all(there.setdefault((kind, a), b) == b and back.setdefault((kind, b), a) == a for kind, a, b in slots)
+
+
+def held_windows(place: np.ndarray, at: np.ndarray, least: float, fits: Callable[[np.ndarray, np.ndarray], bool]) -> int:
+    """The most windows of an item that a document holds in one copy, or 0 if fewer than ``least``.
+
+    The item's window ``place`` matches the document's ``at``. A copy is all matches together, as
+    its parts can stand apart, or those that are shifted alike, up to a few words put in or left
+    out, or exactly alike. ``fits`` tells whether the matches of a copy agree with each other.
+    """
+    shift, best = at - place, 0
+    for reach in (None, WINDOW - 1, 0):
+        order = np.argsort(shift, kind="stable")
+        copy = np.zeros(len(at), np.int64)
+        if reach is not None:
+            copy[order[1:]] = np.cumsum(np.diff(shift[order]) > reach)
+        order = np.lexsort((at, place, copy))
+        first = np.append(True, (np.diff(copy[order]) != 0) | (np.diff(place[order]) != 0))
+        order = order[first]
+        size = np.bincount(copy[order])
+        begin = np.cumsum(size) - size
+        for k in np.argsort(-size, kind="stable").tolist():
+            if size[k] < least or size[k] <= best:
+                break
+            some = order[begin[k] : begin[k] + size[k]]
+            if fits(place[some], at[some]):
+                best = int(size[k])
+        if reach is None and best:
+            break
+    return best
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", share: float = SHARE) -> DataFrame:
@@ -69,43 +100,73 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
 
 def _searching(items: pd.DataFrame, share: float):
     texts, ids = items["text"].tolist(), items["id"].tolist()
-    both = [templates(t) for t in texts]
-    forms = [named for named, _ in both]
-    hashes = [[windows(split_words([f]).hashes) for f in pair] for pair in both]
-    size = [len(np.unique(named)) for named, _ in hashes]
-    flat = np.concatenate([*[h for pair in hashes for h in pair], np.zeros(0, np.uint64)])
+    forms = [templates(t) for t in texts]
+    hashes = [[windows(split_words([f]).hashes) for f in both] for both in forms]
+    size = np.array([len(np.unique(named)) for named, _ in hashes], np.int64)
+    wide = [min(WINDOW, len(named.split())) for named, _ in forms]
+    flat = np.concatenate([*[h for both in hashes for h in both], np.zeros(0, np.uint64)])
     item = np.repeat(np.arange(len(hashes)), [2 * len(named) for named, _ in hashes])
-    place = np.concatenate([*[np.arange(len(h)) for pair in hashes for h in pair], np.zeros(0, int)])
+    place = np.concatenate([*[np.arange(len(h)) for both in hashes for h in both], np.zeros(0, int)])
     order = np.argsort(flat, kind="stable")
     flat, item, place = flat[order], item[order], place[order]
-    widths = sorted({min(WINDOW, max(1, len(f.split()))) for f in forms if f.split()})
+    widths = sorted(set(wide) - {0})
 
     def raw(text: str) -> list[bytes]:
         return encoded([text.casefold()])[0].translate(None, MARKS).split()
 
+    def entries(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each item window that equals one of ``values``, and which of them."""
+        low, times = np.searchsorted(flat, values, "left"), np.searchsorted(flat, values, "right")
+        times = times - low
+        which = np.repeat(np.arange(len(values)), times)
+        return np.arange(len(which)) - np.repeat(np.cumsum(times) - times, times) + low[which], which
+
+    def matches(doc_at: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Items of which one document can hold enough, with the places of all their matches."""
+        distinct, value = np.unique(values, return_inverse=True)
+        entry, which = entries(distinct)
+        numbers, count = np.unique(np.unique(item[entry] << 32 | place[entry]) >> 32, return_counts=True)
+        by_value = np.argsort(value, kind="stable")
+        times = np.bincount(value, minlength=len(distinct))
+        begin = np.cumsum(times) - times
+        for number in numbers[count >= share * size[numbers]].tolist():
+            mine = item[entry] == number
+            found = [(p, by_value[begin[v] : begin[v] + times[v]]) for p, v in zip(place[entry[mine]].tolist(), which[mine].tolist())]
+            both = np.unique(np.concatenate([p << 32 | doc_at[k] for p, k in found]))
+            yield number, both >> 32, both & 0xFFFFFFFF
+
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for part in blocks(frame):
-                hits = {}
+                hits = []
                 for form in zip(*[templates(t) for t in part["text"]]):
                     words = split_words(list(form))
                     text_of = words.text_of
                     for width in widths:
                         values = window_hashes(words.hashes, width)
-                        low, high = np.searchsorted(flat, values, "left"), np.searchsorted(flat, values, "right")
-                        for at in np.flatnonzero((high > low) & (text_of[: len(values)] == text_of[width - 1 :])).tolist():
-                            for k in range(low[at], high[at]):
-                                hits.setdefault((int(text_of[at]), int(item[k])), {}).setdefault(int(place[k]), (at, width))
-                out = []
-                for (doc, number), matched in hits.items():
-                    if len(matched) < share * size[number]:
-                        continue
-                    mine, other, form = raw(part["text"].iloc[doc]), raw(texts[number]), forms[number].split()
-                    slots = {(form[p + k], other[p + k], mine[at - words.first[doc] + k])
-                             for p, (at, width) in matched.items() for k in range(width)
-                             if form[p + k] in (b"\x01", b"\x02", b"\x03") and len(mine) == words.first[doc + 1] - words.first[doc]}
-                    if all(consistent([(a, b) for t, a, b in slots if t == kind]) for kind in (b"\x01", b"\x02", b"\x03")):
-                        out.append((part["id"].iloc[doc], ids[number], len(matched), min(1.0, len(matched) / size[number])))
+                        known = np.searchsorted(flat, values, "right") > np.searchsorted(flat, values, "left")
+                        at = np.flatnonzero(known & (text_of[: len(values)] == text_of[width - 1 :]))
+                        hits.append((at, values[at]))
+                at, values = (np.concatenate(h) for h in zip(*hits)) if hits else (np.zeros(0, int), np.zeros(0, np.uint64))
+                order = np.argsort(at, kind="stable")
+                at, values, out = at[order], values[order], []
+                bounds = np.searchsorted(at, words.first)
+                for doc in np.flatnonzero(np.diff(bounds)).tolist():
+                    some, mine = slice(bounds[doc], bounds[doc + 1]), None
+                    for number, places, ats in matches(at[some] - words.first[doc], values[some]):
+                        mine = mine or raw(part["text"].iloc[doc])
+                        other, form = raw(texts[number]), forms[number][0].split()
+                        comparable = len(mine) == words.first[doc + 1] - words.first[doc] and len(other) == len(form)
+
+                        def fits(places: np.ndarray, ats: np.ndarray) -> bool:
+                            return not comparable or consistent(
+                                (form[p + k], other[p + k], mine[a + k])
+                                for p, a in zip(places.tolist(), ats.tolist()) for k in range(wide[number]) if form[p + k] in SLOTS
+                            )
+
+                        n = held_windows(places, ats, share * size[number], fits)
+                        if n:
+                            out.append((part["id"].iloc[doc], ids[number], n, min(1.0, n / size[number])))
                 yield pd.DataFrame(out, columns=["id", "item_id", "n_windows", "share"])
 
     return search
