@@ -1,9 +1,9 @@
-"""Near-duplicate embeddings, found with binary codes of randomly rotated vectors.
+"""Near-duplicate embeddings, all of them, found in cells around pivot vectors.
 
-A vector's code holds the signs of its rotated components, and next to it how well the code
-follows the vector. From both comes an unbiased estimate of the cosine to any other vector,
-with a bound on its error. Only pairs whose bound reaches the threshold are computed in full.
-Vectors meet if a group of their signs agrees under one of several rotations.
+Each vector belongs to the cell of its nearest pivot. It meets all cells but those that an
+angle bound shows to hold nothing close enough. Within cells, a few rotated components and the
+length of the rest bound the cosine from above; pairs that can reach the threshold are computed
+in full.
 """
 
 from __future__ import annotations
@@ -17,99 +17,125 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsight.llm.blocks import NO_ID, bucket_count, objects, original_id, written
+from opsight.llm.blocks import NO_ID, objects, original_id, written
 from opsight.llm.components import components
 
 COSINE = 0.95
-MISSED = 0.01
-BUCKET = 128
-TILE = 1000
-# Standard errors that the bound of an estimate allows for.
-DEVIATIONS = 4.0
+# A cell holds about this many vectors, or CELL_GROWTH times the root of their number if that is more.
+CELL = 1000
+CELL_GROWTH = 20
+# Rotated components that bound a cosine.
+LEADING = 24
+# Cosines that are computed at a time.
+PRODUCTS = 1 << 20
+# More than the rounding errors of bounds in single precision.
+SLACK = 1e-5
+
+
+@lru_cache(maxsize=64)
+def rotation(size: int) -> np.ndarray:
+    """A random rotation of ``size`` dimensions, the same in every task."""
+    return np.linalg.qr(np.random.default_rng(0).standard_normal((size, size)))[0]
 
 
-@lru_cache(maxsize=4096)
-def rotation(size: int, seed: int) -> np.ndarray:
-    """A random rotation of ``size`` dimensions, the same in every task."""
-    return np.linalg.qr(np.random.default_rng(seed).standard_normal((size, size)))[0]
+def unit(vectors: np.ndarray) -> np.ndarray:
+    """``vectors`` in double precision, scaled to length 1."""
+    x = vectors.astype(float)
+    x /= np.abs(x).max(1, keepdims=True)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
 def near_pairs(x: np.ndarray, y: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of unit vectors with at least this ``cosine``, in double precision."""
-    size = x.shape[1]
-    turn = rotation(size, 0)
-    turned = y @ turn
-    code = np.where(turned > 0, 1.0, -1.0) / math.sqrt(size)
-    follows = np.einsum("ij,ij->i", code, turned)
-    error = DEVIATIONS * np.sqrt((1 - follows**2).clip(0) / follows**2 / max(1, size - 1))
-    a, b = np.nonzero((x @ turn) @ code.T / follows + error >= cosine)
-    exact = np.concatenate([np.einsum("ij,ij->i", x[a[k : k + 50_000]], y[b[k : k + 50_000]]) for k in range(0, len(a) + 1, 50_000)])
-    return a[exact >= cosine], b[exact >= cosine]
+    """All pairs of unit vectors with at least this ``cosine``, in double precision."""
+
+    def bounding(vectors: np.ndarray) -> np.ndarray:
+        some = vectors @ rotation(vectors.shape[1])[:, :LEADING]
+        rest = np.sqrt((1 - np.einsum("ij,ij->i", some, some)).clip(0))
+        return np.column_stack([some, rest]).astype(np.float32)
+
+    left, right = bounding(x), bounding(y).T
+    step, found = max(1, PRODUCTS // max(1, len(y))), [np.zeros((2, 0), int)]
+    for start in range(0, len(x), step):
+        at = np.flatnonzero(left[start : start + step] @ right >= cosine - SLACK)
+        a, b = at // len(y) + start, at % len(y)
+        for k in range(0, len(a), 50_000):
+            i, j = a[k : k + 50_000], b[k : k + 50_000]
+            near = np.einsum("ij,ij->i", x[i], y[j]) >= cosine
+            found.append(np.stack([i[near], j[near]]))
+    a, b = np.concatenate(found, axis=1)
+    return a, b
+
+
+def cells(x: np.ndarray, pivots: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """The cell of each unit vector, and which cells can hold a vector with this ``cosine`` to it.
+
+    The vectors of another cell lie beyond the plane halfway between both pivots. That cell is
+    out of reach if the angle to the plane is larger than the one that ``cosine`` allows.
+    """
+    near = x @ pivots.T
+    own = near.argmax(1)
+    apart = np.linalg.norm(pivots[:, None] - pivots[None], axis=2)
+    reach = math.sqrt(max(0.0, 1 - cosine**2)) if cosine > 0 else 1.0
+    return own, near.max(1)[:, None] - near <= reach * apart[own] + SLACK
 
 
 def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", cosine: float = COSINE) -> DataFrame:
     """Each vector with ``n_links``, ``component_id`` and ``kept`` (whether it has the smallest id).
 
-    Links join vectors of equal length with at least the given ``cosine``. A pair right at the
-    threshold is found with a probability of 0.99, a closer one more surely; none below it is
-    returned. Vectors that are missing, zero or hold missing or non-finite components link
-    with nothing. Rows that share an id count as one vector, rows without an id likewise. An
-    empty table gives an empty one.
+    Links join all vectors of equal length with at least the given ``cosine``, and no others.
+    Vectors that are missing, zero or hold missing or non-finite components link with nothing.
+    Rows that share an id count as one vector, rows without an id likewise. An empty table
+    gives an empty one.
     """
-    spark = vectors.sparkSession
-    rows = vectors.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
-    # Signs that must agree: enough that a bucket of unrelated vectors stays small.
-    signs = max(4, math.ceil(math.log2(max(2, rows.count()) / BUCKET)))
-    agree = (1 - math.acos(cosine) / math.pi) ** signs
-    rounds = math.ceil(math.log(MISSED) / math.log(1 - agree))
+    single = vectors.schema[vector_col].dataType.simpleString() == "array<float>"
+    kind, stored = (np.float32, "array<float>") if single else (np.float64, "array<double>")
+    rows = vectors.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.col(vector_col).cast(stored).alias("vector"))
+    sound = F.expr("size(vector) > 0 and forall(vector, v -> v is not null and abs(v) < double('infinity')) and exists(vector, v -> v != 0)")
+    usable = rows.where(sound)
+    total = rows.count()
+    wanted = math.ceil(total / max(CELL, CELL_GROWTH * math.sqrt(total)))
+    drawn: dict[int, list] = {}
+    for row in usable.orderBy(F.xxhash64("id"), "id").limit(max(1, wanted)).collect():
+        drawn.setdefault(len(row.vector), []).append(row.vector)
+    pivots = {size: unit(np.array(some)) for size, some in drawn.items()}
 
     def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            ok = [v is not None and len(v) > 0 and bool(np.isfinite(v.astype(float)).all()) and bool(np.any(v)) for v in frame["vector"]]
-            frame = frame[ok]
             for size, part in frame.groupby(frame["vector"].str.len()):
-                x = np.stack(part["vector"].to_numpy()).astype(float)
-                x /= np.abs(x).max(1, keepdims=True)
-                x /= np.linalg.norm(x, axis=1, keepdims=True)
-                codes = np.zeros((len(x), rounds), np.int64)
-                for k in range(rounds):
-                    for start in range(0, signs, size):
-                        some = min(size, signs - start)
-                        turned = x @ rotation(size, 1 + k * signs + start)[:, :some] > 0
-                        codes[:, k] = (codes[:, k] << some) | (turned @ (1 << np.arange(some)))
-                data, code = objects(v.tobytes() for v in x), objects(c.tobytes() for c in codes)
-                for k in range(rounds):
-                    yield pd.DataFrame({"id": part["id"].to_numpy(), "size": size, "round": k, "code": codes[:, k], "vector": data, "codes": code})
-
-    dealt = written(rows.mapInPandas(deal, "id long, size int, round int, code long, vector binary, codes binary"), "embeddings")
-    group = ["size", "round", "code"]
-    tiles = dealt.groupBy(group).agg(F.count("*").alias("n")).where("n > 1").withColumn("high", F.ceil(F.col("n") / TILE).cast("int"))
-    placed = dealt.join(tiles, group).withColumn("own", F.pmod(F.xxhash64("id"), "high").cast("int"))
-    placed = placed.withColumn("other", F.explode(F.expr("sequence(0, high - 1)")))
-    placed = placed.withColumn("tile", F.xxhash64(*group, F.least("own", "other"), F.greatest("own", "other")))
-    placed = placed.withColumn("cross", F.expr("own != other")).withColumn("bucket", F.pmod("tile", F.lit(16 * bucket_count(spark))))
+                x = np.stack(part["vector"].to_numpy()).astype(kind)
+                own, near = cells(unit(x), pivots.get(size, np.eye(1, size)), cosine)
+                yield pd.DataFrame({
+                    "id": part["id"].to_numpy(), "size": size, "cell": own,
+                    "near": objects(np.flatnonzero(n) for n in near), "vector": objects(v.tobytes() for v in x),
+                })
+
+    dealt = written(usable.mapInPandas(deal, "id long, size int, cell int, near array<int>, vector binary"), "embeddings")
+    # Large cells are cut into slices, so that what a task compares stays small.
+    most = 2 * max(CELL, math.ceil(CELL_GROWTH * math.sqrt(total)))
+    slices = dealt.groupBy("size", "cell").agg(F.ceil(F.count("*") / most).cast("int").alias("slices"))
+    slices = F.broadcast(written(slices, "embeddings"))
+    slice_number = F.shiftleft(F.col("cell").cast("long"), 32)
+    placed = dealt.join(slices, ["size", "cell"]).withColumn("own", slice_number + F.pmod(F.xxhash64("id"), "slices"))
+    placed = placed.select("id", "size", "vector", "own", F.explode("near").alias("cell")).join(slices, ["size", "cell"])
+    placed = placed.withColumn("other", F.explode(F.sequence(slice_number, slice_number + F.col("slices") - 1)))
+    placed = placed.select("id", "size", "vector", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values(["tile", "id"]).drop_duplicates(["tile", "id"])
-        ids, own, tile = (frame[c].to_numpy() for c in ("id", "own", "tile"))
-        number, cross = frame["round"].to_numpy(), frame["cross"].to_numpy()
-        begin = np.flatnonzero(np.append(True, tile[1:] != tile[:-1]))
-        ends, pairs = np.append(begin[1:], len(tile)), []
-        for low, high in zip(begin.tolist(), ends.tolist()):
-            x = np.frombuffer(b"".join(frame["vector"].iloc[low:high])).reshape(high - low, -1)
-            codes = np.frombuffer(b"".join(frame["codes"].iloc[low:high]), np.int64).reshape(high - low, -1)
-            a, b = near_pairs(x, x, cosine)
-            fresh = (a < b) & ((own[low + a] != own[low + b]) | ~cross[low])
-            a, b = a[fresh], b[fresh]
-            # A pair counts in the first round that brings it together.
-            earlier = (codes[a, : number[low]] == codes[b, : number[low]]).any(1)
-            pairs.append(np.stack([ids[low + a[~earlier]], ids[low + b[~earlier]]]))
-        first, second = np.concatenate(pairs, axis=1)
+        low, high = frame["low"].iloc[0], frame["high"].iloc[0]
+        frame = frame.drop_duplicates(["id", "own"])
+        sides = [frame[frame["own"] == side] for side in (low, high)]
+        if not all(map(len, sides)):
+            return pd.DataFrame(columns=["id", "n", "other"], dtype="int64")
+        x, y = (unit(np.frombuffer(b"".join(side["vector"]), kind).reshape(len(side), -1)) for side in sides)
+        a, b = near_pairs(x, y, cosine)
+        first, second = sides[0]["id"].to_numpy()[a], sides[1]["id"].to_numpy()[b]
+        fresh = first < second if low == high else first != second
+        first, second = first[fresh], second[fresh]
         linked, times = np.unique(np.append(first, second), return_counts=True)
         links = pd.DataFrame({"id": linked, "n": times, "other": linked})
         return pd.concat([links, _forest(first, second)]).astype("int64")
 
-    found = written(placed.groupBy("bucket").applyInPandas(compare, "id long, n long, other long"), "embeddings")
+    found = written(placed.groupBy("size", "low", "high").applyInPandas(compare, "id long, n long, other long"), "embeddings")
     groups = components(found.select(F.col("other").alias("a"), F.col("id").alias("b")))
     links = found.groupBy("id").agg(F.sum("n").alias("n_links"))
     return (
