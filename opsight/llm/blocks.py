@@ -19,6 +19,7 @@ from opsight.sources.sinks import run_folder, write_table
 
 # Stands for a missing id inside tasks, where a NULL would turn integers into floats.
 NO_ID = -(2**63)
+ROW_KEY = "_row_key"
 BLOCK_CHARS = 1_000_000
 # Values that are hashed at a time: few enough to stay in a processor's cache.
 SEGMENT = 1 << 17
@@ -129,6 +130,16 @@ def original_id(column: str = "id") -> Column:
     return F.nullif(F.col(column), F.lit(NO_ID))
 
 
+def with_row_keys(docs: DataFrame, id_col: str | None = None, text_col: str = "text") -> DataFrame:
+    """``docs`` as a written table with a unique ``ROW_KEY``, also where ids are missing or repeated.
+
+    With ``id_col`` the keys ascend with the ids, rows without one last.
+    """
+    if id_col:
+        docs = docs.orderBy(F.col(id_col).asc_nulls_last(), F.xxhash64(text_col))
+    return written(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "rows")
+
+
 def bucket_count(spark: SparkSession) -> int:
     """Buckets for packed exchanges: the shuffle partitions that the session sets for its data."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsight.llm.blocks import blocks, encoded, identified, original_id, split_words, window_hashes
+from opsight.llm.blocks import ROW_KEY, blocks, encoded, identified, original_id, split_words, window_hashes, with_row_keys
 
 WINDOW = 8
 SHARE = 0.5
@@ -172,7 +172,7 @@ def _searching(items: pd.DataFrame, share: float):
     return search
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item. Rows that share an id go together."""
-    found = leaks(docs, benchmark, id_col).select(F.col(id_col).alias("_leaks")).distinct()
-    return docs.join(found, docs[id_col].eqNullSafe(found["_leaks"]), "left_anti")
+def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` without the rows that hold a benchmark item, each judged by its own text."""
+    rows = with_row_keys(docs)
+    return rows.join(leaks(rows, benchmark, ROW_KEY).select(ROW_KEY).distinct(), ROW_KEY, "left_anti").select(docs.columns)

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsight.llm.blocks import blocks, encoded, identified, objects, split_words, unpacked, written
+from opsight.llm.blocks import ROW_KEY, blocks, encoded, identified, objects, split_words, unpacked, written, with_row_keys
 
 # The classifier is fitted on at most this many labelled documents.
 LABELLED = 5_000
@@ -104,14 +104,16 @@ def trained(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, labe
     return fit(shape, unpacked(rows["words"], np.uint64), owner, target)
 
 
-def scored(docs: DataFrame, labels: DataFrame, id_col="doc_id", text_col="text", host_col="source", path_col="lang") -> DataFrame:
+def scored(docs: DataFrame, labels: DataFrame, id_col="doc_id", text_col="text", host_col="source", path_col="lang", key_col=None) -> DataFrame:
     """Each document with ``evidence``, ``site_rate``, ``probability`` of being good and ``keep``.
 
     ``labels`` has ``doc_id``, ``quality`` and ``toxic``; good means 1 and 0. Documents with a
     probability of at least one half are kept. Documents without a host or path share one.
     Missing texts are empty and judged as such. Without labels of both classes everything is
     kept. Rows that share an id are judged by their own texts. No documents give no rows.
+    Rows are named by ``key_col``, or by their ids without one.
     """
+    key_col = key_col or id_col
     model = trained(docs, labels, id_col, text_col)
     rate = model["rate"] if model else 1.0
 
@@ -122,7 +124,7 @@ def scored(docs: DataFrame, labels: DataFrame, id_col="doc_id", text_col="text",
                 yield part.drop(columns="text").assign(evidence=odds)
 
     rows = docs.select(
-        F.col(id_col).cast("string").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"),
+        F.col(key_col).cast("string").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"),
         F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"), F.coalesce(F.col(path_col).cast("string"), F.lit("")).alias("path"),
     )
     scores = written(rows.mapInPandas(score, "id string, host string, path string, evidence double"), "quality")
@@ -136,12 +138,13 @@ def scored(docs: DataFrame, labels: DataFrame, id_col="doc_id", text_col="text",
     log_odds = lambda p: F.log(F.greatest(p, F.lit(1e-9)) / F.greatest(1 - p, F.lit(1e-9)))
     odds = F.col("evidence") - log_odds(F.lit(float(rate))) + log_odds(F.col("site_rate"))
     return scores.join(rates, ["host", "path"]).select(
-        F.col("id").cast(docs.schema[id_col].dataType).alias(id_col), "evidence", "site_rate",
+        F.col("id").cast(docs.schema[key_col].dataType).alias(key_col), "evidence", "site_rate",
         (1 / (1 + F.exp(-odds))).alias("probability"), (odds >= 0).alias("keep"),
     )
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` without the documents that the filter rejects. Rows that share an id stay or go together."""
-    rejected = scored(docs, labels, id_col).where("not keep").select(F.col(id_col).alias("_rejected")).distinct()
-    return docs.join(rejected, docs[id_col].eqNullSafe(rejected["_rejected"]), "left_anti")
+    """``docs`` without the rows that the filter rejects, each judged by its own text."""
+    rows = with_row_keys(docs)
+    rejected = scored(rows, labels, id_col, key_col=ROW_KEY).where("not keep").select(ROW_KEY)
+    return rows.join(rejected, ROW_KEY, "left_anti").select(docs.columns)
