@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsight.llm.blocks import blocks, encoded, identified, mix, original_id, split_words, written
+from opsight.llm.blocks import NO_ID, ROW_KEY, blocks, encoded, identified, mix, original_id, split_words, with_row_keys, written
 from opsight.llm.components import components
 from opsight.llm.shingles import (
     PERCENT,
@@ -74,8 +74,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Returns the id, ``n_shingles`` and ``component_id``, the smallest id reachable by links.
 
     A text of one to four words is one shingle. A missing text, or one without words, has
-    none and links with nothing. Rows that share an id share a group; rows without an id
-    count as one document and stay without a group id. An empty table gives an empty one.
+    none and links with nothing. Rows that share an id share a group. Rows without an id count
+    as one document; it never names its group and has no group id if alone. An empty table
+    gives an empty one.
     Other columns are ignored.
     """
     rows = identified(docs, id_col, text_col)
@@ -100,17 +101,22 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 yield pd.DataFrame({"id": part["id"], "n_shingles": np.bincount(item, minlength=len(part))})
 
     groups = groups.select(F.col("node.id").alias("id"), F.col("component.id").alias("first"))
+    # A missing id sorts first but names no group: the smallest other one does.
+    unnamed = F.col("first") == NO_ID
+    name = groups.where(unnamed & (F.col("id") != NO_ID)).agg(F.min("id")).first()[0]
+    groups = groups.withColumn("first", F.when(unnamed, F.lit(name).cast("long")).otherwise(F.col("first")))
     return (
         rows.mapInPandas(count, "id long, n_shingles long")
         .join(groups, "id", "left")
-        .select(original_id().alias(id_col), "n_shingles", F.nullif(F.coalesce("first", "id"), F.lit(-(2**63))).alias("component_id"))
+        .select(original_id().alias(id_col), "n_shingles", F.nullif(F.coalesce("first", "id"), F.lit(NO_ID)).alias("component_id"))
     )
 
 
 def first_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with only the document of smallest id from each group of similar ones.
+    """``docs`` with only one row of each group of similar ones: that of smallest id.
 
-    Of rows that share an id all stay or go together.
+    A row without an id stays only if none of its group has one.
     """
-    groups = similar_documents(docs, id_col, text_col).where(f"component_id < {id_col}")
-    return docs.join(groups.select(id_col).distinct(), id_col, "left_anti").select(docs.columns)
+    rows = with_row_keys(docs, id_col, text_col)
+    later = similar_documents(rows, ROW_KEY, text_col).where(F.col("component_id") < F.col(ROW_KEY))
+    return rows.join(later.select(ROW_KEY), ROW_KEY, "left_anti").select(docs.columns)

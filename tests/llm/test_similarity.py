@@ -60,7 +60,13 @@ def test_one_document_of_each_group_stays(spark):
     )
     kept = first_of_each_group(docs)
     assert kept.columns == docs.columns
-    assert sorted((r.doc_id or 0, r.id or "") for r in kept.collect())[-1] == (9, "c")
+    assert sorted((r.doc_id, r.id) for r in kept.collect()) == [(2, None), (9, "c")]
+
+
+def test_missing_ids_name_no_group(spark):
+    words = " ".join(f"w{k}" for k in range(40))
+    docs = spark.createDataFrame([(5, words), (2, words), (None, words), (9, "other")], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in similar_documents(docs).collect()} == {5: 2, 2: 2, None: 2, 9: 9}
 
 
 def test_lines_match_all_pairs(spark, monkeypatch):
