@@ -7,6 +7,8 @@ rest, and the exact Jaccard similarity decides.
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -32,7 +34,7 @@ def repeated_lines(rows: DataFrame, percent: int = PERCENT) -> DataFrame:
     ``rows`` has ``id`` and ``text``. Earlier means a smaller id, or further up in the same text.
     """
     counts = rarity(rows, by_line=True)
-    edges = candidate_edges(rows, True, prefix_signatures, frequency_classes(counts), percent)
+    edges = candidate_edges(rows, True, partial(prefix_signatures, percent=percent), frequency_classes(counts), percent)
     candidates = clusters(edges)
     texts = written(item_texts(rows, candidates, by_line=True), "lines")
     direct = written(confirmed(edges, texts, percent).select(F.greatest("a", "b").alias("node")).distinct(), "lines")

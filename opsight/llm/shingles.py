@@ -364,7 +364,7 @@ def frequency_classes(counts: np.ndarray) -> np.ndarray:
     return np.minimum(63, np.log2(counts + 1)).astype(np.uint8)
 
 
-def prefix_signatures(found: np.ndarray, item: np.ndarray, place: np.ndarray, size: np.ndarray):
+def prefix_signatures(found: np.ndarray, item: np.ndarray, place: np.ndarray, size: np.ndarray, percent: int = PERCENT):
     """Each set's rarest shingles, and where they are: every similar pair shares one."""
-    at = np.flatnonzero(place < prefix_length(size)[item])
+    at = np.flatnonzero(place < prefix_length(size, percent)[item])
     return found[at], at

@@ -87,6 +87,13 @@ def test_lines_match_all_pairs(spark, monkeypatch):
     assert {r.doc_id: r.text for r in rows} == expected
 
 
+def test_lines_at_a_lower_percent(spark):
+    shared = " ".join(f"s{k}" for k in range(30))
+    rows = [(k, " ".join(f"own{k}x{n}" for n in range(10)) + " " + shared) for k in range(3)]
+    out = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), percent=50).collect()
+    assert {r.doc_id: r.n_removed for r in out} == {0: 0, 1: 1, 2: 1}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, line int")
     assert similar_documents(empty).collect() == []
