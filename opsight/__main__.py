@@ -18,13 +18,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opsight.jobs import layoffs, restaurant, tables
+from opsight.jobs import layoffs, orders, restaurant, tables
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job taking (spark, tables_dir), by name."""
     found = {}
-    for module in (restaurant, layoffs, tables):
+    for module in (restaurant, orders, layoffs, tables):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and params[:2] == ["spark", "tables_dir"] and not name.endswith("_to"):

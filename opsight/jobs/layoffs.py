@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from opsight.plans import layoffs
+from opsight.plans import companies, layoffs
+from opsight.sources.sinks import run_folder, write_table
 from opsight.sources.tables import read_table
 
 
@@ -106,3 +109,19 @@ def layoff_waves(spark: SparkSession, tables_dir: str) -> DataFrame:
 def layoff_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each company's rounds of layoffs, numbered, with the days between them."""
     return layoffs.layoff_rounds(read_table(spark, tables_dir, "layoffs"))
+
+
+def clean_layoffs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events with one spelling per value, gaps filled and repeats removed, stored and read back.
+
+    Also stores the spellings that it replaced.
+    """
+    folder = run_folder(spark, "clean_layoffs")
+    trimmed = companies.trimmed_layoffs(read_table(spark, tables_dir, "layoffs"))
+    spellings = write_table(companies.main_spellings(trimmed), os.path.join(folder, "spellings"))
+    return write_table(companies.clean_layoffs(trimmed, spellings), os.path.join(folder, "layoffs"))
+
+
+def company_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Company names that may be spellings of one company, grouped under a main name."""
+    return companies.company_aliases(read_table(spark, tables_dir, "layoffs"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from opsight.plans import audit
@@ -11,6 +13,7 @@ from opsight.plans import kpis
 from opsight.plans import lookups
 from opsight.plans import validation
 from opsight.plans import windows
+from opsight.sources.sinks import run_folder, write_table
 from opsight.sources.tables import Tables
 
 
@@ -353,7 +356,9 @@ def item_sales_dense_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orders_above_shift_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Timing rows that waited longer than their shift's mean, shown with that mean."""
     t = Tables(spark, tables_dir)
-    return windows.orders_above_shift_average(t.operational_metrics)
+    means = windows.mean_wait_per_shift(t.operational_metrics)
+    stored = write_table(means, os.path.join(run_folder(spark, "orders_above_shift_average"), "shift_means"))
+    return windows.orders_above_shift_average(t.operational_metrics, stored)
 
 
 def cumulative_complaints(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from opsight.operators.joins import small_side
-from opsight.plans import audit, layoffs, shifts, windows
+from opsight.plans import audit, layoffs, quarantine, shifts, windows
 from opsight.plans.sql_fragments import CLOCK_12H, US_DATE
 from opsight.sources import sinks
 from opsight.sources.csv_files import read_menu_csv, read_staffing_csv
 from opsight.sources.order_lines import type_order_lines_observed
 from opsight.sources.sinks import run_folder, write_table
-from opsight.sources.tables import Tables, read_table
+from opsight.sources.tables import Tables, read_table, table_path
 
 
 # Columns of the typing summary, in order.
@@ -135,6 +135,27 @@ def restaurant_quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(report, os.path.join(run_folder(spark, "restaurant_quality_audit"), "audit"))
 
 
+def quarantine_invalid_rows_to(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Split the four raw tables into ``out_dir``/fit and ``out_dir``/set_aside; count what was set aside.
+
+    Both hold one table per name. Together they are the input, each row once.
+    """
+    t = Tables(spark, tables_dir)
+    judged = quarantine.judged_tables(
+        t.menu_items, t.order_details, t.operational_metrics, t.customer_feedback, t.staffing_metrics
+    )
+    set_aside = {}
+    for name, rows in judged.items():
+        write_table(quarantine.fit_rows(rows), table_path(os.path.join(out_dir, "fit"), name))
+        set_aside[name] = write_table(quarantine.rows_set_aside(rows), table_path(os.path.join(out_dir, "set_aside"), name))
+    return quarantine.quarantine_summary(set_aside)
+
+
+def quarantine_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """quarantine_invalid_rows_to with a fresh output folder under the shared folder."""
+    return quarantine_invalid_rows_to(spark, tables_dir, run_folder(spark, "quarantine_invalid_rows"))
+
+
 # Reference statements (DuckDB), over the tables as views.
 
 TABLE_SCAN_SQL = "SELECT * FROM order_details"

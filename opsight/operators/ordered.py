@@ -14,7 +14,7 @@ of rows however the keys cluster, and the assignment is a pure function of
 those literals, so it survives task retries. Any cut points give correct
 results (buckets only need to be contiguous and ordered), so callers may take
 them from a cheap superset such as the raw key column of a source table.
-The key must be unique per row; a NULL key sorts first ascending and last
+The key must be unique per row (or per group of a partitioned total); a NULL key sorts first ascending and last
 descending.
 """
 
@@ -74,21 +74,23 @@ def running_sum(
     out: str,
     buckets: int,
     cuts: list[int] | None = None,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``out`` = sum of ``value`` over rows with key <= this key (NULLs skipped).
 
-    Equals ``SUM(value) OVER (ORDER BY key)`` for a unique key; NULL while no
-    value has been summed.
+    Equals ``SUM(value) OVER (PARTITION BY within ORDER BY key)`` for a key that is unique
+    there; NULL while no value has been summed. Columns in ``within`` hold no NULLs.
     """
     b = with_range_bucket(df, key, buckets, cuts)
     # Keys are unique, so a ROWS frame equals the default RANGE frame and skips peer checks.
-    in_bucket = Window.partitionBy(_BUCKET).orderBy(F.col(key).asc_nulls_first())
+    in_bucket = Window.partitionBy(*within, _BUCKET).orderBy(F.col(key).asc_nulls_first())
     local = F.sum(value).over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    totals = b.groupBy(_BUCKET).agg(F.sum(value).alias("_bucket_total"))
-    earlier = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(_BUCKET, F.sum("_bucket_total").over(earlier).alias("_offset"))
-    # At most buckets + 1 rows: bounded by construction, safe to broadcast.
-    joined = b.withColumn("_local", local).join(F.broadcast(offsets), _BUCKET, "left")
+    totals = b.groupBy(*within, _BUCKET).agg(F.sum(value).alias("_bucket_total"))
+    earlier = Window.partitionBy(*within).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*within, _BUCKET, F.sum("_bucket_total").over(earlier).alias("_offset"))
+    # Without ``within`` at most buckets + 1 rows: bounded by construction, safe to broadcast.
+    offsets = offsets if within else F.broadcast(offsets)
+    joined = b.withColumn("_local", local).join(offsets, [*within, _BUCKET], "left")
     total = F.coalesce(F.col("_local") + F.col("_offset"), F.col("_local"), F.col("_offset"))
     return joined.withColumn(out, total).drop(_BUCKET, "_local", "_offset")
 

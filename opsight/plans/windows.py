@@ -142,17 +142,21 @@ def item_sales_dense_rank(mi: DataFrame, od: DataFrame) -> DataFrame:
     return rank_within(item_sales(od, mi), [], [F.desc("sales")], "ranks", dense=True)
 
 
-def orders_above_shift_average(om: DataFrame) -> DataFrame:
+def mean_wait_per_shift(om: DataFrame) -> DataFrame:
+    """The mean wait of each shift code on the timings."""
+    return om.where("shift_id IS NOT NULL").groupBy("shift_id").agg(F.avg("wait_time").alias("avg_wait_time"))
+
+
+def orders_above_shift_average(om: DataFrame, shift_means: DataFrame) -> DataFrame:
     """Timing rows that waited longer than their shift's mean, shown with that mean.
 
+    ``shift_means`` comes from ``mean_wait_per_shift``. It is read twice, so pass a stored table.
     Shift codes are few, so joining on them would crowd every timing row into a
     handful of shuffle partitions; the per-shift means are broadcast instead
     when their size is checked to be small.
     """
-    coded = om.where(F.col("shift_id").isNotNull())
-    per_shift = coded.groupBy("shift_id").agg(F.avg("wait_time").alias("avg_wait_time"))
     return (
-        coded.join(small_side(per_shift), "shift_id")
+        om.join(small_side(shift_means), "shift_id")
         .where(F.col("wait_time") > F.col("avg_wait_time"))
         .select("order_id", "shift_id", "avg_wait_time")
     )

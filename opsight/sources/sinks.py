@@ -47,3 +47,28 @@ def write_table_version(df: DataFrame, table_root: str) -> DataFrame:
     the previous version keep seeing it unchanged.
     """
     return write_table(df, new_version_path(table_root))
+
+
+class ReplacedTable:
+    """A table under the shared folder that each pass of an iterative job writes anew.
+
+    The version before is removed once the next one is complete, so that a job of many passes
+    needs room for two versions. Only folders that this object wrote are ever removed.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self._spark = spark
+        self._folder = run_folder(spark, job)
+        self._versions = 0
+
+    def _path(self, version: int) -> str:
+        return os.path.join(self._folder, f"pass-{version}")
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """Write the next version from ``df``, which may read the current one, and return it read back."""
+        self._versions += 1
+        table = write_table(df, self._path(self._versions))
+        if self._versions > 1:
+            replaced = self._spark._jvm.org.apache.hadoop.fs.Path(self._path(self._versions - 1))
+            replaced.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(replaced, True)
+        return table

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from opsight.plans.sql_fragments import CLOCK_12H, US_DATE
-from opsight.functions.datetime_text import parse_us_date
+from opsight.operators.joins import small_side
 from opsight.sources.order_lines import type_order_lines
 from opsight.sources.schemas import ORDER_DETAILS_RAW, ORDER_DETAILS_TYPED
 from opsight.streaming.common import drain, file_stream
@@ -33,12 +33,11 @@ def _month(date_col) -> F.Column:
     return F.date_format(date_col, "yyyy-MM")
 
 
-def _held_rows(spark: SparkSession, target_dir: str, batch: DataFrame) -> DataFrame | None:
-    """Rows already in the table in the months ``batch`` touches; None before the first write.
+def _held_rows(spark: SparkSession, target_dir: str, fresh: DataFrame) -> DataFrame | None:
+    """Rows already in the table in the months that ``fresh`` touches; None before the first write.
 
-    The months of a micro-batch are bounded by the calendar; they are read
-    from the raw date column alone and used as a partition filter that prunes
-    the table scan.
+    The months of a micro-batch are bounded by the calendar; they are used as a
+    partition filter that prunes the table scan.
     """
     try:
         held = spark.read.schema(STORED).parquet(target_dir)
@@ -46,7 +45,7 @@ def _held_rows(spark: SparkSession, target_dir: str, batch: DataFrame) -> DataFr
         if error.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
-    months = [row[0] for row in batch.select(_month(parse_us_date("order_date"))).distinct().collect()]
+    months = [row[0] for row in fresh.select(PARTITION).distinct().collect()]
     known = [m for m in months if m is not None]
     keep = F.col(PARTITION).isin(known) if known else F.lit(False)
     if len(known) < len(months):
@@ -54,24 +53,31 @@ def _held_rows(spark: SparkSession, target_dir: str, batch: DataFrame) -> DataFr
     return held.where(keep)
 
 
+def _not_held(fresh: DataFrame, held: DataFrame) -> DataFrame:
+    """Rows of ``fresh`` that ``held`` lacks, NULLs equal to each other.
+
+    The hashes of a batch are broadcast when their size is checked to be small, so the stored
+    months are scanned where they lie and only their rows with such a hash are shuffled. All
+    columns are then compared, so equal hashes never drop a new row.
+    """
+    row_hash = F.xxhash64(*LINE_COLUMNS)
+    keyed = fresh.withColumn("_row_hash", row_hash)
+    met = held.withColumn("_row_hash", row_hash).join(small_side(keyed.select("_row_hash")), "_row_hash", "left_semi")
+    condition = keyed["_row_hash"] == met["_row_hash"]
+    for c in LINE_COLUMNS:
+        condition = condition & keyed[c].eqNullSafe(met[c])
+    return keyed.join(met, condition, "left_anti").drop("_row_hash")
+
+
 def _append_new_rows(target_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        typed = type_order_lines(batch).dropDuplicates(LINE_COLUMNS)
-        fresh = typed.withColumn(PARTITION, _month("order_date"))
-        held = _held_rows(spark, target_dir, batch)
-        if held is not None:
-            # Join on a hash of the whole row, then compare every column
-            # null-safely, so hash collisions never drop a new row.
-            held = held.withColumn("_row_hash", F.xxhash64(*LINE_COLUMNS))
-            keyed = fresh.withColumn("_row_hash", F.xxhash64(*LINE_COLUMNS))
-            condition = keyed["_row_hash"] == held["_row_hash"]
-            for c in LINE_COLUMNS:
-                condition = condition & keyed[c].eqNullSafe(held[c])
-            fresh = keyed.join(held, condition, "left_anti").drop("_row_hash")
+        fresh = type_order_lines(batch).dropDuplicates(LINE_COLUMNS).withColumn(PARTITION, _month("order_date")).persist()
+        held = _held_rows(batch.sparkSession, target_dir, fresh)
+        rows = fresh if held is None else _not_held(fresh, held)
         # Rebalance by month so each batch writes a few files per month; AQE
         # splits a month that is too large for one task.
-        fresh.hint("rebalance", PARTITION).write.mode("append").partitionBy(PARTITION).parquet(target_dir)
+        rows.hint("rebalance", PARTITION).write.mode("append").partitionBy(PARTITION).parquet(target_dir)
+        fresh.unpersist()
 
     return write
 

@@ -15,6 +15,7 @@ from opsight.sources.order_lines import type_order_lines
 from opsight.sources.schemas import MENU_ITEMS
 from opsight.sources.sinks import write_table_version
 from opsight.sources.tables import Tables, read_table
+from opsight.streaming.alerts import live_wait_alerts
 from opsight.streaming.complaints import complaint_trend_stream
 from opsight.streaming.order_lines import ingest_order_line_files
 from opsight.streaming.revenue import daily_revenue_stream
@@ -220,3 +221,20 @@ def test_replayed_order_line_batch_appends_nothing(spark, data_root):
     first = read_order_lines(spark, target).count()
     write(raw, 0)  # the same batch again, as after a crash before its commit
     assert read_order_lines(spark, target).count() == first == type_order_lines(raw).distinct().count()
+
+
+def test_wait_alerts_survive_restarts_late_halves_and_repeats(spark):
+    # Made-up timings and feedback; the complaint on order 1 comes a run after its timing.
+    folder = fresh_dir()
+    dirs = [os.path.join(folder, name) for name in ("timings", "feedback", "work")]
+
+    def arrive(timings, feedback):
+        om = "order_id long, order_type string, prep_time int, wait_time int, shift_id string"
+        spark.createDataFrame(timings, om).write.mode("append").parquet(dirs[0])
+        spark.createDataFrame(feedback, "order_id long, ratings int, complaint_type string").write.mode("append").parquet(dirs[1])
+        return sorted(tuple(r) for r in live_wait_alerts(spark, *dirs).collect())
+
+    assert arrive([(1, None, 5, 30, None), (2, None, 5, 20, "S1")], [(2, 1, "late"), (3, 1, " "), (1, 1, "")]) == []
+    late = [(1, None, 30, "late"), (3, "S2", 21, " ")]
+    assert arrive([(3, None, 5, 21, "S2"), (1, None, 9, 30, None)], [(1, 2, "late"), (1, 1, None)]) == late
+    assert arrive([(3, None, 5, 21, "S2")], [(1, 5, "late")]) == late

@@ -11,9 +11,11 @@ import os
 import pytest
 
 from opsight.jobs import layoffs as layoff_jobs
+from opsight.jobs import orders as order_jobs
 from opsight.jobs import restaurant as restaurant_jobs
 from opsight.jobs import tables as table_jobs
-from opsight.plans import audit, bottlenecks, conditions, kpis, layoffs, lookups, shifts, validation, windows
+from opsight.plans import audit, bottlenecks, companies, conditions, kpis, layoffs, lookups, orders, quarantine
+from opsight.plans import shifts, validation, windows
 from tests.compare import assert_matches, duckdb_over
 
 IMPACT_ORDER = ["max_laid_off", "max_funds", "sum_laid_off", "sum_funds"]
@@ -110,11 +112,18 @@ CASES = [
     ("layoff_waves", layoffs.LAYOFF_WAVES_SQL, ["month"]),
     ("layoff_rounds", layoffs.LAYOFF_ROUNDS_SQL, None),
     ("complaint_rate_by_item", bottlenecks.COMPLAINT_RATE_BY_ITEM_SQL, ["complaint_percentage"]),
+    ("order_facts", orders.ORDER_FACTS_SQL, None),
+    ("items_bought_together", orders.ITEMS_BOUGHT_TOGETHER_SQL, None),
+    ("orders_in_progress", orders.ORDERS_IN_PROGRESS_SQL, None),
+    ("complaint_streaks", orders.COMPLAINT_STREAKS_SQL, None),
+    ("clean_layoffs", companies.CLEAN_LAYOFFS_SQL, None),
+    ("company_aliases", companies.COMPANY_ALIASES_SQL, None),
+    ("quarantine_invalid_rows", quarantine.QUARANTINE_INVALID_ROWS_SQL, None),
 ]
 
 
 def job(name):
-    for module in (restaurant_jobs, layoff_jobs, table_jobs):
+    for module in (restaurant_jobs, order_jobs, layoff_jobs, table_jobs):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
