@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from opsight.llm.blocks import written
 from opsight.llm.decontamination import leaks
 from opsight.llm.embedding_dedup import near_duplicates
+from opsight.llm.hard_negatives import hard_negatives
 from opsight.llm.jaccard_join import similar_documents
 from opsight.llm.language_model import score_texts
+from opsight.llm.lexical_search import search
 from opsight.llm.line_dedup import remove_repeated_lines
 from opsight.llm.packing import pack, token_pieces
 from opsight.llm.quality import scored
@@ -92,3 +94,18 @@ def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log10 probability of every text under a model learned from nine tenths of them."""
     return score_texts(documents(spark, tables_dir))
+
+
+def hard_negative_mining(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding and its five best positives.
+
+    Every seventh embedding takes the next label, so that near ones differ in their labels.
+    """
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 100 == 0)
+
+
+def lexical_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
