@@ -17,6 +17,7 @@ from opsight.llm.lexical_search import search
 from opsight.llm.line_dedup import remove_repeated_lines
 from opsight.llm.packing import pack, token_pieces
 from opsight.llm.quality import scored
+from opsight.llm.quality_rules import judge
 from opsight.llm.secrets import find_secrets
 from opsight.llm.substring_dedup import remove_repeats
 from opsight.llm.token_counts import count_tokens
@@ -109,3 +110,8 @@ def hard_negative_mining(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lexical_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return search(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's statistics, and whether fixed limits and its site's other texts let it stay."""
+    return judge(documents(spark, tables_dir))
