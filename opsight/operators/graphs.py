@@ -15,7 +15,7 @@ def _hung_on_least(edges: DataFrame, larger: bool) -> DataFrame:
     least = near.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
     met = near.join(least, "a").where("b > a" if larger else "b != least").select(F.col("least").alias("a"), "b")
     own = least.select(F.col("least").alias("a"), F.col("a").alias("b"))
-    return (met if larger else met.union(own)).where("a != b").distinct()
+    return (met if larger else met.union(own)).where("a != b")
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:
@@ -34,6 +34,6 @@ def connected_groups(edges: DataFrame) -> DataFrame:
         if state == before or not state[0]:
             break
         before = state
-        now = table.write(_hung_on_least(_hung_on_least(now, larger=True), larger=False))
+        now = table.write(_hung_on_least(_hung_on_least(now, larger=True), larger=False).distinct())
     roots = now.select(F.col("a").alias("node"), F.col("a").alias("first_node")).distinct()
     return now.select(F.col("b").alias("node"), F.col("a").alias("first_node")).union(roots)
