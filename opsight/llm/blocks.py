@@ -19,7 +19,6 @@ from opsight.sources.sinks import run_folder, write_table
 
 # Stands for a missing id inside tasks, where a NULL would turn integers into floats.
 NO_ID = -(2**63)
-ROW_KEY = "_row_key"
 BLOCK_CHARS = 1_000_000
 # Values that are hashed at a time: few enough to stay in a processor's cache.
 SEGMENT = 1 << 17
@@ -130,14 +129,27 @@ def original_id(column: str = "id") -> Column:
     return F.nullif(F.col(column), F.lit(NO_ID))
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``docs`` has such a column."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def row_key(docs: DataFrame) -> str:
+    """The name of the column that ``with_row_keys`` adds to ``docs``."""
+    return unused_name(docs, "_row_key")
+
+
 def with_row_keys(docs: DataFrame, id_col: str | None = None, text_col: str = "text") -> DataFrame:
-    """``docs`` as a written table with a unique ``ROW_KEY``, also where ids are missing or repeated.
+    """``docs`` as a written table with a unique ``row_key``, also where ids are missing or repeated.
 
     With ``id_col`` the keys ascend with the ids, rows without one last.
     """
     if id_col:
         docs = docs.orderBy(F.col(id_col).asc_nulls_last(), F.xxhash64(text_col))
-    return written(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "rows")
+    return written(docs.withColumn(row_key(docs), F.monotonically_increasing_id()), "rows")
 
 
 def bucket_count(spark: SparkSession) -> int:

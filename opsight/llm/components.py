@@ -1,44 +1,12 @@
-"""Connected components of a graph too large for one machine."""
+"""Connected components of similar items."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from opsight.llm.blocks import written
-
-
-def _starred(edges: DataFrame, larger: bool) -> DataFrame:
-    """Hang the larger, or the smaller, neighbours of each node on its smallest neighbour.
-
-    On each edge ``a`` is less than ``b``, before and after. The result can repeat edges.
-    """
-    turned = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
-    near = edges.select(F.inline(F.array(F.struct("a", "b"), turned) if larger else F.array(turned)))
-    least = near.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
-    joined = near.join(least, "a")
-    moved = joined.where("b > a") if larger else joined.where("b != least")
-    out = moved.select(F.col("least").alias("a"), "b")
-    if not larger:
-        out = out.union(least.select(F.col("least").alias("a"), F.col("a").alias("b")))
-    return out.where("a != b")
+from opsight.operators.graphs import connected_groups
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """Each node of ``edges`` (``a``, ``b``) with the smallest node that it is linked to.
-
-    Returns ``node`` and ``component``. Nodes can be of any type that Spark orders. Loops,
-    repeated edges and edges with a NULL end change nothing; no edges give no rows. Each
-    pass replaces the edges by shorter ones until every node hangs on its smallest.
-    """
-    ordered = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    now = written(ordered, "components")
-    state = None
-    while True:
-        now = written(_starred(_starred(now, larger=True), larger=False).distinct(), "components")
-        sums = now.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if sums == state:
-            return now.select(F.col("b").alias("node"), F.col("a").alias("component")).union(
-                now.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct()
-            )
-        state = sums
+    """Each node of ``edges`` (``a``, ``b``) with its ``component``, the smallest node that it is linked to."""
+    return connected_groups(edges).withColumnRenamed("first_node", "component")

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsight.llm.blocks import NO_ID, ROW_KEY, blocks, encoded, identified, mix, original_id, split_words, with_row_keys, written
+from opsight.llm.blocks import NO_ID, blocks, encoded, identified, mix, original_id, row_key, split_words, with_row_keys, written
 from opsight.llm.components import components
 from opsight.llm.shingles import (
     PERCENT,
@@ -23,6 +23,7 @@ from opsight.llm.shingles import (
     confirmed,
     frequency_classes,
     item_texts,
+    not_fully_compared,
     prefix_length,
     rarity,
     shingle_sets,
@@ -91,6 +92,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     sizes = parts.groupBy("cluster", "part").agg(F.count("*").alias("size"))
     largest = sizes.groupBy("cluster").agg(F.max_by("part", F.struct("size", "part")).alias("largest"), F.count("*").alias("parts"))
     members = parts.join(largest.where("parts > 1"), "cluster").withColumn("open", F.expr("part != largest"))
+    members = members.join(not_fully_compared(candidates, edges), "cluster", "left_semi")
     members = written(members.select("node", "cluster", "part", "open"), "similar")
     groups = components(direct.union(tiled_links(members, texts, earlier_only=False, percent=percent)))
 
@@ -117,6 +119,6 @@ def first_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     A row without an id stays only if none of its group has one.
     """
-    rows = with_row_keys(docs, id_col, text_col)
-    later = similar_documents(rows, ROW_KEY, text_col).where(F.col("component_id") < F.col(ROW_KEY))
-    return rows.join(later.select(ROW_KEY), ROW_KEY, "left_anti").select(docs.columns)
+    key, rows = row_key(docs), with_row_keys(docs, id_col, text_col)
+    later = similar_documents(rows, key, text_col).where(F.col("component_id") < F.col(key))
+    return rows.join(later.select(key), key, "left_anti").select(docs.columns)

@@ -22,6 +22,7 @@ from opsight.llm.shingles import (
     confirmed,
     frequency_classes,
     item_texts,
+    not_fully_compared,
     prefix_signatures,
     rarity,
     tiled_links,
@@ -40,6 +41,7 @@ def repeated_lines(rows: DataFrame, percent: int = PERCENT) -> DataFrame:
     direct = written(confirmed(edges, texts, percent).select(F.greatest("a", "b").alias("node")).distinct(), "lines")
     found = direct.withColumn("found", F.lit(True))
     members = candidates.join(found, "node", "left").withColumn("open", F.expr("found is null and node != cluster"))
+    members = members.join(not_fully_compared(candidates, edges), "cluster", "left_semi")
     members = written(members.select("node", "cluster", F.col("node").alias("part"), "open"), "lines")
     rest = tiled_links(members, texts, earlier_only=True, percent=percent).select(F.col("b").alias("node"))
     return direct.union(rest).distinct().select("node.id", "node.line")

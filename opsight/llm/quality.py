@@ -14,11 +14,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsight.llm.blocks import ROW_KEY, blocks, encoded, identified, objects, split_words, unpacked, written, with_row_keys
+from opsight.llm.blocks import blocks, encoded, identified, objects, row_key, split_words, unpacked, written, with_row_keys
 
 # The classifier is fitted on at most this many labelled documents.
 LABELLED = 5_000
-PRIOR_WEIGHT = 50.0
+# Bounds for how many documents a common rate weighs against those of a site.
+LEAST_WEIGHT, MOST_WEIGHT = 1.0, 1e6
 UPPER, DIGITS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789"
 SYMBOLS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 _TO_SPACE = bytes.maketrans(SYMBOLS, b" " * len(SYMBOLS))
@@ -104,6 +105,31 @@ def trained(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, labe
     return fit(shape, unpacked(rows["words"], np.uint64), owner, target)
 
 
+def prior_weights(hosts: DataFrame, rate: float) -> tuple[float, float, float]:
+    """The corpus' share of good documents, and how many documents it weighs for a host, and a host for a path.
+
+    ``hosts`` has the good and all documents of each host, its number of paths, and over these
+    the ``squares`` of good ones by size and of ``sizes``. The less the true rates of sites differ, beyond
+    what chance gives to sites of their sizes, the more weight the common rate gets.
+    """
+    by_host = F.col("host_good") ** 2 / F.col("host_n")
+    total = hosts.agg(
+        F.sum("host_good"), F.sum("host_n"), F.count("*"), F.sum("paths"), F.sum(by_host), F.sum("squares"),
+        F.sum(F.col("host_n") ** 2), F.sum(F.col("sizes") / F.col("host_n")),
+    ).first()
+    if not total[1]:
+        return rate, MOST_WEIGHT, MOST_WEIGHT
+    good, n, n_hosts, n_paths, host_squares, path_squares, host_sizes, path_sizes = map(float, total)
+    share = good / n
+    chance = share * (1 - share)
+
+    def weight(squares: float, groups: float, size: float) -> float:
+        spread = (squares - groups * chance) / size if size > 0 else 0.0
+        return min(MOST_WEIGHT, max(LEAST_WEIGHT, chance / spread - 1)) if spread > 0 else MOST_WEIGHT
+
+    return share, weight(host_squares - n * share**2, n_hosts - 1, n - host_sizes / n), weight(path_squares - host_squares, n_paths - n_hosts, n - path_sizes)
+
+
 def scored(docs: DataFrame, labels: DataFrame, id_col="doc_id", text_col="text", host_col="source", path_col="lang", key_col=None) -> DataFrame:
     """Each document with ``evidence``, ``site_rate``, ``probability`` of being good and ``keep``.
 
@@ -130,11 +156,12 @@ def scored(docs: DataFrame, labels: DataFrame, id_col="doc_id", text_col="text",
     scores = written(rows.mapInPandas(score, "id string, host string, path string, evidence double"), "quality")
     good = F.sum(1 / (1 + F.exp(-F.col("evidence"))))
     paths = scores.groupBy("host", "path").agg(good.alias("good"), F.count("*").alias("n"))
-    hosts = paths.groupBy("host").agg(F.sum("good").alias("host_good"), F.sum("n").alias("host_n"))
-    corpus = paths.agg(F.sum("good") / F.sum("n")).first()[0]
-    weight = F.lit(PRIOR_WEIGHT)
-    host_rate = (F.col("host_good") + weight * F.lit(corpus if corpus is not None else rate)) / (F.col("host_n") + weight)
-    rates = paths.join(hosts, "host").select("host", "path", ((F.col("good") + weight * host_rate) / (F.col("n") + weight)).alias("site_rate"))
+    paths = written(paths, "quality")
+    within = F.sum(F.col("good") ** 2 / F.col("n")).alias("squares"), F.sum(F.col("n") ** 2).alias("sizes")
+    hosts = paths.groupBy("host").agg(F.sum("good").alias("host_good"), F.sum("n").alias("host_n"), F.count("*").alias("paths"), *within)
+    corpus, host_weight, path_weight = prior_weights(hosts, rate)
+    host_rate = (F.col("host_good") + host_weight * corpus) / (F.col("host_n") + host_weight)
+    rates = paths.join(hosts, "host").select("host", "path", ((F.col("good") + path_weight * host_rate) / (F.col("n") + path_weight)).alias("site_rate"))
     log_odds = lambda p: F.log(F.greatest(p, F.lit(1e-9)) / F.greatest(1 - p, F.lit(1e-9)))
     odds = F.col("evidence") - log_odds(F.lit(float(rate))) + log_odds(F.col("site_rate"))
     return scores.join(rates, ["host", "path"]).select(
@@ -145,6 +172,6 @@ def scored(docs: DataFrame, labels: DataFrame, id_col="doc_id", text_col="text",
 
 def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """``docs`` without the rows that the filter rejects, each judged by its own text."""
-    rows = with_row_keys(docs)
-    rejected = scored(rows, labels, id_col, key_col=ROW_KEY).where("not keep").select(ROW_KEY)
-    return rows.join(rejected, ROW_KEY, "left_anti").select(docs.columns)
+    key, rows = row_key(docs), with_row_keys(docs)
+    rejected = scored(rows, labels, id_col, key_col=key).where("not keep").select(key)
+    return rows.join(rejected, key, "left_anti").select(docs.columns)

@@ -46,11 +46,12 @@ ENTRIES = 1 << 19
 EDGE = "a long, a_line int, b long, b_line int"
 
 
-def _as_edges(found: DataFrame) -> DataFrame:
+def _as_edges(found: DataFrame, *others: str) -> DataFrame:
     """Edges between items, each item as one value of its id and line."""
     return found.select(
         F.struct(F.col("a").alias("id"), F.col("a_line").alias("line")).alias("a"),
         F.struct(F.col("b").alias("id"), F.col("b_line").alias("line")).alias("b"),
+        *others,
     )
 
 
@@ -143,31 +144,45 @@ def prefix_length(size: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     return size - (size * percent + 99) // 100 + 1
 
 
-def _groups(frame: pd.DataFrame, percent: int):
-    """Signature groups of a bucket, cut where no smaller set can be similar to a larger one.
+def _groups(frame: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Signature groups of a bucket: only items that can be similar to another of their group.
 
     ``rest`` counts the shingles from the signature's place on. A similar pair shares no more
-    than the lesser of these at its first common signature, which bounds its similarity.
+    than the lesser of these at its first common signature. That bounds the size that a
+    partner can have: ``reach``, in percent. Groups are cut where no smaller item reaches a
+    larger one, and items that do not reach the smallest other one are dropped.
     """
-    signature, ids = unpacked(frame["signature"], np.uint64), unpacked(frame["id"], np.int64)
-    line, size = unpacked(frame["line"], np.int32), unpacked(frame["size"], np.int32)
-    rest, spread = unpacked(frame["rest"], np.int32), unpacked(frame["spread"], np.float32)
-    order = np.lexsort((line, ids, size, signature))
-    signature, ids, line, size, rest, spread = (x[order] for x in (signature, ids, line, size, rest, spread))
-    new = np.ones(len(order), bool)
-    new[1:] = signature[1:] != signature[:-1]
-    run = np.cumsum(new) << 42
-    reach = rest.astype(np.int64) * (100 + percent) - size.astype(np.int64) * percent
-    most = np.maximum.accumulate(reach + run) - run
-    new[1:] |= most[:-1] < size[1:].astype(np.int64) * percent
-    group = np.cumsum(new) - 1
-    several = np.bincount(group, minlength=1)[group] > 1 if len(group) else new
-    return group[several], ids[several], line[several], spread[several]
+    kinds = {"signature": np.uint64, "id": np.int64, "line": np.int32, "size": np.int32, "rest": np.int32, "spread": np.float32}
+    table = {c: unpacked(frame[c], kind) for c, kind in kinds.items()}
+    order = np.lexsort((table["line"], table["id"], table["size"], table["signature"]))
+    table = {c: values[order] for c, values in table.items()}
+    table["need"] = table["size"].astype(np.int64) * percent
+    table["reach"] = table["rest"].astype(np.int64) * (100 + percent) - table["need"]
+    group = np.unique(table["signature"], return_inverse=True)[1]
+    while len(group):
+        new = np.ones(len(group), bool)
+        new[1:] = group[1:] != group[:-1]
+        run = np.cumsum(new) << 42
+        most = np.maximum.accumulate(table["reach"] + run) - run
+        new[1:] |= most[:-1] < table["need"][1:]
+        first = np.flatnonzero(new)
+        group = np.cumsum(new) - 1
+        # The smallest other item: the second for the first item of a group, else the first.
+        smallest = table["need"][first][group]
+        smallest[first] = table["need"][np.minimum(first + 1, len(group) - 1)]
+        kept = (np.bincount(group)[group] > 1) & (table["reach"] >= smallest)
+        if kept.all():
+            break
+        table, group = {c: values[kept] for c, values in table.items()}, group[kept]
+    return pd.DataFrame({"group": group, **table})
 
 
 def candidate_edges(rows: DataFrame, by_line: bool, signatures: Callable, common: np.ndarray, percent: int) -> DataFrame:
     """Edges (``a``, ``b``) from leaders to the items that share a signature with them.
 
+    ``likely`` is 0 where the places of all shared signatures rule out that the two are
+    similar, unless they also share an earlier one; such edges only keep groups together.
+
     Leaders are a group's first item and its most typical one, the item whose shingles are
     the most common: near copies of one text mostly resemble that text more than each other.
     """
@@ -197,30 +212,31 @@ def candidate_edges(rows: DataFrame, by_line: bool, signatures: Callable, common
                 )
 
     def lead(frame: pd.DataFrame) -> pd.DataFrame:
-        group, ids, line, spread = _groups(frame, percent)
-        table = pd.DataFrame({"group": group, "b": ids, "b_line": line, "spread": spread})
+        table = _groups(frame, percent).rename(columns={"id": "b", "line": "b_line"})
         edges = []
         for order in (["group", "b", "b_line"], ["group", "spread", "b", "b_line"]):
             ranked = table.sort_values(order, ascending=[k != "spread" for k in order])
-            leader = ranked.drop_duplicates("group").set_index("group")
-            edges.append(table.assign(a=leader["b"].reindex(group).to_numpy(), a_line=leader["b_line"].reindex(group).to_numpy()))
-        edges = pd.concat(edges)[["a", "a_line", "b", "b_line"]].drop_duplicates()
+            leader = ranked.drop_duplicates("group").set_index("group").loc[table["group"]]
+            likely = (leader["reach"].to_numpy() >= table["need"]) & (table["reach"] >= leader["need"].to_numpy())
+            edges.append(table.assign(a=leader["b"].to_numpy(), a_line=leader["b_line"].to_numpy(), likely=likely.astype(np.int8)))
+        edges = pd.concat(edges)[["a", "a_line", "b", "b_line", "likely"]].drop_duplicates()
         edges = edges[(edges["a"] != edges["b"]) | (edges["a_line"] != edges["b_line"])]
         home = mix(edges["b"].to_numpy().astype(np.uint64)) % np.uint64(chunks)
         return packed(home, chunks, **{c: edges[c].to_numpy() for c in edges})
 
     def unique_edges(frame: pd.DataFrame) -> pd.DataFrame:
-        kinds = {"a": np.int64, "a_line": np.int32, "b": np.int64, "b_line": np.int32}
-        return pd.DataFrame({c: unpacked(frame[c], k) for c, k in kinds.items()}).drop_duplicates()
+        kinds = {"a": np.int64, "a_line": np.int32, "b": np.int64, "b_line": np.int32, "likely": np.int8}
+        edges = pd.DataFrame({c: unpacked(frame[c], k) for c, k in kinds.items()}).sort_values("likely", ascending=False)
+        return edges.drop_duplicates(["a", "a_line", "b", "b_line"])
 
     edges = (
         rows.mapInPandas(offer, "bucket int, signature binary, id binary, line binary, size binary, rest binary, spread binary")
         .groupBy("bucket")
-        .applyInPandas(lead, "bucket int, a binary, a_line binary, b binary, b_line binary")
+        .applyInPandas(lead, "bucket int, a binary, a_line binary, b binary, b_line binary, likely binary")
         .groupBy("bucket")
-        .applyInPandas(unique_edges, EDGE)
+        .applyInPandas(unique_edges, EDGE + ", likely byte")
     )
-    return written(_as_edges(edges), "candidates")
+    return written(_as_edges(edges, "likely"), "candidates")
 
 
 def item_texts(rows: DataFrame, keys: DataFrame, by_line: bool) -> DataFrame:
@@ -255,7 +271,7 @@ def _keyed(texts: pd.Series, tile: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def confirmed(edges: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The ``edges`` whose ends are similar, by their exact Jaccard similarity."""
+    """The likely ``edges`` whose ends are similar, by their exact Jaccard similarity."""
 
     def check(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -268,7 +284,7 @@ def confirmed(edges: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
                 yield part.loc[(shared * 100 >= union * percent) & (shared > 0), ["a", "a_line", "b", "b_line"]]
 
     rows = (
-        edges.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+        edges.where("likely = 1").select("a", "b").join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
         .join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
         .select(
             F.col("a.id").alias("a"),
@@ -356,7 +372,18 @@ def tiled_links(members: DataFrame, texts: DataFrame, earlier_only: bool, percen
 
 def clusters(edges: DataFrame) -> DataFrame:
     """Each item on ``edges`` with its candidate ``cluster``."""
-    return written(components(edges).withColumnRenamed("component", "cluster"), "clusters")
+    return written(components(edges.select("a", "b")).withColumnRenamed("component", "cluster"), "clusters")
+
+
+def not_fully_compared(candidates: DataFrame, edges: DataFrame) -> DataFrame:
+    """The ``cluster`` values that hold a pair of items which its ``edges`` leave open.
+
+    Two items alone were compared, or ruled out, by their edge. Most clusters are that small.
+    """
+    compared = edges.where("likely = 1").select(F.least("a", "b").alias("node"), F.greatest("a", "b").alias("other")).distinct()
+    counts = candidates.join(compared.groupBy("node").agg(F.count("*").alias("compared")), "node", "left")
+    sizes = counts.groupBy("cluster").agg(F.count("*").alias("items"), F.coalesce(F.sum("compared"), F.lit(0)).alias("compared"))
+    return sizes.where("items > 2 AND compared < items * (items - 1) / 2").select("cluster")
 
 
 def frequency_classes(counts: np.ndarray) -> np.ndarray:
