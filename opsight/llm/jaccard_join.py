@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsight.llm.blocks import NO_ID, blocks, encoded, identified, mix, original_id, row_key, split_words, with_row_keys, written
+from opsight.llm.blocks import NO_ID, blocks, encoded, identified, mix, objects, original_id, row_key, split_words, with_row_keys, written
 from opsight.llm.components import components
 from opsight.llm.shingles import (
     PERCENT,
@@ -23,7 +23,7 @@ from opsight.llm.shingles import (
     confirmed,
     frequency_classes,
     item_texts,
-    not_fully_compared,
+    nodes,
     prefix_length,
     rarity,
     shingle_sets,
@@ -31,6 +31,9 @@ from opsight.llm.shingles import (
 )
 
 
+PARITIES = 1024
+
+
 def subset_boundary(counts: np.ndarray, percent: int = PERCENT) -> int:
     """The largest set for which pairs of rare shingles cost no more than single ones.
 
@@ -67,6 +70,31 @@ def sized_signatures(boundary: int, percent: int = PERCENT):
     return signatures
 
 
+def profile(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each document's number of distinct shingles, and of each of PARITIES classes whether it has an odd number."""
+    for frame in frames:
+        for part in blocks(frame):
+            found, item = shingle_sets(split_words(encoded(part["text"]), fold_case=True))
+            place = item * PARITIES + (found % np.uint64(PARITIES)).astype(np.int64)
+            odd = (np.bincount(place, minlength=len(part) * PARITIES) & 1).astype(np.uint8).reshape(len(part), -1)
+            parity = np.packbits(odd, axis=1).view(np.int64)
+            yield pd.DataFrame({"id": part["id"], "n_shingles": np.bincount(item, minlength=len(part)), "parity": objects(parity)})
+
+
+def not_ruled_out(edges: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """``edges`` without those between documents that differ in too many parities to be similar.
+
+    Each parity that differs takes a shingle that only one of the two has. Bridges stay, marked unlikely.
+    """
+    ends = profiles.groupBy(F.struct("id", F.lit(0).alias("line")).alias("node")).agg(F.first("n_shingles").alias("n"), F.first("parity").alias("parity"), F.count("*").alias("rows"))
+    for end in ("a", "b"):
+        edges = edges.join(ends.select(F.col("node").alias(end), *[F.col(c).alias(f"{end}_{c}") for c in ("n", "parity", "rows")]), end)
+    apart = sum(F.bit_count(F.get("a_parity", F.lit(k)).bitwiseXOR(F.get("b_parity", F.lit(k)))) for k in range(PARITIES // 64))
+    can_match = (apart * (100 + percent) <= (F.col("a_n") + F.col("b_n")) * (100 - percent)) | (F.greatest("a_rows", "b_rows") > 1)
+    likely = F.when(can_match, F.col("likely")).otherwise(F.lit(0).cast("byte")).alias("likely")
+    return edges.select("a", "b", likely, "bridge").where("likely = 1 OR bridge = 1")
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT) -> DataFrame:
     """Each document with its number of distinct five-word shingles and its group of similar ones.
 
@@ -83,32 +111,28 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     rows = identified(docs, id_col, text_col)
     counts = rarity(rows, by_line=False)
     signatures = sized_signatures(subset_boundary(counts, percent), percent)
+    profiles = written(rows.mapInPandas(profile, "id long, n_shingles long, parity array<long>"), "similar")
     edges = candidate_edges(rows, False, signatures, frequency_classes(counts), percent)
     candidates = clusters(edges)
-    texts = written(item_texts(rows, candidates, by_line=False), "similar")
+    edges = written(not_ruled_out(edges, profiles, percent), "similar")
+    texts = written(item_texts(rows, nodes(edges, candidates), by_line=False), "similar")
     direct = written(confirmed(edges, texts, percent), "similar")
 
+    # Items that share signatures with few others are in no cluster: all their pairs have been compared.
     parts = candidates.join(components(direct), "node", "left").withColumn("part", F.coalesce("component", "node"))
     sizes = parts.groupBy("cluster", "part").agg(F.count("*").alias("size"))
     largest = sizes.groupBy("cluster").agg(F.max_by("part", F.struct("size", "part")).alias("largest"), F.count("*").alias("parts"))
     members = parts.join(largest.where("parts > 1"), "cluster").withColumn("open", F.expr("part != largest"))
-    members = members.join(not_fully_compared(candidates, edges), "cluster", "left_semi")
     members = written(members.select("node", "cluster", "part", "open"), "similar")
     groups = components(direct.union(tiled_links(members, texts, earlier_only=False, percent=percent)))
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for part in blocks(frame):
-                _, item = shingle_sets(split_words(encoded(part["text"]), fold_case=True))
-                yield pd.DataFrame({"id": part["id"], "n_shingles": np.bincount(item, minlength=len(part))})
-
     groups = groups.select(F.col("node.id").alias("id"), F.col("component.id").alias("first"))
     # A missing id sorts first but names no group: the smallest other one does.
     unnamed = F.col("first") == NO_ID
     name = groups.where(unnamed & (F.col("id") != NO_ID)).agg(F.min("id")).first()[0]
     groups = groups.withColumn("first", F.when(unnamed, F.lit(name).cast("long")).otherwise(F.col("first")))
     return (
-        rows.mapInPandas(count, "id long, n_shingles long")
+        profiles.select("id", "n_shingles")
         .join(groups, "id", "left")
         .select(original_id().alias(id_col), "n_shingles", F.nullif(F.coalesce("first", "id"), F.lit(NO_ID)).alias("component_id"))
     )

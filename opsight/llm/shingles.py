@@ -42,6 +42,8 @@ COUNTERS = 1 << 20
 SLICE = 1 << 14
 TILE = 1000
 ENTRIES = 1 << 19
+# Signature groups of up to this many items offer all their pairs.
+FEW = 8
 
 EDGE = "a long, a_line int, b long, b_line int"
 
@@ -177,14 +179,32 @@ def _groups(frame: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame({"group": group, **table})
 
 
+def _pairs(left: pd.DataFrame, right: pd.DataFrame, bridge: bool) -> pd.DataFrame:
+    """Edges between the rows of both tables in turn, where these are different items of one group.
+
+    ``likely`` tells whether both can reach the other's size. Only bridges are kept without it.
+    """
+    likely = (left["reach"].to_numpy() >= right["need"].to_numpy()) & (right["reach"].to_numpy() >= left["need"].to_numpy())
+    x, y = ((t["id"].to_numpy(), t["line"].to_numpy()) for t in (left, right))
+    kept = (left["group"].to_numpy() == right["group"].to_numpy()) & ((x[0] != y[0]) | (x[1] != y[1])) & (likely | bridge)
+    (a, a_line), (b, b_line) = ((ids[kept].astype(np.int64), lines[kept].astype(np.int32)) for ids, lines in (x, y))
+    turned = (a > b) | ((a == b) & (a_line > b_line))
+    return pd.DataFrame({
+        "a": np.where(turned, b, a), "a_line": np.where(turned, b_line, a_line),
+        "b": np.where(turned, a, b), "b_line": np.where(turned, a_line, b_line),
+        "likely": likely[kept].astype(np.int8), "bridge": np.full(kept.sum(), bridge, np.int8),
+    })
+
+
 def candidate_edges(rows: DataFrame, by_line: bool, signatures: Callable, common: np.ndarray, percent: int) -> DataFrame:
-    """Edges (``a``, ``b``) from leaders to the items that share a signature with them.
+    """Edges (``a``, ``b``) between items that share a signature.
+
+    Groups of few items offer all their pairs. In larger ones, ``bridge`` edges lead to each item
+    from two leaders: the group's first item and its most typical one, whose shingles are the
+    most common, as near copies of one text mostly resemble that text more than each other.
 
     ``likely`` is 0 where the places of all shared signatures rule out that the two are
     similar, unless they also share an earlier one; such edges only keep groups together.
-
-    Leaders are a group's first item and its most typical one, the item whose shingles are
-    the most common: near copies of one text mostly resemble that text more than each other.
     """
     spark = rows.sparkSession
     count, chunks = bucket_count(spark), chunk_count(spark)
@@ -212,31 +232,30 @@ def candidate_edges(rows: DataFrame, by_line: bool, signatures: Callable, common
                 )
 
     def lead(frame: pd.DataFrame) -> pd.DataFrame:
-        table = _groups(frame, percent).rename(columns={"id": "b", "line": "b_line"})
-        edges = []
-        for order in (["group", "b", "b_line"], ["group", "spread", "b", "b_line"]):
-            ranked = table.sort_values(order, ascending=[k != "spread" for k in order])
-            leader = ranked.drop_duplicates("group").set_index("group").loc[table["group"]]
-            likely = (leader["reach"].to_numpy() >= table["need"]) & (table["reach"] >= leader["need"].to_numpy())
-            edges.append(table.assign(a=leader["b"].to_numpy(), a_line=leader["b_line"].to_numpy(), likely=likely.astype(np.int8)))
-        edges = pd.concat(edges)[["a", "a_line", "b", "b_line", "likely"]].drop_duplicates()
-        edges = edges[(edges["a"] != edges["b"]) | (edges["a_line"] != edges["b_line"])]
+        table = _groups(frame, percent)
+        few = (np.bincount(table["group"], minlength=1)[table["group"]] <= FEW) if len(table) else np.zeros(0, bool)
+        edges = [_pairs(table[few], table[few].shift(-step), False) for step in range(1, FEW)]
+        many = table[~few]
+        for order in (["group", "id", "line"], ["group", "spread", "id", "line"]):
+            ranked = many.sort_values(order, ascending=[k != "spread" for k in order])
+            edges.append(_pairs(many, ranked.drop_duplicates("group").set_index("group", drop=False).loc[many["group"]], True))
+        edges = pd.concat(edges).drop_duplicates()
         home = mix(edges["b"].to_numpy().astype(np.uint64)) % np.uint64(chunks)
         return packed(home, chunks, **{c: edges[c].to_numpy() for c in edges})
 
     def unique_edges(frame: pd.DataFrame) -> pd.DataFrame:
-        kinds = {"a": np.int64, "a_line": np.int32, "b": np.int64, "b_line": np.int32, "likely": np.int8}
-        edges = pd.DataFrame({c: unpacked(frame[c], k) for c, k in kinds.items()}).sort_values("likely", ascending=False)
-        return edges.drop_duplicates(["a", "a_line", "b", "b_line"])
+        kinds = {"a": np.int64, "a_line": np.int32, "b": np.int64, "b_line": np.int32, "likely": np.int8, "bridge": np.int8}
+        edges = pd.DataFrame({c: unpacked(frame[c], k) for c, k in kinds.items()})
+        return edges.groupby(["a", "a_line", "b", "b_line"], as_index=False, sort=False).max()
 
     edges = (
         rows.mapInPandas(offer, "bucket int, signature binary, id binary, line binary, size binary, rest binary, spread binary")
         .groupBy("bucket")
-        .applyInPandas(lead, "bucket int, a binary, a_line binary, b binary, b_line binary, likely binary")
+        .applyInPandas(lead, "bucket int, a binary, a_line binary, b binary, b_line binary, likely binary, bridge binary")
         .groupBy("bucket")
-        .applyInPandas(unique_edges, EDGE + ", likely byte")
+        .applyInPandas(unique_edges, EDGE + ", likely byte, bridge byte")
     )
-    return written(_as_edges(edges, "likely"), "candidates")
+    return written(_as_edges(edges, "likely", "bridge"), "candidates")
 
 
 def item_texts(rows: DataFrame, keys: DataFrame, by_line: bool) -> DataFrame:
@@ -371,19 +390,15 @@ def tiled_links(members: DataFrame, texts: DataFrame, earlier_only: bool, percen
 
 
 def clusters(edges: DataFrame) -> DataFrame:
-    """Each item on ``edges`` with its candidate ``cluster``."""
-    return written(components(edges.select("a", "b")).withColumnRenamed("component", "cluster"), "clusters")
+    """Each item on a bridge of ``edges`` with its candidate ``cluster``."""
+    bridges = edges.where("bridge = 1").select("a", "b")
+    return written(components(bridges).withColumnRenamed("component", "cluster"), "clusters")
 
 
-def not_fully_compared(candidates: DataFrame, edges: DataFrame) -> DataFrame:
-    """The ``cluster`` values that hold a pair of items which its ``edges`` leave open.
-
-    Two items alone were compared, or ruled out, by their edge. Most clusters are that small.
-    """
-    compared = edges.where("likely = 1").select(F.least("a", "b").alias("node"), F.greatest("a", "b").alias("other")).distinct()
-    counts = candidates.join(compared.groupBy("node").agg(F.count("*").alias("compared")), "node", "left")
-    sizes = counts.groupBy("cluster").agg(F.count("*").alias("items"), F.coalesce(F.sum("compared"), F.lit(0)).alias("compared"))
-    return sizes.where("items > 2 AND compared < items * (items - 1) / 2").select("cluster")
+def nodes(edges: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each ``node`` on a likely edge or in a candidate cluster once."""
+    ends = edges.where("likely = 1").select(F.explode(F.array("a", "b")).alias("node"))
+    return ends.union(candidates.select("node")).distinct()
 
 
 def frequency_classes(counts: np.ndarray) -> np.ndarray:
