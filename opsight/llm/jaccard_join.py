@@ -78,7 +78,7 @@ def profile(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             place = item * PARITIES + (found % np.uint64(PARITIES)).astype(np.int64)
             odd = (np.bincount(place, minlength=len(part) * PARITIES) & 1).astype(np.uint8).reshape(len(part), -1)
             parity = np.packbits(odd, axis=1).view(np.int64)
-            yield pd.DataFrame({"id": part["id"], "n_shingles": np.bincount(item, minlength=len(part)), "parity": objects(parity)})
+            yield pd.DataFrame({"id": part["id"].to_numpy(), "n_shingles": np.bincount(item, minlength=len(part)), "parity": objects(parity)})
 
 
 def not_ruled_out(edges: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:

@@ -48,7 +48,7 @@ def corpus(seed, n, sizes):
 @pytest.mark.parametrize(("sizes", "tile"), [((60, 120), 2000), ((60, 120), 7), ((1, 4, 5, 9, 14, 30), 2000)])
 def test_groups_match_all_pairs(spark, monkeypatch, sizes, tile):
     monkeypatch.setattr(shingles, "TILE", tile)
-    texts = corpus(len(sizes) + tile, 120, sizes) | {900: None, 901: "", 902: "  \n", 903: "Only Two", 904: "only two"}
+    texts = corpus(len(sizes) + tile, 120, sizes) | {900: None, 901: "", 902: "  \n", 903: "Only Two", 904: "only two", 905: "long " * 300_000}
     rows = similar_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == groups_of(texts)
 
