@@ -23,7 +23,6 @@ from opsight.llm.shingles import (
     confirmed,
     frequency_classes,
     item_texts,
-    not_fully_compared,
     prefix_length,
     rarity,
     shingle_sets,
@@ -84,17 +83,19 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     counts = rarity(rows, by_line=False)
     signatures = sized_signatures(subset_boundary(counts, percent), percent)
     edges = candidate_edges(rows, False, signatures, frequency_classes(counts), percent)
-    candidates = clusters(edges)
-    texts = written(item_texts(rows, candidates, by_line=False), "similar")
-    direct = written(confirmed(edges, texts, percent), "similar")
+    texts = item_texts(rows, edges, by_line=False)
+    links = edges.where("equal").select("a", "b").union(confirmed(edges, texts, percent))
+    groups = written(components(links), "similar")
 
-    parts = candidates.join(components(direct), "node", "left").withColumn("part", F.coalesce("component", "node"))
+    # Items of large signature groups that no link ties to most of their cluster are compared with all of it.
+    parts = clusters(edges).join(groups, "node", "left").withColumn("part", F.coalesce("component", "node"))
     sizes = parts.groupBy("cluster", "part").agg(F.count("*").alias("size"))
     largest = sizes.groupBy("cluster").agg(F.max_by("part", F.struct("size", "part")).alias("largest"), F.count("*").alias("parts"))
     members = parts.join(largest.where("parts > 1"), "cluster").withColumn("open", F.expr("part != largest"))
-    members = members.join(not_fully_compared(candidates, edges), "cluster", "left_semi")
     members = written(members.select("node", "cluster", "part", "open"), "similar")
-    groups = components(direct.union(tiled_links(members, texts, earlier_only=False, percent=percent)))
+    if not members.isEmpty():
+        more = tiled_links(members, texts, earlier_only=False, percent=percent)
+        groups = components(groups.select(F.col("component").alias("a"), F.col("node").alias("b")).union(more))
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

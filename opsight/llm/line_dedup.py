@@ -22,7 +22,6 @@ from opsight.llm.shingles import (
     confirmed,
     frequency_classes,
     item_texts,
-    not_fully_compared,
     prefix_signatures,
     rarity,
     tiled_links,
@@ -36,13 +35,11 @@ def repeated_lines(rows: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     counts = rarity(rows, by_line=True)
     edges = candidate_edges(rows, True, partial(prefix_signatures, percent=percent), frequency_classes(counts), percent)
-    candidates = clusters(edges)
-    texts = written(item_texts(rows, candidates, by_line=True), "lines")
-    direct = written(confirmed(edges, texts, percent).select(F.greatest("a", "b").alias("node")).distinct(), "lines")
-    found = direct.withColumn("found", F.lit(True))
-    members = candidates.join(found, "node", "left").withColumn("open", F.expr("found is null and node != cluster"))
-    members = members.join(not_fully_compared(candidates, edges), "cluster", "left_semi")
-    members = written(members.select("node", "cluster", F.col("node").alias("part"), "open"), "lines")
+    texts = item_texts(rows, edges, by_line=True)
+    later = edges.where("equal").select("b").union(confirmed(edges, texts, percent).select("b"))
+    direct = written(later.select(F.col("b").alias("node")).distinct(), "lines")
+    members = clusters(edges).join(direct.withColumn("found", F.lit(True)), "node", "left")
+    members = members.select("node", "cluster", F.col("node").alias("part"), F.expr("found is null and node != cluster").alias("open"))
     rest = tiled_links(members, texts, earlier_only=True, percent=percent).select(F.col("b").alias("node"))
     return direct.union(rest).distinct().select("node.id", "node.line")
 

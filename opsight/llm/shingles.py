@@ -2,9 +2,10 @@
 
 An item is a document or a line; its set holds the hashes of its runs of five words. Two
 items can only be similar if they share one of their rarest shingles. Tasks exchange those
-as signatures, which gives candidate clusters: every similar pair lies within one. In a
-cluster each item is first compared with a few leaders. Only items that this leaves open
-are compared with the rest of their cluster, in tiles of bounded size.
+as signatures. Items with equal sets meet under their rarest shingle and count as one from
+there on. Items that share a signature with few others are paired with each of them, where
+lengths and places allow it. Larger groups are first compared with a few leaders, and only
+items that this leaves open with the rest, in tiles of bounded size.
 """
 
 from __future__ import annotations
@@ -22,11 +23,8 @@ from opsight.llm.blocks import (
     blocks,
     bucket_count,
     bucket_of,
-    chunk_count,
-    chunk_of,
     encoded,
     mix,
-    objects,
     packed,
     span_hashes,
     split_words,
@@ -42,6 +40,8 @@ COUNTERS = 1 << 20
 SLICE = 1 << 14
 TILE = 1000
 ENTRIES = 1 << 19
+# Items that may share a signature and still be paired with each other.
+GROUP = 64
 
 EDGE = "a long, a_line int, b long, b_line int"
 
@@ -144,7 +144,39 @@ def prefix_length(size: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     return size - (size * percent + 99) // 100 + 1
 
 
-def _groups(frame: pd.DataFrame, percent: int) -> pd.DataFrame:
+def _set_marks(found: np.ndarray, item: np.ndarray, n: int) -> np.ndarray:
+    """One hash for each of ``n`` items' whole sets; equal sets have equal ones."""
+    total = np.zeros(len(found) + 1, np.uint64)
+    np.cumsum(mix(found ^ np.uint64(0x5BD1E995)), out=total[1:])
+    bounds = np.searchsorted(item, np.arange(n + 1))
+    return total[bounds[1:]] - total[bounds[:-1]]
+
+
+def _equal_sets(table: dict[str, np.ndarray]) -> tuple[dict[str, np.ndarray], pd.DataFrame]:
+    """The earliest item of each set in each signature group, and edges from it to its copies.
+
+    Copies share all their signatures. The one of their rarest shingle is enough for an edge.
+    """
+    order = np.lexsort((table["line"], table["id"], table["mark"], table["signature"]))
+    table = {c: values[order] for c, values in table.items()}
+    first = np.ones(len(order), bool)
+    first[1:] = (table["signature"][1:] != table["signature"][:-1]) | (table["mark"][1:] != table["mark"][:-1])
+    copy = np.flatnonzero(~first & (table["rest"] == table["size"]))
+    of = np.flatnonzero(first)[np.cumsum(first)[copy] - 1]
+    edges = _edge_frame(table["id"], table["line"], of, copy, equal=True)
+    return {c: values[first] for c, values in table.items()}, edges
+
+
+def _edge_frame(ids: np.ndarray, lines: np.ndarray, one: np.ndarray, other: np.ndarray, **kinds) -> pd.DataFrame:
+    """Edges between the items at ``one`` and ``other``, from the earlier to the later item."""
+    later = (ids[one] > ids[other]) | ((ids[one] == ids[other]) & (lines[one] > lines[other]))
+    a, b = np.where(later, other, one), np.where(later, one, other)
+    kinds = {"equal": False, "likely": False, "large": False} | kinds
+    edges = pd.DataFrame({"a": ids[a], "a_line": lines[a], "b": ids[b], "b_line": lines[b], **kinds})
+    return edges[(ids[a] != ids[b]) | (lines[a] != lines[b])].drop_duplicates()
+
+
+def _groups(table: dict[str, np.ndarray], percent: int) -> dict[str, np.ndarray]:
     """Signature groups of a bucket: only items that can be similar to another of their group.
 
     ``rest`` counts the shingles from the signature's place on. A similar pair shares no more
@@ -152,8 +184,6 @@ def _groups(frame: pd.DataFrame, percent: int) -> pd.DataFrame:
     partner can have: ``reach``, in percent. Groups are cut where no smaller item reaches a
     larger one, and items that do not reach the smallest other one are dropped.
     """
-    kinds = {"signature": np.uint64, "id": np.int64, "line": np.int32, "size": np.int32, "rest": np.int32, "spread": np.float32}
-    table = {c: unpacked(frame[c], kind) for c, kind in kinds.items()}
     order = np.lexsort((table["line"], table["id"], table["size"], table["signature"]))
     table = {c: values[order] for c, values in table.items()}
     table["need"] = table["size"].astype(np.int64) * percent
@@ -174,20 +204,49 @@ def _groups(frame: pd.DataFrame, percent: int) -> pd.DataFrame:
         if kept.all():
             break
         table, group = {c: values[kept] for c, values in table.items()}, group[kept]
-    return pd.DataFrame({"group": group, **table})
+    return {"group": group, **table}
 
 
-def candidate_edges(rows: DataFrame, by_line: bool, signatures: Callable, common: np.ndarray, percent: int) -> DataFrame:
-    """Edges (``a``, ``b``) from leaders to the items that share a signature with them.
+def _pairs(table: dict[str, np.ndarray]) -> pd.DataFrame:
+    """Edges between all items of each group that can be similar, by their sizes and places."""
+    group, need, reach = table["group"], table["need"], table["reach"]
+    one, other = [], []
+    for step in range(1, int(np.bincount(group).max(initial=0))):
+        at = np.flatnonzero(group[:-step] == group[step:])
+        at = at[(reach[at] >= need[at + step]) & (reach[at + step] >= need[at])]
+        one.append(at)
+        other.append(at + step)
+    empty = np.zeros(0, np.int64)
+    return _edge_frame(table["id"], table["line"], np.concatenate([empty, *one]), np.concatenate([empty, *other]), likely=True)
 
-    ``likely`` is 0 where the places of all shared signatures rule out that the two are
-    similar, unless they also share an earlier one; such edges only keep groups together.
+
+def _stars(table: dict[str, np.ndarray]) -> pd.DataFrame:
+    """Edges from two leaders of each group to all its items.
 
     Leaders are a group's first item and its most typical one, the item whose shingles are
     the most common: near copies of one text mostly resemble that text more than each other.
     """
-    spark = rows.sparkSession
-    count, chunks = bucket_count(spark), chunk_count(spark)
+    group, need, reach = table["group"], table["need"], table["reach"]
+    edges = []
+    for rank in ([], [-table["spread"]]):
+        order = np.lexsort((table["line"], table["id"], *rank, group))
+        leader = order[np.searchsorted(group[order], group)]
+        likely = (reach[leader] >= need) & (reach >= need[leader])
+        found = [_edge_frame(table["id"], table["line"], leader[k], np.flatnonzero(k), likely=kind, large=True) for k, kind in ((likely, True), (~likely, False))]
+        edges += found
+    return pd.concat(edges)
+
+
+def candidate_edges(rows: DataFrame, by_line: bool, signatures: Callable, common: np.ndarray, percent: int) -> DataFrame:
+    """Edges from earlier items (``a``) to later ones (``b``) that share a signature with them.
+
+    ``equal`` edges join items with the same set. ``likely`` ones are to be confirmed: lengths
+    and places do not rule out that the two are similar. ``large`` ones hold together groups
+    whose items are too many to be paired; such groups need ``tiled_links``. Every similar pair
+    is equal, likely, or within one connected group of large edges, up to equal sets.
+    """
+    count = bucket_count(rows.sparkSession)
+    entry = {"signature": np.uint64, "mark": np.uint64, "id": np.int64, "line": np.int32, "size": np.int32, "rest": np.int32, "spread": np.float32}
 
     def offer(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -198,12 +257,20 @@ def candidate_edges(rows: DataFrame, by_line: bool, signatures: Callable, common
                     continue
                 size = np.bincount(item, minlength=len(ids)).astype(np.int32)
                 spread = np.bincount(item, (found >> np.uint64(58)).astype(float), len(ids)) / np.maximum(size, 1)
+                mark = _set_marks(found, item, len(ids))
+                # Of equal sets in a block only the earliest offers all its signatures.
+                order = np.lexsort((line, ids, mark))
+                again = np.zeros(len(ids), bool)
+                again[order[1:]] = mark[order[1:]] == mark[order[:-1]]
                 signature, at = signatures(found, item, place, size)
+                kept = ~again[item[at]] | (place[at] == 0)
+                signature, at = signature[kept], at[kept]
                 owner = item[at]
                 yield packed(
                     bucket_of(mix(signature), count),
                     count,
                     signature=signature,
+                    mark=mark[owner],
                     id=ids[owner],
                     line=line[owner],
                     size=size[owner],
@@ -211,57 +278,42 @@ def candidate_edges(rows: DataFrame, by_line: bool, signatures: Callable, common
                     spread=spread.astype(np.float32)[owner],
                 )
 
-    def lead(frame: pd.DataFrame) -> pd.DataFrame:
-        table = _groups(frame, percent).rename(columns={"id": "b", "line": "b_line"})
-        edges = []
-        for order in (["group", "b", "b_line"], ["group", "spread", "b", "b_line"]):
-            ranked = table.sort_values(order, ascending=[k != "spread" for k in order])
-            leader = ranked.drop_duplicates("group").set_index("group").loc[table["group"]]
-            likely = (leader["reach"].to_numpy() >= table["need"]) & (table["reach"] >= leader["need"].to_numpy())
-            edges.append(table.assign(a=leader["b"].to_numpy(), a_line=leader["b_line"].to_numpy(), likely=likely.astype(np.int8)))
-        edges = pd.concat(edges)[["a", "a_line", "b", "b_line", "likely"]].drop_duplicates()
-        edges = edges[(edges["a"] != edges["b"]) | (edges["a_line"] != edges["b_line"])]
-        home = mix(edges["b"].to_numpy().astype(np.uint64)) % np.uint64(chunks)
-        return packed(home, chunks, **{c: edges[c].to_numpy() for c in edges})
-
-    def unique_edges(frame: pd.DataFrame) -> pd.DataFrame:
-        kinds = {"a": np.int64, "a_line": np.int32, "b": np.int64, "b_line": np.int32, "likely": np.int8}
-        edges = pd.DataFrame({c: unpacked(frame[c], k) for c, k in kinds.items()}).sort_values("likely", ascending=False)
-        return edges.drop_duplicates(["a", "a_line", "b", "b_line"])
+    def meet(frame: pd.DataFrame) -> pd.DataFrame:
+        table, copies = _equal_sets({c: unpacked(frame[c], kind) for c, kind in entry.items()})
+        table = _groups(table, percent)
+        large = np.bincount(table["group"])[table["group"]] > GROUP
+        few, many = ({c: values[k] for c, values in table.items()} for k in (~large, large))
+        return pd.concat([copies, _pairs(few), _stars(many)])
 
     edges = (
-        rows.mapInPandas(offer, "bucket int, signature binary, id binary, line binary, size binary, rest binary, spread binary")
+        rows.mapInPandas(offer, "bucket int, " + ", ".join(f"{c} binary" for c in entry))
         .groupBy("bucket")
-        .applyInPandas(lead, "bucket int, a binary, a_line binary, b binary, b_line binary, likely binary")
-        .groupBy("bucket")
-        .applyInPandas(unique_edges, EDGE + ", likely byte")
+        .applyInPandas(meet, EDGE + ", equal boolean, likely boolean, large boolean")
+        .groupBy("a", "a_line", "b", "b_line")
+        .agg(*[F.max(c).alias(c) for c in ("equal", "likely", "large")])
     )
-    return written(_as_edges(edges, "likely"), "candidates")
+    return written(_as_edges(edges, "equal", "likely", "large"), "candidates")
 
 
-def item_texts(rows: DataFrame, keys: DataFrame, by_line: bool) -> DataFrame:
-    """``node`` and text of the items in ``keys`` (``node`` and other columns, which stay)."""
-    chunks = chunk_count(rows.sparkSession)
+def item_texts(rows: DataFrame, edges: DataFrame, by_line: bool) -> DataFrame:
+    """``node`` and text of the items on ``edges`` that are to be compared."""
+    open_edges = edges.where("large or (likely and not equal)")
+    wanted = open_edges.select(F.explode(F.array("a", "b")).alias("node")).select("node.id", "node.line")
+    if not by_line:
+        found = rows.join(wanted.select("id").distinct(), "id", "left_semi").withColumn("line", F.lit(0))
+    else:
 
-    def pick(part: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
-        part = part[part["id"].isin(wanted["id"])]
-        ids, line, texts = items(part, by_line)
-        found = pd.DataFrame({"id": ids, "line": line, "at": range(len(ids))}).merge(wanted[["id", "line"]], on=["id", "line"])
-        found = found.drop_duplicates(["id", "line"])
-        return pd.DataFrame({
-            "id": found["id"].to_numpy(),
-            "line": found["line"].to_numpy(),
-            "text": objects(texts[k].decode("utf-8", "replace") for k in found["at"]),
-        })
+        def pick(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for frame in frames:
+                picked = []
+                for doc, text, lines in zip(frame["id"].tolist(), frame["text"].tolist(), frame["lines"].tolist()):
+                    split = text.split("\n")
+                    picked += [(doc, k, split[k]) for k in lines if k < len(split)]
+                yield pd.DataFrame(picked, columns=["id", "line", "text"])
 
-    wanted = keys.select("node.id", "node.line").withColumn("chunk", chunk_of("id", chunks))
-    texts = (
-        rows.withColumn("chunk", chunk_of("id", chunks))
-        .groupBy("chunk")
-        .cogroup(wanted.groupBy("chunk"))
-        .applyInPandas(pick, "id long, line int, text string")
-    )
-    return texts.select(F.struct("id", "line").alias("node"), "text")
+        lines = wanted.groupBy("id").agg(F.collect_set("line").alias("lines"))
+        found = rows.join(lines, "id").mapInPandas(pick, "id long, line int, text string")
+    return written(found.dropDuplicates(["id", "line"]).select(F.struct("id", "line").alias("node"), "text"), "texts")
 
 
 def _keyed(texts: pd.Series, tile: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -284,7 +336,7 @@ def confirmed(edges: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
                 yield part.loc[(shared * 100 >= union * percent) & (shared > 0), ["a", "a_line", "b", "b_line"]]
 
     rows = (
-        edges.where("likely = 1").select("a", "b").join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+        edges.where("likely and not equal").select("a", "b").join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
         .join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
         .select(
             F.col("a.id").alias("a"),
@@ -371,19 +423,8 @@ def tiled_links(members: DataFrame, texts: DataFrame, earlier_only: bool, percen
 
 
 def clusters(edges: DataFrame) -> DataFrame:
-    """Each item on ``edges`` with its candidate ``cluster``."""
-    return written(components(edges.select("a", "b")).withColumnRenamed("component", "cluster"), "clusters")
-
-
-def not_fully_compared(candidates: DataFrame, edges: DataFrame) -> DataFrame:
-    """The ``cluster`` values that hold a pair of items which its ``edges`` leave open.
-
-    Two items alone were compared, or ruled out, by their edge. Most clusters are that small.
-    """
-    compared = edges.where("likely = 1").select(F.least("a", "b").alias("node"), F.greatest("a", "b").alias("other")).distinct()
-    counts = candidates.join(compared.groupBy("node").agg(F.count("*").alias("compared")), "node", "left")
-    sizes = counts.groupBy("cluster").agg(F.count("*").alias("items"), F.coalesce(F.sum("compared"), F.lit(0)).alias("compared"))
-    return sizes.where("items > 2 AND compared < items * (items - 1) / 2").select("cluster")
+    """The items of large signature groups, each with the ``cluster`` that holds all it may be similar to."""
+    return written(components(edges.where("large").select("a", "b")).withColumnRenamed("component", "cluster"), "clusters")
 
 
 def frequency_classes(counts: np.ndarray) -> np.ndarray:

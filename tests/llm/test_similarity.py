@@ -45,9 +45,10 @@ def corpus(seed, n, sizes):
     return texts
 
 
-@pytest.mark.parametrize(("sizes", "tile"), [((60, 120), 2000), ((60, 120), 7), ((1, 4, 5, 9, 14, 30), 2000)])
-def test_groups_match_all_pairs(spark, monkeypatch, sizes, tile):
+@pytest.mark.parametrize(("sizes", "tile", "group"), [((60, 120), 2000, 64), ((60, 120), 7, 3), ((1, 4, 5, 9, 14, 30), 2000, 3)])
+def test_groups_match_all_pairs(spark, monkeypatch, sizes, tile, group):
     monkeypatch.setattr(shingles, "TILE", tile)
+    monkeypatch.setattr(shingles, "GROUP", group)
     texts = corpus(len(sizes) + tile, 120, sizes) | {900: None, 901: "", 902: "  \n", 903: "Only Two", 904: "only two"}
     rows = similar_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == groups_of(texts)
@@ -69,8 +70,10 @@ def test_missing_ids_name_no_group(spark):
     assert {r.doc_id: r.component_id for r in similar_documents(docs).collect()} == {5: 2, 2: 2, None: 2, 9: 9}
 
 
-def test_lines_match_all_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("group", [64, 3])
+def test_lines_match_all_pairs(spark, monkeypatch, group):
     monkeypatch.setattr(shingles, "TILE", 5)
+    monkeypatch.setattr(shingles, "GROUP", group)
     rng = random.Random(4)
     pool = list(corpus(5, 60, (1, 3, 12, 40)).values()) + ["", " "]
     docs = {k: "\n".join(rng.choice(pool) for _ in range(rng.randrange(6))) for k in range(50)} | {70: None}
