@@ -49,6 +49,33 @@ def write_table_version(df: DataFrame, table_root: str) -> DataFrame:
     return write_table(df, new_version_path(table_root))
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+class PassingTables:
+    """Intermediate tables of one job under the shared folder, removed once its result is written.
+
+    Only folders that this object wrote are ever removed. If the job fails they stay.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self._spark = spark
+        self._folder = run_folder(spark, job)
+        self._paths: list[str] = []
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` and return it read back."""
+        self._paths.append(os.path.join(self._folder, f"table-{len(self._paths)}"))
+        return write_table(df, self._paths[-1])
+
+    def remove(self) -> None:
+        """Remove all tables written so far. What still reads them would fail."""
+        for path in self._paths:
+            _remove(self._spark, path)
+
+
 class ReplacedTable:
     """A table under the shared folder that each pass of an iterative job writes anew.
 
@@ -69,6 +96,5 @@ class ReplacedTable:
         self._versions += 1
         table = write_table(df, self._path(self._versions))
         if self._versions > 1:
-            replaced = self._spark._jvm.org.apache.hadoop.fs.Path(self._path(self._versions - 1))
-            replaced.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(replaced, True)
+            _remove(self._spark, self._path(self._versions - 1))
         return table
