@@ -142,14 +142,18 @@ def row_key(docs: DataFrame) -> str:
     return unused_name(docs, "_row_key")
 
 
-def with_row_keys(docs: DataFrame, id_col: str | None = None, text_col: str = "text") -> DataFrame:
-    """``docs`` as a written table with a unique ``row_key``, also where ids are missing or repeated.
+def with_row_keys(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with a unique ``row_key``, also where ids are missing or repeated.
 
-    With ``id_col`` the keys ascend with the ids, rows without one last.
+    The keys ascend with the ids, rows without one last. Ids that are unique serve as keys
+    themselves; otherwise the rows are numbered in a written table.
     """
-    if id_col:
-        docs = docs.orderBy(F.col(id_col).asc_nulls_last(), F.xxhash64(text_col))
-    return written(docs.withColumn(row_key(docs), F.monotonically_increasing_id()), "rows")
+    key = row_key(docs)
+    ids = docs.select(F.col(id_col).cast("long").alias("id")).groupBy("id").count()
+    if ids.where("id is null or count > 1").isEmpty():
+        return docs.withColumn(key, F.col(id_col).cast("long"))
+    rows = docs.orderBy(F.col(id_col).asc_nulls_last(), F.xxhash64(text_col))
+    return written(rows.withColumn(key, F.monotonically_increasing_id()), "rows")
 
 
 def bucket_count(spark: SparkSession) -> int:

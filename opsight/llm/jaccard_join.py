@@ -28,6 +28,7 @@ from opsight.llm.shingles import (
     shingle_sets,
     tiled_links,
 )
+from opsight.sources.sinks import PassingTables
 
 
 def subset_boundary(counts: np.ndarray, percent: int = PERCENT) -> int:
@@ -82,28 +83,31 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     rows = identified(docs, id_col, text_col)
     counts = rarity(rows, by_line=False)
     signatures = sized_signatures(subset_boundary(counts, percent), percent)
-    edges = candidate_edges(rows, False, signatures, frequency_classes(counts), percent)
-    texts = item_texts(rows, edges, by_line=False)
+    passing = PassingTables(rows.sparkSession, "similar")
+    edges = passing.write(candidate_edges(rows, False, signatures, frequency_classes(counts), percent))
+    texts = passing.write(item_texts(rows, edges, by_line=False))
     links = edges.where("equal").select("a", "b").union(confirmed(edges, texts, percent))
-    groups = written(components(links), "similar")
+    groups = components(links)
 
     # Items of large signature groups that no link ties to most of their cluster are compared with all of it.
     parts = clusters(edges).join(groups, "node", "left").withColumn("part", F.coalesce("component", "node"))
     sizes = parts.groupBy("cluster", "part").agg(F.count("*").alias("size"))
     largest = sizes.groupBy("cluster").agg(F.max_by("part", F.struct("size", "part")).alias("largest"), F.count("*").alias("parts"))
     members = parts.join(largest.where("parts > 1"), "cluster").withColumn("open", F.expr("part != largest"))
-    members = written(members.select("node", "cluster", "part", "open"), "similar")
+    members = passing.write(members.select("node", "cluster", "part", "open"))
     if not members.isEmpty():
         more = tiled_links(members, texts, earlier_only=False, percent=percent)
         groups = components(groups.select(F.col("component").alias("a"), F.col("node").alias("b")).union(more))
 
+    groups = written(groups.select(F.col("node.id").alias("id"), F.col("component.id").alias("first")), "similar")
+    passing.remove()
+
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for part in blocks(frame):
                 _, item = shingle_sets(split_words(encoded(part["text"]), fold_case=True))
                 yield pd.DataFrame({"id": part["id"], "n_shingles": np.bincount(item, minlength=len(part))})
 
-    groups = groups.select(F.col("node.id").alias("id"), F.col("component.id").alias("first"))
     # A missing id sorts first but names no group: the smallest other one does.
     unnamed = F.col("first") == NO_ID
     name = groups.where(unnamed & (F.col("id") != NO_ID)).agg(F.min("id")).first()[0]

@@ -26,6 +26,7 @@ from opsight.llm.shingles import (
     rarity,
     tiled_links,
 )
+from opsight.sources.sinks import PassingTables
 
 
 def repeated_lines(rows: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -34,14 +35,18 @@ def repeated_lines(rows: DataFrame, percent: int = PERCENT) -> DataFrame:
     ``rows`` has ``id`` and ``text``. Earlier means a smaller id, or further up in the same text.
     """
     counts = rarity(rows, by_line=True)
+    passing = PassingTables(rows.sparkSession, "lines")
     edges = candidate_edges(rows, True, partial(prefix_signatures, percent=percent), frequency_classes(counts), percent)
-    texts = item_texts(rows, edges, by_line=True)
+    edges = passing.write(edges)
+    texts = passing.write(item_texts(rows, edges, by_line=True))
     later = edges.where("equal").select("b").union(confirmed(edges, texts, percent).select("b"))
-    direct = written(later.select(F.col("b").alias("node")).distinct(), "lines")
+    direct = passing.write(later.select(F.col("b").alias("node")).distinct())
     members = clusters(edges).join(direct.withColumn("found", F.lit(True)), "node", "left")
     members = members.select("node", "cluster", F.col("node").alias("part"), F.expr("found is null and node != cluster").alias("open"))
     rest = tiled_links(members, texts, earlier_only=True, percent=percent).select(F.col("b").alias("node"))
-    return direct.union(rest).distinct().select("node.id", "node.line")
+    found = written(direct.union(rest).distinct().select("node.id", "node.line"), "lines")
+    passing.remove()
+    return found
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT) -> DataFrame:

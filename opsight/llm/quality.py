@@ -172,6 +172,6 @@ def scored(docs: DataFrame, labels: DataFrame, id_col="doc_id", text_col="text",
 
 def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """``docs`` without the rows that the filter rejects, each judged by its own text."""
-    key, rows = row_key(docs), with_row_keys(docs)
+    key, rows = row_key(docs), with_row_keys(docs, id_col)
     rejected = scored(rows, labels, id_col, key_col=key).where("not keep").select(key)
     return rows.join(rejected, key, "left_anti").select(docs.columns)

@@ -30,7 +30,6 @@ from opsight.llm.blocks import (
     split_words,
     unpacked,
     window_hashes,
-    written,
 )
 from opsight.llm.components import components
 
@@ -292,7 +291,7 @@ def candidate_edges(rows: DataFrame, by_line: bool, signatures: Callable, common
         .groupBy("a", "a_line", "b", "b_line")
         .agg(*[F.max(c).alias(c) for c in ("equal", "likely", "large")])
     )
-    return written(_as_edges(edges, "equal", "likely", "large"), "candidates")
+    return _as_edges(edges, "equal", "likely", "large")
 
 
 def item_texts(rows: DataFrame, edges: DataFrame, by_line: bool) -> DataFrame:
@@ -313,7 +312,7 @@ def item_texts(rows: DataFrame, edges: DataFrame, by_line: bool) -> DataFrame:
 
         lines = wanted.groupBy("id").agg(F.collect_set("line").alias("lines"))
         found = rows.join(lines, "id").mapInPandas(pick, "id long, line int, text string")
-    return written(found.dropDuplicates(["id", "line"]).select(F.struct("id", "line").alias("node"), "text"), "texts")
+    return found.dropDuplicates(["id", "line"]).select(F.struct("id", "line").alias("node"), "text")
 
 
 def _keyed(texts: pd.Series, tile: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -424,7 +423,7 @@ def tiled_links(members: DataFrame, texts: DataFrame, earlier_only: bool, percen
 
 def clusters(edges: DataFrame) -> DataFrame:
     """The items of large signature groups, each with the ``cluster`` that holds all it may be similar to."""
-    return written(components(edges.where("large").select("a", "b")).withColumnRenamed("component", "cluster"), "clusters")
+    return components(edges.where("large").select("a", "b")).withColumnRenamed("component", "cluster")
 
 
 def frequency_classes(counts: np.ndarray) -> np.ndarray:
