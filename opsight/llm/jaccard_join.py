@@ -67,6 +67,11 @@ def sized_signatures(boundary: int, percent: int = PERCENT):
     return signatures
 
 
+def _as_links(groups: DataFrame) -> DataFrame:
+    """One link from each node to the first of its group."""
+    return groups.select(F.col("component").alias("a"), F.col("node").alias("b"))
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT) -> DataFrame:
     """Each document with its number of distinct five-word shingles and its group of similar ones.
 
@@ -86,8 +91,16 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     passing = PassingTables(rows.sparkSession, "similar")
     edges = passing.write(candidate_edges(rows, False, signatures, frequency_classes(counts), percent))
     texts = passing.write(item_texts(rows, edges, by_line=False))
-    links = edges.where("equal").select("a", "b").union(confirmed(edges, texts, percent))
+    links = edges.where("equal").select("a", "b").union(confirmed(edges.where("first and not equal"), texts, percent))
     groups = components(links)
+    # Of the other pairs only those between two groups can change anything.
+    rest = edges.where("likely and not first and not equal").select("a", "b")
+    for end in ("a", "b"):
+        group = groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}"))
+        rest = rest.join(group, end, "left").withColumn(f"group_{end}", F.coalesce(f"group_{end}", end))
+    more = passing.write(confirmed(rest.where("group_a != group_b"), texts, percent))
+    if not more.isEmpty():
+        groups = components(_as_links(groups).union(more))
 
     # Items of large signature groups that no link ties to most of their cluster are compared with all of it.
     parts = clusters(edges).join(groups, "node", "left").withColumn("part", F.coalesce("component", "node"))
@@ -97,7 +110,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     members = passing.write(members.select("node", "cluster", "part", "open"))
     if not members.isEmpty():
         more = tiled_links(members, texts, earlier_only=False, percent=percent)
-        groups = components(groups.select(F.col("component").alias("a"), F.col("node").alias("b")).union(more))
+        groups = components(_as_links(groups).union(more))
 
     groups = written(groups.select(F.col("node.id").alias("id"), F.col("component.id").alias("first")), "similar")
     passing.remove()

@@ -39,7 +39,11 @@ def repeated_lines(rows: DataFrame, percent: int = PERCENT) -> DataFrame:
     edges = candidate_edges(rows, True, partial(prefix_signatures, percent=percent), frequency_classes(counts), percent)
     edges = passing.write(edges)
     texts = passing.write(item_texts(rows, edges, by_line=True))
-    later = edges.where("equal").select("b").union(confirmed(edges, texts, percent).select("b"))
+    later = edges.where("equal").select("b").union(confirmed(edges.where("first and not equal"), texts, percent).select("b"))
+    later = passing.write(later.distinct())
+    # A line needs one similar earlier line only, so the other pairs matter for the rest alone.
+    rest = edges.where("likely and not first and not equal").join(later, "b", "left_anti")
+    later = later.union(confirmed(rest, texts, percent).select("b"))
     direct = passing.write(later.select(F.col("b").alias("node")).distinct())
     members = clusters(edges).join(direct.withColumn("found", F.lit(True)), "node", "left")
     members = members.select("node", "cluster", F.col("node").alias("part"), F.expr("found is null and node != cluster").alias("open"))

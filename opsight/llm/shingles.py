@@ -41,6 +41,10 @@ TILE = 1000
 ENTRIES = 1 << 19
 # Items that may share a signature and still be paired with each other.
 GROUP = 64
+# Bits that tell which documents may be wanted: 2 MB, whatever the corpus.
+BITS = 1 << 24
+
+KINDS = ("equal", "likely", "first", "large")
 
 EDGE = "a long, a_line int, b long, b_line int"
 
@@ -170,7 +174,7 @@ def _edge_frame(ids: np.ndarray, lines: np.ndarray, one: np.ndarray, other: np.n
     """Edges between the items at ``one`` and ``other``, from the earlier to the later item."""
     later = (ids[one] > ids[other]) | ((ids[one] == ids[other]) & (lines[one] > lines[other]))
     a, b = np.where(later, other, one), np.where(later, one, other)
-    kinds = {"equal": False, "likely": False, "large": False} | kinds
+    kinds = dict.fromkeys(KINDS, False) | kinds
     edges = pd.DataFrame({"a": ids[a], "a_line": lines[a], "b": ids[b], "b_line": lines[b], **kinds})
     return edges[(ids[a] != ids[b]) | (lines[a] != lines[b])].drop_duplicates()
 
@@ -206,33 +210,45 @@ def _groups(table: dict[str, np.ndarray], percent: int) -> dict[str, np.ndarray]
     return {"group": group, **table}
 
 
+def _leaders(table: dict[str, np.ndarray]) -> list[np.ndarray]:
+    """For each item the place of its group's first item, and of its most typical one.
+
+    The most typical item is that whose shingles are the most common: near copies of one text
+    mostly resemble that text more than each other.
+    """
+    ranks = [], [-table["spread"]]
+    orders = [np.lexsort((table["line"], table["id"], *rank, table["group"])) for rank in ranks]
+    return [order[np.searchsorted(table["group"], table["group"])] for order in orders]
+
+
 def _pairs(table: dict[str, np.ndarray]) -> pd.DataFrame:
-    """Edges between all items of each group that can be similar, by their sizes and places."""
+    """Edges between all items of each group that can be similar, by their sizes and places.
+
+    Those with a leader come ``first``: they mostly leave few of the others to be compared.
+    """
     group, need, reach = table["group"], table["need"], table["reach"]
-    one, other = [], []
+    leads = np.zeros(len(group), bool)
+    for leader in _leaders(table):
+        leads[leader] = True
+    one, other = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for step in range(1, int(np.bincount(group).max(initial=0))):
         at = np.flatnonzero(group[:-step] == group[step:])
         at = at[(reach[at] >= need[at + step]) & (reach[at + step] >= need[at])]
         one.append(at)
         other.append(at + step)
-    empty = np.zeros(0, np.int64)
-    return _edge_frame(table["id"], table["line"], np.concatenate([empty, *one]), np.concatenate([empty, *other]), likely=True)
+    one, other = np.concatenate(one), np.concatenate(other)
+    first = leads[one] | leads[other]
+    return pd.concat([_edge_frame(table["id"], table["line"], one[k], other[k], likely=True, first=kind) for k, kind in ((first, True), (~first, False))])
 
 
 def _stars(table: dict[str, np.ndarray]) -> pd.DataFrame:
-    """Edges from two leaders of each group to all its items.
-
-    Leaders are a group's first item and its most typical one, the item whose shingles are
-    the most common: near copies of one text mostly resemble that text more than each other.
-    """
-    group, need, reach = table["group"], table["need"], table["reach"]
+    """Edges from two leaders of each group to all its items."""
+    need, reach = table["need"], table["reach"]
     edges = []
-    for rank in ([], [-table["spread"]]):
-        order = np.lexsort((table["line"], table["id"], *rank, group))
-        leader = order[np.searchsorted(group[order], group)]
+    for leader in _leaders(table):
         likely = (reach[leader] >= need) & (reach >= need[leader])
-        found = [_edge_frame(table["id"], table["line"], leader[k], np.flatnonzero(k), likely=kind, large=True) for k, kind in ((likely, True), (~likely, False))]
-        edges += found
+        for k, kind in ((likely, True), (~likely, False)):
+            edges.append(_edge_frame(table["id"], table["line"], leader[k], np.flatnonzero(k), likely=kind, first=kind, large=True))
     return pd.concat(edges)
 
 
@@ -240,7 +256,8 @@ def candidate_edges(rows: DataFrame, by_line: bool, signatures: Callable, common
     """Edges from earlier items (``a``) to later ones (``b``) that share a signature with them.
 
     ``equal`` edges join items with the same set. ``likely`` ones are to be confirmed: lengths
-    and places do not rule out that the two are similar. ``large`` ones hold together groups
+    and places do not rule out that the two are similar; ``first`` marks those worth comparing
+    before the rest, a few for each item. ``large`` ones hold together groups
     whose items are too many to be paired; such groups need ``tiled_links``. Every similar pair
     is equal, likely, or within one connected group of large edges, up to equal sets.
     """
@@ -287,17 +304,37 @@ def candidate_edges(rows: DataFrame, by_line: bool, signatures: Callable, common
     edges = (
         rows.mapInPandas(offer, "bucket int, " + ", ".join(f"{c} binary" for c in entry))
         .groupBy("bucket")
-        .applyInPandas(meet, EDGE + ", equal boolean, likely boolean, large boolean")
+        .applyInPandas(meet, EDGE + "".join(f", {kind} boolean" for kind in KINDS))
         .groupBy("a", "a_line", "b", "b_line")
-        .agg(*[F.max(c).alias(c) for c in ("equal", "likely", "large")])
+        .agg(*[F.max(kind).alias(kind) for kind in KINDS])
     )
-    return _as_edges(edges, "equal", "likely", "large")
+    return _as_edges(edges, *KINDS)
+
+
+def possible_rows(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``id`` is not in ``ids``, so that a join moves fewer.
+
+    Ids are marked in a table of fixed size. The more there are, the more other rows stay.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(BITS))
+    bits = ids.select(F.expr("id"), place.alias("place")).groupBy(F.expr("place div 64").alias("at"))
+    table = np.zeros(BITS // 64, np.int64)
+    for row in bits.agg(F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("bits")).toLocalIterator():
+        table[row["at"]] = row["bits"]
+
+    @F.pandas_udf("boolean")
+    def possible(places: pd.Series) -> pd.Series:
+        at = places.to_numpy(np.int64)
+        return pd.Series((table[at // 64] >> (at % 64)) & 1 == 1)
+
+    return rows.where(possible(place))
 
 
 def item_texts(rows: DataFrame, edges: DataFrame, by_line: bool) -> DataFrame:
     """``node`` and text of the items on ``edges`` that are to be compared."""
     open_edges = edges.where("large or (likely and not equal)")
     wanted = open_edges.select(F.explode(F.array("a", "b")).alias("node")).select("node.id", "node.line")
+    rows = possible_rows(rows, wanted)
     if not by_line:
         found = rows.join(wanted.select("id").distinct(), "id", "left_semi").withColumn("line", F.lit(0))
     else:
@@ -322,7 +359,7 @@ def _keyed(texts: pd.Series, tile: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def confirmed(edges: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The likely ``edges`` whose ends are similar, by their exact Jaccard similarity."""
+    """The ``edges`` whose ends are similar, by their exact Jaccard similarity."""
 
     def check(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -335,7 +372,7 @@ def confirmed(edges: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
                 yield part.loc[(shared * 100 >= union * percent) & (shared > 0), ["a", "a_line", "b", "b_line"]]
 
     rows = (
-        edges.where("likely and not equal").select("a", "b").join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+        edges.select("a", "b").join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
         .join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
         .select(
             F.col("a.id").alias("a"),
