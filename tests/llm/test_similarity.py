@@ -3,6 +3,7 @@
 import itertools
 import random
 
+import numpy as np
 import pytest
 
 from opsight.llm import shingles
@@ -54,6 +55,30 @@ def test_groups_match_all_pairs(spark, monkeypatch, sizes, tile, group):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == groups_of(texts)
 
 
+def test_sketches_bound_the_difference_of_sets():
+    rng = np.random.default_rng(3)
+    for size in (1, 40, 300, 3000):
+        shared, own = (rng.integers(0, 1 << 63, n).astype(np.uint64) for n in (size, 2 * size))
+        for n_own in (0, size // 8, size, 2 * size):
+            sets = [shared, np.append(shared, own[:n_own])]
+            item = np.repeat([0, 1], [len(s) for s in sets])
+            least = shingles.least_difference(*shingles.sketches(np.concatenate(sets), item, np.array([len(s) for s in sets])))
+            assert n_own / 2 - 20 <= least <= n_own
+
+
+@pytest.mark.parametrize("by_line", [False, True])
+def test_texts_that_only_share_a_passage_are_not_compared(spark, by_line):
+    passage = " ".join(f"p{k}" for k in range(30))
+    texts = {k: passage + " " + " ".join(f"own{k}x{n}" for n in range(60)) for k in (1, 2)}
+    texts[3] = texts[1] + " more"
+    rows = spark.createDataFrame(list(texts.items()), "id long, text string")
+    pairs = [((a, 0), (b, 0), False, True, True, a == 2) for a, b in ((1, 2), (2, 3), (1, 3))]
+    node = "struct<id: long, line: int>"
+    edges = spark.createDataFrame(pairs, f"a {node}, b {node}, equal boolean, likely boolean, first boolean, large boolean")
+    left = shingles.narrowed(edges, rows, by_line, 80).collect()
+    assert sorted((r.a.id, r.b.id, r.likely, r.first, r.large) for r in left) == [(1, 3, True, True, False), (2, 3, False, False, True)]
+
+
 def test_one_document_of_each_group_stays(spark):
     words = " ".join(f"w{k}" for k in range(40))
     docs = spark.createDataFrame(
