@@ -6,13 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsight.functions.datetime_text import parse_clock_12h
-from opsight.operators.joins import real_text
+from opsight.operators.joins import dealt, real_text
 from opsight.plans.links import sales, timings_with_shifts
 from opsight.plans.sql_fragments import CLOCK_12H, REAL_COMPLAINT, SALES_FROM
 
-# Hours of the 24-hour clock that a typed order time can carry.
-HOURS = range(24)
-
 
 def hourly_order_profile(od: DataFrame, om: DataFrame) -> DataFrame:
     """Orders, lines, mean wait and mean prep time per hour of day of the order time.
@@ -25,24 +22,16 @@ def hourly_order_profile(od: DataFrame, om: DataFrame) -> DataFrame:
     once per line). Comparing the two tells kitchen delays from waiting.
     """
     hour = F.substring(parse_clock_12h("order_time"), 1, 2).cast("int")
-    # Lines per hour of each order as fixed-width counts (hours 0-23, then
-    # unparseable times), grouped by the order alone: partitioned as the join
-    # with the per-order waits needs, and bounded however many lines an order has.
-    per_order = od.groupBy("order_id").agg(
-        *[F.count_if(hour == h).alias(f"_h{h}") for h in HOURS],
-        F.count_if(hour.isNull()).alias("_hnull"),
-    )
-    slots = [F.struct(F.lit(h).alias("hour"), F.col(f"_h{h}").alias("_lines")) for h in HOURS]
-    slots.append(F.struct(F.lit(None).cast("int").alias("hour"), F.col("_hnull").alias("_lines")))
-    pairs = per_order.select("order_id", F.inline(F.array(*slots))).where(F.col("_lines") > 0)
-    waits = om.groupBy("order_id").agg(
+    # All is dealt by the order alone, as the join needs it.
+    pairs = dealt(od.select("order_id", hour.alias("hour")), "order_id").groupBy("order_id", "hour").agg(F.count("*").alias("_lines"))
+    waits = dealt(om.select("order_id", "wait_time", "prep_time"), "order_id").groupBy("order_id").agg(
         F.sum("wait_time").alias("_s"),
         F.count("wait_time").alias("_c"),
         F.sum("prep_time").alias("_ps"),
         F.count("prep_time").alias("_pc"),
     )
     return (
-        pairs.join(waits, "order_id", "left")
+        pairs.join(waits.hint("merge"), "order_id", "left")
         .groupBy("hour")
         .agg(
             F.count(F.lit(1)).alias("orders"),

@@ -82,3 +82,21 @@ def test_results_do_not_depend_on_partition_count(spark, data_root, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert results[0] == results[1] == results[2]
+
+
+def scans_grouped_before_a_shuffle(plan: str) -> list[str]:
+    """Lines of grouping steps that stand between a table scan and the first shuffle above it."""
+    found, pending = [], []
+    for line in plan.splitlines():
+        if "Exchange" in line:
+            pending = []
+        elif "Aggregate(" in line:
+            pending.append(line)
+        elif "FileScan" in line:
+            found, pending = found + pending, []
+    return found
+
+
+def test_hours_are_counted_after_orders_are_dealt(spark, data_root):
+    plan = plan_text(restaurant_jobs.hourly_order_profile(spark, os.path.join(data_root, "sf0.001")))
+    assert plan.count("REPARTITION_BY_NUM") == 2 and not scans_grouped_before_a_shuffle(plan)
