@@ -66,16 +66,19 @@ def complaint_rate_by_item(cf: DataFrame, od: DataFrame, mi: DataFrame) -> DataF
 
     Line-weighted like the other item analyses: every feedback row of an order
     counts once for each of its order's lines, under that line's item name.
-    Feedback is summed per order first (grouped by order, so partitioned as the
-    join needs) and each line adds its order's totals.
+    Feedback is summed per order first and each line adds its order's totals. Lines
+    are summed per item id before the menu names them.
     """
-    per_order = cf.groupBy("order_id").agg(
+    feedback = cf.select("order_id", real_text("complaint_type").alias("_is_real"))
+    per_order = dealt(feedback, "order_id").groupBy("order_id").agg(
         F.count(F.lit(1)).alias("_rows"),
-        F.count_if(real_text("complaint_type")).alias("_real"),
+        F.count_if("_is_real").alias("_real"),
     )
-    lines = sales(od.select("order_id", "item_id"), mi).select("order_id", "item_name")
+    # The size of a compressed file tells little about a table of sums, so it is never broadcast.
+    lines = od.select("order_id", "item_id").join(per_order.hint("merge"), "order_id")
+    per_item = lines.groupBy("item_id").agg(F.sum("_rows").alias("_rows"), F.sum("_real").alias("_real"))
     return (
-        lines.join(per_order, "order_id")
+        sales(per_item, mi)
         .groupBy("item_name")
         .agg(F.sum("_rows").alias("feedback_rows"), F.sum("_real").alias("complaints"))
         .withColumn("complaint_percentage", F.col("complaints") * 100.0 / F.col("feedback_rows"))

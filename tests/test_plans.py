@@ -100,3 +100,8 @@ def scans_grouped_before_a_shuffle(plan: str) -> list[str]:
 def test_hours_are_counted_after_orders_are_dealt(spark, data_root):
     plan = plan_text(restaurant_jobs.hourly_order_profile(spark, os.path.join(data_root, "sf0.001")))
     assert plan.count("REPARTITION_BY_NUM") == 2 and not scans_grouped_before_a_shuffle(plan)
+
+
+def test_complaints_are_counted_after_orders_are_dealt(spark, data_root):
+    plan = plan_text(restaurant_jobs.complaint_rate_by_item(spark, os.path.join(data_root, "sf0.001")))
+    assert plan.count("REPARTITION_BY_NUM") == 1 and not scans_grouped_before_a_shuffle(plan)
