@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from opsight.plans.sql_fragments import CLOCK_12H, US_DATE
-from opsight.operators.joins import small_side
+from opsight.operators.joins import dealt, small_side
 from opsight.sources.order_lines import type_order_lines
 from opsight.sources.schemas import ORDER_DETAILS_RAW, ORDER_DETAILS_TYPED
 from opsight.streaming.common import drain, file_stream
@@ -33,6 +33,11 @@ def _month(date_col) -> F.Column:
     return F.date_format(date_col, "yyyy-MM")
 
 
+def _distinct_lines(batch: DataFrame) -> DataFrame:
+    """The typed lines of ``batch``, each once."""
+    return dealt(type_order_lines(batch), "order_details_id").dropDuplicates(LINE_COLUMNS)
+
+
 def _held_rows(spark: SparkSession, target_dir: str, fresh: DataFrame) -> DataFrame | None:
     """Rows already in the table in the months that ``fresh`` touches; None before the first write.
 
@@ -71,7 +76,7 @@ def _not_held(fresh: DataFrame, held: DataFrame) -> DataFrame:
 
 def _append_new_rows(target_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = type_order_lines(batch).dropDuplicates(LINE_COLUMNS).withColumn(PARTITION, _month("order_date")).persist()
+        fresh = _distinct_lines(batch).withColumn(PARTITION, _month("order_date")).persist()
         held = _held_rows(batch.sparkSession, target_dir, fresh)
         rows = fresh if held is None else _not_held(fresh, held)
         # Rebalance by month so each batch writes a few files per month; AQE

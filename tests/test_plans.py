@@ -13,6 +13,8 @@ import pytest
 from opsight.jobs import layoffs as layoff_jobs
 from opsight.jobs import restaurant as restaurant_jobs
 from opsight.operators.joins import join_dimension
+from opsight.sources.tables import read_table
+from opsight.streaming.order_lines import _distinct_lines
 
 
 def _jobs():
@@ -105,3 +107,8 @@ def test_hours_are_counted_after_orders_are_dealt(spark, data_root):
 def test_complaints_are_counted_after_orders_are_dealt(spark, data_root):
     plan = plan_text(restaurant_jobs.complaint_rate_by_item(spark, os.path.join(data_root, "sf0.001")))
     assert plan.count("REPARTITION_BY_NUM") == 1 and not scans_grouped_before_a_shuffle(plan)
+
+
+def test_arriving_lines_are_compared_after_they_are_dealt(spark, data_root):
+    plan = plan_text(_distinct_lines(read_table(spark, os.path.join(data_root, "sf0.001"), "order_details")))
+    assert plan.count("REPARTITION_BY_NUM") == 1 and not scans_grouped_before_a_shuffle(plan)
