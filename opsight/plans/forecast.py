@@ -67,6 +67,8 @@ def order_forecast(daily: DataFrame, sm: DataFrame, horizon: int = HORIZON_DAYS)
     today = (last - date(1970, 1, 1)).days
 
     def forecast(period: pd.DataFrame) -> pd.DataFrame:
+        # Sums of doubles depend on their order, and a shuffle brings the days in any.
+        period = period.sort_values("order_date")
         days = (pd.to_datetime(period["order_date"]) - pd.Timestamp(0)).dt.days.to_numpy()
         orders = period["orders"].to_numpy()
         parts = []
