@@ -132,3 +132,15 @@ def test_components_of_a_long_chain(spark):
     edges = [(k, k + 1) for k in range(40)] + [(50, 60), (60, 50), (70, 70), (80, None)]
     found = components(spark.createDataFrame(edges, "a long, b long")).collect()
     assert {r.node: r.component for r in found} == {k: 0 for k in range(41)} | {50: 50, 60: 50}
+
+
+def test_pairs_are_narrowed_with_one_python_step_for_each_task(spark, capsys):
+    rows = spark.createDataFrame([(k, "six words of a made-up text") for k in range(3)], "id long, text string")
+    end = "struct<id: long, line: int>"
+    edges = spark.createDataFrame(
+        [((0, 0), (1, 0), False, True, True, False)], f"a {end}, b {end}, " + ", ".join(f"{kind} boolean" for kind in shingles.KINDS)
+    )
+    found = shingles.narrowed(edges, rows, by_line=False, percent=80)
+    found.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert found.collect() == edges.collect()
