@@ -30,15 +30,16 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
-def dealt(df: DataFrame, key: str) -> DataFrame:
-    """``df`` shuffled by ``key`` before it is grouped, for keys with few rows each.
+def dealt(df: DataFrame, *keys: str, times: int = 1) -> DataFrame:
+    """``df`` shuffled by ``keys`` before it is grouped, for keys with few rows each.
 
     Grouping first where the rows are read would keep a sum for nearly every row that a task
     reads, however large its file is. After the shuffle a task holds only its share of the keys.
     The session's number of partitions is kept: merged by their compressed size, which is far
-    below that of the sums, they would fill a task again.
+    below that of the sums, they would fill a task again. ``times`` as many partitions suit
+    steps that hold more than one entry for a row.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+    return df.repartition(times * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def join_dimension(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsight.functions.datetime_text import parse_clock_12h, parse_us_date
-from opsight.operators.joins import join_dimension, real_text, small_side
+from opsight.operators.joins import dealt, join_dimension, real_text, small_side
 from opsight.operators.ordered import default_buckets, running_sum
 from opsight.plans.sql_fragments import CLOCK_12H, REAL_COMPLAINT, US_DATE
 
@@ -18,6 +18,14 @@ def only_value(column: str) -> Column:
     return F.when(F.min(column) == F.max(column), F.min(column))
 
 
+# An order's id and whether it has one, so that rows without an id also meet in a join.
+ORDER_KEY = ["_id", "_has_id"]
+
+
+def _order_key() -> list[Column]:
+    return [F.coalesce("order_id", F.lit(0).cast("long")).alias("_id"), F.col("order_id").isNotNull().alias("_has_id")]
+
+
 def order_facts(od: DataFrame, mi: DataFrame, om: DataFrame, sm: DataFrame, cf: DataFrame) -> DataFrame:
     """One row per order found in lines, timings or feedback.
 
@@ -26,45 +34,59 @@ def order_facts(od: DataFrame, mi: DataFrame, om: DataFrame, sm: DataFrame, cf:
     ``revenue`` adds the non-NULL prices of all menu rows that a line matches. Mean times
     leave out negative values, ``avg_rating`` values outside 1 to 5.
 
-    The three tables are stacked and grouped once, so no join multiplies rows, and
-    each task adds up its part of an order before the shuffle.
+    Rows are dealt by all their columns first: repeats meet, tasks that read files keep nothing,
+    and an order with very many rows is spread over many tasks, each of which adds up its part.
+    Lines and feedback are summed together, apart from timings: all they keep per order has a fixed
+    width, so Spark sums them in a hash table, with one entry per order, and sorts no rows.
     """
     prices = mi.where("price IS NOT NULL").groupBy("menu_item_id").agg(F.sum("price").alias("price"))
-    lines = join_dimension(od.distinct(), prices.withColumnRenamed("menu_item_id", "item_id"), "item_id", "left")
-    lines = lines.select(
-        "order_id",
+    # A task holds its distinct lines and their sums at once.
+    distinct_lines = dealt(od, *od.columns, times=2).distinct()
+    lines = join_dimension(distinct_lines, prices.withColumnRenamed("menu_item_id", "item_id"), "item_id", "left").select(
+        *_order_key(),
         parse_us_date("order_date").alias("order_date"),
-        parse_clock_12h("order_time").alias("order_time"),
+        F.replace(parse_clock_12h("order_time"), F.lit(":"), F.lit("")).cast("int").alias("_hhmmss"),
         F.lit(1).alias("_line"),
         "price",
     )
-    timings = om.distinct().select(
-        "order_id",
-        "order_type",
-        "shift_id",
-        *[F.when(F.col(c) >= 0, F.col(c)).alias(c) for c in ("prep_time", "wait_time")],
-    )
     feedback = cf.select(
-        "order_id",
+        *_order_key(),
         F.lit(1).alias("_feedback"),
         F.when(F.col("ratings").between(1, 5), F.col("ratings")).alias("_rating"),
         real_text("complaint_type").alias("_complaint"),
     )
-    stacked = lines.unionByName(timings, allowMissingColumns=True).unionByName(feedback, allowMissingColumns=True)
-    orders = stacked.groupBy("order_id").agg(
-        *[only_value(c).alias(c) for c in ("order_date", "order_time", "order_type", "shift_id")],
+    stacked = lines.unionByName(dealt(feedback, *feedback.columns), allowMissingColumns=True)
+    sold = stacked.groupBy(*ORDER_KEY).agg(
+        *[only_value(c).alias(c) for c in ("order_date", "_hhmmss")],
         F.count("_line").alias("lines"),
         F.sum("price").cast("decimal(20,2)").alias("revenue"),
-        F.avg("prep_time").alias("prep_time"),
-        F.avg("wait_time").alias("wait_time"),
         F.count("_feedback").alias("feedback_rows"),
         F.avg("_rating").alias("avg_rating"),
         F.count_if("_complaint").alias("complaints"),
     )
+    timings = dealt(om, *om.columns).distinct().select(
+        *_order_key(),
+        "order_type",
+        "shift_id",
+        *[F.when(F.col(c) >= 0, F.col(c)).alias(c) for c in ("prep_time", "wait_time")],
+    )
+    served = timings.groupBy(*ORDER_KEY).agg(
+        *[only_value(c).alias(c) for c in ("order_type", "shift_id")],
+        F.avg("prep_time").alias("prep_time"),
+        F.avg("wait_time").alias("wait_time"),
+    )
     periods = sm.groupBy("shift_id").agg(only_value("shift_time").alias("shift_time"))
-    return join_dimension(orders, periods, "shift_id", "left").select(
-        "order_id", "order_date", "order_time", "order_type", "shift_id", "shift_time", "lines",
-        "revenue", "prep_time", "wait_time", "feedback_rows", "avg_rating", "complaints",
+    digits = F.lpad(F.col("_hhmmss").cast("string"), 6, "0")
+    return join_dimension(sold.join(served, ORDER_KEY, "full"), periods, "shift_id", "left").select(
+        F.when(F.col("_has_id"), F.col("_id")).alias("order_id"),
+        "order_date",
+        F.concat(F.substring(digits, 1, 2), F.lit(":"), F.substring(digits, 3, 2), F.lit(":"), F.substring(digits, 5, 2)).alias("order_time"),
+        "order_type", "shift_id", "shift_time",
+        F.coalesce("lines", F.lit(0)).alias("lines"),
+        "revenue", "prep_time", "wait_time",
+        F.coalesce("feedback_rows", F.lit(0)).alias("feedback_rows"),
+        "avg_rating",
+        F.coalesce("complaints", F.lit(0)).alias("complaints"),
     )
 
 

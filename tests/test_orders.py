@@ -32,6 +32,19 @@ def test_order_facts_keep_orders_of_any_source_and_never_multiply(spark):
     assert tuple(facts[3])[1:] == (None, None, None, None, None, 0, None, None, None, 1, None, 0)
 
 
+def test_order_facts_of_rows_without_an_id_meet_and_stay_apart_from_order_zero(spark):
+    od = spark.createDataFrame([(1, None, "1/2/23", "12:00:05 AM", 7), (2, 0, None, "late", 7), (3, 0, None, None, None)], OD)
+    mi = spark.createDataFrame([(7, "Soup", "Grill", Decimal("2.50"))], MI)
+    om = spark.createDataFrame([(None, "Dine-in", 4, 8, "S1"), (None, "dine-in", 4, 8, "S1")], OM)
+    sm = spark.createDataFrame([("S1", "Night", 3, "Mixed", "Low")], SM)
+    cf = spark.createDataFrame([(None, 4, None), (None, 4, None), (None, None, " ")], CF)
+    facts = {r.order_id: tuple(r)[1:] for r in orders.order_facts(od, mi, om, sm, cf).collect()}
+    assert facts == {
+        None: (date(2023, 1, 2), "00:00:05", None, "S1", "Night", 1, Decimal("2.50"), 4.0, 8.0, 3, 4.0, 1),
+        0: (None, None, None, None, None, 2, Decimal("2.50"), None, None, 0, None, 0),
+    }
+
+
 def test_orders_stay_open_past_midnight_and_close_before_others_open(spark):
     od = spark.createDataFrame(
         [(1, 1, "1/1/23", "11:50:00 PM", 7), (2, 2, "1/2/23", "12:10:00 AM", 7), (3, 3, "1/2/23", "25:10:00 AM", 7)], OD

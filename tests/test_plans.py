@@ -13,7 +13,9 @@ import pytest
 from opsight.jobs import layoffs as layoff_jobs
 from opsight.jobs import restaurant as restaurant_jobs
 from opsight.operators.joins import join_dimension
-from opsight.sources.tables import read_table
+from opsight.plans import orders
+from opsight.sources.schemas import TABLE_SCHEMAS
+from opsight.sources.tables import Tables, read_table
 from opsight.streaming.order_lines import _distinct_lines
 
 
@@ -112,3 +114,11 @@ def test_complaints_are_counted_after_orders_are_dealt(spark, data_root):
 def test_arriving_lines_are_compared_after_they_are_dealt(spark, data_root):
     plan = plan_text(_distinct_lines(read_table(spark, os.path.join(data_root, "sf0.001"), "order_details")))
     assert plan.count("REPARTITION_BY_NUM") == 1 and not scans_grouped_before_a_shuffle(plan)
+
+
+def test_order_facts_sum_lines_without_sorting_them(spark, data_root):
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    menu, shifts = (spark.createDataFrame([], TABLE_SCHEMAS[name]) for name in ("menu_items", "staffing_metrics"))
+    plan = plan_text(orders.order_facts(t.order_details, menu, t.operational_metrics, shifts, t.customer_feedback))
+    assert plan.count("REPARTITION_BY_NUM") == 3 and not scans_grouped_before_a_shuffle(plan)
+    assert not [line for line in plan.splitlines() if "SortAggregate" in line and "price" in line]
