order_lines_stream_ingest: compare arriving lines with stored ones in one join

Symptom: order_lines_stream_ingest went over each batch of arriving lines up to five times before writing it.
Evidence: On 5.4 million lines in two batches, the plans read the batch kept in memory five times and joined twice by shuffles. The first batch was kept in memory too, although there was nothing stored to compare it with.
Fix: The first batch is written directly. A later one is counted once; only if it is small are its hashes broadcast to find stored matches. A large one is compared with the stored months in a single join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1237 -> 931 s, shuffle 6.72 -> 5.48 GB, spill 0.00 -> 0.00 GB, read 6.80 -> 3.92 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4960 -> 4552 s, shuffle 40.83 -> 33.43 GB, spill 0.00 -> 0.00 GB, read 40.78 -> 23.66 GB, longest task 44 -> 46 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1231 -> 954 s, shuffle 6.64 -> 5.41 GB, spill 0.00 -> 0.00 GB, read 6.73 -> 3.85 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from opsight.plans.sql_fragments import CLOCK_12H, US_DATE
-from opsight.operators.joins import dealt, small_side
+from opsight.operators.joins import BROADCAST_MAX_ROWS, dealt, small_side
 from opsight.sources.order_lines import type_order_lines
 from opsight.sources.schemas import ORDER_DETAILS_RAW, ORDER_DETAILS_TYPED
 from opsight.streaming.common import drain, file_stream
@@ -38,50 +38,62 @@ def _distinct_lines(batch: DataFrame) -> DataFrame:
     return dealt(type_order_lines(batch), "order_details_id").dropDuplicates(LINE_COLUMNS)
 
 
-def _held_rows(spark: SparkSession, target_dir: str, fresh: DataFrame) -> DataFrame | None:
-    """Rows already in the table in the months that ``fresh`` touches; None before the first write.
-
-    The months of a micro-batch are bounded by the calendar; they are used as a
-    partition filter that prunes the table scan.
-    """
+def _stored_lines(spark: SparkSession, target_dir: str) -> DataFrame | None:
+    """The table as stored; None before the first write."""
     try:
-        held = spark.read.schema(STORED).parquet(target_dir)
+        return spark.read.schema(STORED).parquet(target_dir)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
-    months = [row[0] for row in fresh.select(PARTITION).distinct().collect()]
+
+
+def _in_months(stored: DataFrame, months: list[str | None]) -> DataFrame:
+    """The stored rows of ``months``.
+
+    The months of a micro-batch are bounded by the calendar; they are used as a
+    partition filter that prunes the table scan.
+    """
     known = [m for m in months if m is not None]
     keep = F.col(PARTITION).isin(known) if known else F.lit(False)
     if len(known) < len(months):
         keep = keep | F.col(PARTITION).isNull()
-    return held.where(keep)
+    return stored.where(keep)
 
 
-def _not_held(fresh: DataFrame, held: DataFrame) -> DataFrame:
-    """Rows of ``fresh`` that ``held`` lacks, NULLs equal to each other.
+def _not_held(fresh: DataFrame, held: DataFrame, lines: int) -> DataFrame:
+    """Rows of ``fresh``, which has ``lines`` rows, that ``held`` lacks, NULLs equal to each other.
 
-    The hashes of a batch are broadcast when their size is checked to be small, so the stored
-    months are scanned where they lie and only their rows with such a hash are shuffled. All
-    columns are then compared, so equal hashes never drop a new row.
+    The hashes of a small batch are broadcast, so the stored months are scanned where they lie
+    and only their rows with such a hash are shuffled. A large batch would have to be shuffled
+    for that, so it is compared with the stored months at once. All columns are compared
+    either way, so equal hashes never drop a new row.
     """
-    row_hash = F.xxhash64(*LINE_COLUMNS)
-    keyed = fresh.withColumn("_row_hash", row_hash)
-    met = held.withColumn("_row_hash", row_hash).join(small_side(keyed.select("_row_hash")), "_row_hash", "left_semi")
-    condition = keyed["_row_hash"] == met["_row_hash"]
-    for c in LINE_COLUMNS:
-        condition = condition & keyed[c].eqNullSafe(met[c])
-    return keyed.join(met, condition, "left_anti").drop("_row_hash")
+    if lines <= BROADCAST_MAX_ROWS:
+        row_hash = F.xxhash64(*LINE_COLUMNS).alias("_row_hash")
+        held = held.select("*", row_hash).join(small_side(fresh.select(row_hash)), "_row_hash", "left_semi")
+    same = [fresh[c].eqNullSafe(held[c]) for c in LINE_COLUMNS]
+    return fresh.join(held, same, "left_anti")
+
+
+def _append(lines: DataFrame, target_dir: str) -> None:
+    # Rebalance by month so each batch writes a few files per month; AQE
+    # splits a month that is too large for one task.
+    rows = lines.withColumn(PARTITION, _month("order_date"))
+    rows.hint("rebalance", PARTITION).write.mode("append").partitionBy(PARTITION).parquet(target_dir)
 
 
 def _append_new_rows(target_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = _distinct_lines(batch).withColumn(PARTITION, _month("order_date")).persist()
-        held = _held_rows(batch.sparkSession, target_dir, fresh)
-        rows = fresh if held is None else _not_held(fresh, held)
-        # Rebalance by month so each batch writes a few files per month; AQE
-        # splits a month that is too large for one task.
-        rows.hint("rebalance", PARTITION).write.mode("append").partitionBy(PARTITION).parquet(target_dir)
+        fresh = _distinct_lines(batch)
+        stored = _stored_lines(batch.sparkSession, target_dir)
+        if stored is None:
+            _append(fresh, target_dir)
+            return
+        fresh.persist()
+        per_date = fresh.groupBy("order_date").count()
+        lines = dict(per_date.groupBy(_month("order_date")).sum("count").collect())
+        _append(_not_held(fresh, _in_months(stored, list(lines)), sum(lines.values())), target_dir)
         fresh.unpersist()
 
     return write

@@ -4,20 +4,22 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from opsight.jobs import tables as table_jobs
+from opsight.operators.joins import BROADCAST_MAX_ROWS
 from opsight.plans import kpis, shifts, windows
 from opsight.sources.csv_files import read_csv, write_csv
 from opsight.sources.order_lines import type_order_lines
-from opsight.sources.schemas import MENU_ITEMS
+from opsight.sources.schemas import MENU_ITEMS, ORDER_DETAILS_RAW, ORDER_DETAILS_TYPED
 from opsight.sources.sinks import write_table_version
 from opsight.sources.tables import Tables, read_table
 from opsight.streaming.alerts import live_wait_alerts
 from opsight.streaming.complaints import complaint_trend_stream
-from opsight.streaming.order_lines import ingest_order_line_files
+from opsight.streaming.order_lines import _append_new_rows, _not_held, ingest_order_line_files, read_order_lines
 from opsight.streaming.revenue import daily_revenue_stream
 
 
@@ -99,6 +101,30 @@ def test_order_line_stream_survives_restart_without_loss_or_repeats(spark, data_
     assert result.exceptAll(want).count() == 0 and want.exceptAll(result).count() == 0
 
 
+def test_stored_lines_are_told_apart_by_every_column_in_small_and_large_batches(spark):
+    day = date(2023, 1, 2)
+    stored = [(1, 1, day, "13:00:00", 7), (None, 2, None, None, None), (3, 3, day, None, 7)]
+    other = [(1, 1, day, "13:00:00", None), (None, 2, day, None, None), (4, 3, day, None, 7)]
+    held, fresh = (spark.createDataFrame(rows, ORDER_DETAILS_TYPED) for rows in (stored, stored + other))
+    small, large = (_not_held(fresh, held, lines) for lines in (6, BROADCAST_MAX_ROWS + 1))
+    assert set(map(tuple, small.collect())) == set(map(tuple, large.collect())) == set(other)
+    # Looking for hashes first would shuffle a large batch twice.
+    joins = [df._jdf.queryExecution().optimizedPlan().toString().count("Join Left") for df in (small, large)]
+    assert joins == [2, 1]
+
+
+def test_first_lines_are_written_without_a_copy_in_memory(spark, monkeypatch):
+    raw = spark.createDataFrame([(1, 1, "1/2/23", "1:00:00 PM", 7), (1, 1, "1/2/23", "1:00:00 PM", 7)], ORDER_DETAILS_RAW)
+    kept = []
+    monkeypatch.setattr(type(raw), "persist", lambda df, *level: kept.append(df) or df)
+    target = os.path.join(fresh_dir(), "lines")
+    write = _append_new_rows(target)
+    write(raw, 0)
+    assert not kept and read_order_lines(spark, target).count() == 1
+    write(raw, 1)
+    assert len(kept) == 1 and read_order_lines(spark, target).count() == 1
+
+
 def test_complaint_stream_equals_batch_with_late_feedback(spark, data_root):
     t = Tables(spark, os.path.join(data_root, "sf0.001"))
     cf = t.customer_feedback
